@@ -80,14 +80,14 @@ def is_numeric(value: Column) -> Column:
 
 def number(value: Column, dtype: str = "decimal(12,2)") -> Column:
     """The numeric value as ``dtype`` when :func:`is_numeric` holds, else NULL."""
-    return F.when(is_numeric(value), F.try_cast(F.trim(text(value)), dtype))
+    return F.when(is_numeric(value), F.trim(text(value)).try_cast(dtype))
 
 
 def integer(value: Column) -> Column:
     """A whole number (JSON integer, or integer text) as a long, else NULL."""
     k = kind(value)
     t = F.trim(text(value))
-    return F.when(((k == "number") | (k == "string")) & t.rlike(INTEGER_TEXT), F.try_cast(t, "long"))
+    return F.when(((k == "number") | (k == "string")) & t.rlike(INTEGER_TEXT), t.try_cast("long"))
 
 
 def array_member(value: Column) -> Column:
@@ -99,6 +99,44 @@ def array_member(value: Column) -> Column:
                   from_text))
 
 
+def with_members(df, v: str, names, prefix: str = "") -> "DataFrame":
+    """Add ``<prefix>m_<name>`` (member variant), ``k_`` (JSON kind) and ``t_`` (text) columns.
+
+    The three are added as successive projections so that each member is
+    extracted once and its kind and text are computed from that column,
+    keeping expression trees small.
+    """
+    df = df.withColumns({f"{prefix}m_{n}": member(df[v], n) for n in names})
+    df = df.withColumns({f"{prefix}k_{n}": kind(df[f"{prefix}m_{n}"]) for n in names})
+    return df.withColumns({f"{prefix}t_{n}": text(df[f"{prefix}m_{n}"]) for n in names})
+
+
+def present_kind(k: Column) -> Column:
+    """The member is there and not JSON null."""
+    return ~k.isin("missing", "null")
+
+
+def numeric_from(k: Column, t: Column) -> Column:
+    return (k == "number") | ((k == "string") & t.rlike(NUMERIC_TEXT))
+
+
+def number_from(k: Column, t: Column, dtype: str = "decimal(12,2)") -> Column:
+    """Numeric value from a staged kind and text (NULL when not numeric)."""
+    return F.when(numeric_from(k, t), F.trim(t).try_cast(dtype))
+
+
+def string_from(k: Column, t: Column) -> Column:
+    return F.when(k == "string", t)
+
+
+def array_from(k: Column, m: Column, t: Column) -> Column:
+    """An array member, or a string member holding a JSON array, as a variant; else NULL."""
+    parsed = F.try_parse_json(t)
+    return (F.when(k == "array", m)
+            .when((k == "string") & F.coalesce(F.schema_of_variant(parsed).startswith("ARRAY"), F.lit(False)),
+                  parsed))
+
+
 def elements(arr: Column) -> Column:
     """The elements of a variant array as ``array<variant>``."""
     return F.try_variant_get(arr, "$", "array<variant>")
