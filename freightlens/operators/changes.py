@@ -36,6 +36,19 @@ def request_batch(requests: DataFrame, entity: str, actions: Sequence[str]) -> D
                                                                 F.lit(False)))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` with a reliable checkpoint in the session's checkpoint folder.
+
+    A validated request batch feeds many branches (the report, every new
+    table, the quarantine); checkpointing it once keeps each branch's plan
+    shallow and lets lost executors recover from the checkpoint files rather
+    than by recomputing the parse and validation.
+    """
+    from freightlens.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def body_error() -> Column:
     """The error entry of a body that is not a JSON object."""
     return F.struct(F.lit("body").alias("field"), F.lit("json").alias("rule"))
@@ -131,3 +144,4 @@ class ChangeResult:
     output: DataFrame
     tables: dict[str, DataFrame] = field(default_factory=dict)
     rejected: DataFrame | None = None
+    appended: dict[str, DataFrame] = field(default_factory=dict)

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.functions import jsonbody as jb
-from freightlens.operators.changes import (ChangeResult, assign_dense_ids, latest_by_seq, one_value,
-                                           overlay, quarantine, request_batch, with_errors)
+from freightlens.operators.changes import (ChangeResult, assign_dense_ids, latest_by_seq, materialize,
+                                           one_value, overlay, quarantine, request_batch, with_errors)
 from freightlens.operators.rollups import INVOICE_STATUSES
 from freightlens.operators.validation import (FieldRules, bad_email, compile_rules, flag_exists, not_in,
                                               too_long, too_short)
@@ -97,7 +97,8 @@ def ingest_invoice_changes(t: Tables) -> ChangeResult:
         .add("min", F.col("b_ship_value") < 1)
         .add("exists", (F.col("b_ship_value") >= 1) & ~F.coalesce(F.col("_ship_known"), F.lit(False))),
     ]
-    r = with_errors(r, compile_rules(rules))
+    r = materialize(with_errors(r, compile_rules(rules)))
+    lines = materialize(lines.join(r.select("seq"), "seq", "left_semi"))
     acc = r.where("accepted").withColumn("_year", F.year("received_at"))
     base = one_value(t.invoices, F.max("id"), "_base")
     numbered = assign_dense_ids(acc.select("seq"), ["seq"], base, "_base", "invoice_id")

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from freightlens.functions import jsonbody as jb
 from freightlens.functions.text import fold, normalize_name
-from freightlens.operators.changes import (ChangeResult, assign_dense_ids, latest_by_seq, one_value,
-                                           quarantine, request_batch, with_errors)
+from freightlens.operators.changes import (ChangeResult, assign_dense_ids, latest_by_seq, materialize,
+                                           one_value, quarantine, request_batch, with_errors)
 from freightlens.operators.rollups import USER_ROLES
 from freightlens.operators.validation import (FieldRules, bad_email, compile_rules, flag_exists, not_in,
                                               too_long, too_short)
@@ -120,11 +120,11 @@ def client_changes(t: Tables) -> ChangeResult:
     r = claim_unique(r, F.when(writes, jb.string_from(_k("tax_id"), _t("tax_id"))), t.clients,
                      F.col("tax_id"), own, "_tax_taken")
     rules = [_text_rules("business_name", 3, 100), _text_rules("tax_id", 8, 20).add("unique", F.col("_tax_taken"))]
-    r = with_errors(r, F.when(writes, compile_rules(rules)).otherwise(F.array()))
+    r = materialize(with_errors(r, F.when(writes, compile_rules(rules)).otherwise(F.array())))
     ok = r.where("accepted")
     creates = ok.where(F.col("action") == "create")
     base = one_value(t.clients, F.max("id"), "_base")
-    created = assign_dense_ids(creates, ["seq"], base, "_base", "id")
+    created = materialize(assign_dense_ids(creates, ["seq"], base, "_base", "id"))
     spans = lifespans(t.clients, created, ok.where(F.col("action") == "delete"))
     updates = alive_at(ok.where(F.col("action") == "update"), spans)
     vals = client_values()
@@ -162,7 +162,7 @@ def subclient_changes(t: Tables) -> ChangeResult:
     rules = [FieldRules("client_id", True, present=_present("client_id"))
              .add("exists", ~F.coalesce(F.col("_parent_known"), F.lit(False))),
              _text_rules("business_name", 3, 100)]
-    r = with_errors(r, compile_rules(rules))
+    r = materialize(with_errors(r, compile_rules(rules)))
     base = one_value(t.subclients, F.max("id"), "_base")
     added = assign_dense_ids(r.where("accepted"), ["seq"], base, "_base", "id")
     business = jb.string_from(_k("business_name"), _t("business_name"))
@@ -205,13 +205,14 @@ def user_changes(t: Tables) -> ChangeResult:
         FieldRules("role", False, present=_present("role")).add("allowed", not_in(_t("role"), USER_ROLES)),
         FieldRules("active", False, present=_present("active")).add("type", _k("active") != "boolean"),
     ]
-    r = with_errors(r, F.when(act == "create", compile_rules(create_rules))
-                    .when(act == "patch", compile_rules(patch_rules)).otherwise(F.array()))
+    r = materialize(with_errors(r, F.when(act == "create", compile_rules(create_rules))
+                                .when(act == "patch", compile_rules(patch_rules)).otherwise(F.array())))
     base = one_value(t.users, F.max("id"), "_base")
-    created = assign_dense_ids(r.where(F.col("accepted") & (act == "create")), ["seq"], base, "_base", "id")
+    created = materialize(assign_dense_ids(r.where(F.col("accepted") & (act == "create")), ["seq"], base,
+                                           "_base", "id"))
     spans = lifespans(t.users, created, None)
     edits = r.where(F.col("accepted") & act.isin("patch", "deactivate"))
-    applied = alive_at(edits, spans)
+    applied = materialize(alive_at(edits, spans))
     unknown = edits.join(applied.select("seq"), "seq", "left_anti")
     values = {
         "email": F.when(_present("email"), email),
@@ -258,8 +259,8 @@ def item_description_changes(t: Tables) -> ChangeResult:
     r = request_batch(t.change_requests, "item_description", ["create", "delete"])
     r = jb.with_members(r, "v", ("description",)).drop("m_description")
     act = F.col("action")
-    r = with_errors(r, F.when(act == "create", compile_rules([_text_rules("description", 2, 100)]))
-                    .otherwise(F.array()))
+    r = materialize(with_errors(r, F.when(act == "create", compile_rules([_text_rules("description", 2, 100)]))
+                                .otherwise(F.array())))
     stored = t.item_descriptions.select("id", "description", "is_default", fold("description").alias("_key"))
     dels = (r.where(F.col("accepted") & (act == "delete"))
             .join(stored.select(F.col("id").alias("target_id"), "is_default"), "target_id", "left"))
