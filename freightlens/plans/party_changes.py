@@ -50,12 +50,15 @@ def _text_rules(name: str, lo: int, hi: int, required: bool = True) -> FieldRule
 
 
 def claim_unique(cands: DataFrame, value: Column, holders: DataFrame, holder_value: Column,
-                 own: Column, flag: str) -> DataFrame:
-    """Flag requests whose unique ``value`` is taken (add boolean column ``flag``).
-
-    Taken means held in the table by another id than ``own``, or claimed by
-    an earlier request (lower ``seq``) of another claimant in the batch.
-    Creates claim as ``-seq``; updates and patches as their target id.
+                 own: Column) -> DataFrame:
+    """Work out who may hold each unique ``value`` requested in the batch.
+
+    Adds ``_claimant`` (creates claim as ``-seq``, updates and patches as
+    their target id), ``_table_taken`` (the table holds the value under
+    another id) and ``_first`` (the claimant of the earliest request, in
+    ``seq`` order, not blocked by the table).  A request may take the value
+    when it is not table-taken and it is, or becomes, that first claimant;
+    see :func:`resolve_claims`.
     """
     h = (holders.select(holder_value.alias("_u"), F.col("id").alias("_hid")).where(F.col("_u").isNotNull())
          .groupBy("_u").agg(F.count(F.lit(1)).alias("_nh"), F.min("_hid").alias("_h1")))
@@ -66,9 +69,23 @@ def claim_unique(cands: DataFrame, value: Column, holders: DataFrame, holder_val
     c = c.withColumn("_table_taken", in_table & ~F.coalesce(own_only, F.lit(False)))
     first = (c.where(F.col("_u").isNotNull() & ~F.col("_table_taken"))
              .groupBy("_u").agg(F.min_by("_claimant", "seq").alias("_first")))
-    c = c.join(first, "_u", "left")
-    taken = F.col("_table_taken") | (F.col("_first").isNotNull() & (F.col("_first") != F.col("_claimant")))
-    return c.withColumn(flag, F.coalesce(taken, F.lit(False))).drop("_u", "_nh", "_h1", "_first", "_table_taken")
+    return c.join(first, "_u", "left").drop("_u", "_nh", "_h1")
+
+
+def resolve_claims(df: DataFrame, created: DataFrame | None, flag: str) -> DataFrame:
+    """Add ``flag`` (the unique value is taken) once creates have their ids.
+
+    A first claim made by a create (``-seq``) belongs to the id that create
+    received, so a later update of that very row keeps the value.
+    """
+    first = F.col("_first")
+    if created is not None:
+        ids = created.select((-F.col("seq")).alias("_first"), F.col("id").alias("_first_id"))
+        df = df.join(ids, "_first", "left")
+        first = F.coalesce(F.col("_first_id"), F.col("_first"))
+    taken = F.col("_table_taken") | (F.col("_first").isNotNull() & (first != F.col("_claimant")))
+    df = df.withColumn(flag, F.coalesce(taken, F.lit(False)))
+    return df.drop(*[c for c in ("_first", "_first_id", "_claimant", "_table_taken") if c in df.columns])
 
 
 def lifespans(stored: DataFrame, created: DataFrame, deletes: DataFrame | None) -> DataFrame:
@@ -117,14 +134,20 @@ def client_changes(t: Tables) -> ChangeResult:
     r = jb.with_members(r, "v", CLIENT_FIELDS).drop(*[f"m_{c}" for c in CLIENT_FIELDS])
     writes = F.col("action").isin("create", "update")
     own = F.when(F.col("action") == "update", F.col("target_id")).otherwise(-F.col("seq"))
-    r = claim_unique(r, F.when(writes, jb.string_from(_k("tax_id"), _t("tax_id"))), t.clients,
-                     F.col("tax_id"), own, "_tax_taken")
-    rules = [_text_rules("business_name", 3, 100), _text_rules("tax_id", 8, 20).add("unique", F.col("_tax_taken"))]
-    r = materialize(with_errors(r, F.when(writes, compile_rules(rules)).otherwise(F.array())))
-    ok = r.where("accepted")
-    creates = ok.where(F.col("action") == "create")
+    r = materialize(claim_unique(r, F.when(writes, jb.string_from(_k("tax_id"), _t("tax_id"))), t.clients,
+                                 F.col("tax_id"), own))
+
+    def rules():
+        return compile_rules([_text_rules("business_name", 3, 100),
+                              _text_rules("tax_id", 8, 20).add("unique", F.col("_tax_taken"))])
+
+    creates = with_errors(resolve_claims(r.where(F.col("action") == "create"), None, "_tax_taken"), rules())
     base = one_value(t.clients, F.max("id"), "_base")
-    created = materialize(assign_dense_ids(creates, ["seq"], base, "_base", "id"))
+    created = materialize(assign_dense_ids(creates.where("accepted"), ["seq"], base, "_base", "id"))
+    updates = with_errors(resolve_claims(r.where(F.col("action") == "update"), created, "_tax_taken"), rules())
+    deletes = with_errors(resolve_claims(r.where(F.col("action") == "delete"), None, "_tax_taken"), F.array())
+    r = materialize(creates.unionByName(updates).unionByName(deletes))
+    ok = r.where("accepted")
     spans = lifespans(t.clients, created, ok.where(F.col("action") == "delete"))
     updates = alive_at(ok.where(F.col("action") == "update"), spans)
     vals = client_values()
@@ -188,7 +211,7 @@ def user_changes(t: Tables) -> ChangeResult:
     email = jb.string_from(_k("email"), _t("email"))
     claims = (act == "create") | ((act == "patch") & _present("email"))
     own = F.when(act == "patch", F.col("target_id")).otherwise(-F.col("seq"))
-    r = claim_unique(r, F.when(claims, F.lower(email)), t.users, F.lower(F.col("email")), own, "_email_taken")
+    r = materialize(claim_unique(r, F.when(claims, F.lower(email)), t.users, F.lower(F.col("email")), own))
     create_rules = [
         FieldRules("email", True, present=_present("email")).add("type", _k("email") != "string")
         .add("email", bad_email(email)).add("unique", F.col("_email_taken")),
@@ -205,11 +228,14 @@ def user_changes(t: Tables) -> ChangeResult:
         FieldRules("role", False, present=_present("role")).add("allowed", not_in(_t("role"), USER_ROLES)),
         FieldRules("active", False, present=_present("active")).add("type", _k("active") != "boolean"),
     ]
-    r = materialize(with_errors(r, F.when(act == "create", compile_rules(create_rules))
-                                .when(act == "patch", compile_rules(patch_rules)).otherwise(F.array())))
+    creates = with_errors(resolve_claims(r.where(act == "create"), None, "_email_taken"),
+                          compile_rules(create_rules))
     base = one_value(t.users, F.max("id"), "_base")
-    created = materialize(assign_dense_ids(r.where(F.col("accepted") & (act == "create")), ["seq"], base,
-                                           "_base", "id"))
+    created = materialize(assign_dense_ids(creates.where("accepted"), ["seq"], base, "_base", "id"))
+    patches = with_errors(resolve_claims(r.where(act == "patch"), created, "_email_taken"),
+                          compile_rules(patch_rules))
+    others = with_errors(resolve_claims(r.where(act == "deactivate"), None, "_email_taken"), F.array())
+    r = materialize(creates.unionByName(patches).unionByName(others))
     spans = lifespans(t.users, created, None)
     edits = r.where(F.col("accepted") & act.isin("patch", "deactivate"))
     applied = materialize(alive_at(edits, spans))
