@@ -154,9 +154,9 @@ def client_billing(shipments: DataFrame, invoices: DataFrame, clients: DataFrame
     joined = ships.join(per_ship, "shipment_id", "inner")
     per_client_billing = joined.groupBy("client_id").agg(
         F.sum("invoice_count").cast("long").alias("invoice_count"),
-        F.sum("total_billed").alias("total_billed"),
-        F.sum("total_paid").alias("total_paid"),
-        F.sum("total_pending").alias("total_pending"),
+        F.sum("total_billed").cast("decimal(22,2)").alias("total_billed"),
+        F.sum("total_paid").cast("decimal(22,2)").alias("total_paid"),
+        F.sum("total_pending").cast("decimal(22,2)").alias("total_pending"),
         F.sum("paid_count").cast("long").alias("paid_count"),
         F.sum("pending_count").cast("long").alias("pending_count"),
         F.max("next_due_date").alias("next_due_date"),
