@@ -117,3 +117,4 @@ client_payment_rate_job = as_job(client_payment_rate)
 client_pending_payments_job = as_job(client_pending_payments)
 client_payment_speed_job = as_job(client_payment_speed)
 client_new_job = as_job(client_new)
+client_status_counts_job = as_job(client_status_counts)

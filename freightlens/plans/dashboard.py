@@ -40,6 +40,21 @@ def active_client_count(t: Tables) -> DataFrame:
     return t.clients.agg(count_if(F.col("status") == F.lit("active")).alias("active_clients"))
 
 
+def period_groups(t: Tables, p: ReportParams) -> DataFrame:
+    """Period shipments collapsed to (status, driver, client, customer text): count and revenue.
+
+    Every dashboard part is derived from this one aggregate, so the
+    shipments table is scanned and shuffled once; the parts' identical
+    subplans share that exchange.
+    """
+    return (_period(t, p).groupBy("status", "driver_id", "client_id", "customer")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("shipping_cost").alias("rev")))
+
+
+def _n_if(cond) -> F.Column:
+    return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("long")
+
+
 def dashboard_counts(t: Tables, p: ReportParams = DEFAULT_PARAMS) -> DataFrame:
     """One row of period counts, revenue and delivery rate (zeros on empty input).
 
@@ -47,14 +62,14 @@ def dashboard_counts(t: Tables, p: ReportParams = DEFAULT_PARAMS) -> DataFrame:
     ``active``; ``period_clients``/``period_drivers`` are the distinct client
     and driver ids seen in the period.
     """
-    s = _period(t, p)
-    counts = s.agg(
-        F.count(F.lit(1)).alias("total_shipments"),
-        count_if(status_is(PENDING)).alias("pending_shipments"),
-        count_if(status_is(IN_TRANSIT)).alias("in_transit_shipments"),
-        count_if(status_is(DELIVERED)).alias("delivered_shipments"),
-        count_if(status_is(CANCELLED)).alias("cancelled_shipments"),
-        F.coalesce(F.sum("shipping_cost"), F.lit(0)).cast(MONEY_SUM).alias("total_revenue"),
+    g = period_groups(t, p)
+    counts = g.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_shipments"),
+        _n_if(status_is(PENDING)).alias("pending_shipments"),
+        _n_if(status_is(IN_TRANSIT)).alias("in_transit_shipments"),
+        _n_if(status_is(DELIVERED)).alias("delivered_shipments"),
+        _n_if(status_is(CANCELLED)).alias("cancelled_shipments"),
+        F.coalesce(F.sum("rev"), F.lit(0)).cast(MONEY_SUM).alias("total_revenue"),
         F.count_distinct("client_id").alias("period_clients"),
         F.count_distinct("driver_id").alias("period_drivers"))
     counts = counts.withColumn(
@@ -66,9 +81,9 @@ def dashboard_counts(t: Tables, p: ReportParams = DEFAULT_PARAMS) -> DataFrame:
 
 def dashboard_status_share(t: Tables, p: ReportParams = DEFAULT_PARAMS) -> DataFrame:
     """Per status present: count and its share of the period total (one decimal)."""
-    s = _period(t, p)
-    per_status = s.groupBy("status").agg(F.count(F.lit(1)).alias("count"))
-    total = s.agg(F.count(F.lit(1)).alias("_total"))
+    g = period_groups(t, p)
+    per_status = g.groupBy("status").agg(F.sum("n").cast("long").alias("count"))
+    total = g.agg(F.sum("n").cast("long").alias("_total"))
     return (per_status.crossJoin(total)
             .select("status", "count", pct(F.col("count"), F.col("_total"), 1, 5).alias("percentage")))
 
@@ -79,9 +94,7 @@ def dashboard_top_drivers(t: Tables, p: ReportParams = DEFAULT_PARAMS, k: int =
     Shipments whose ``driver_id`` is NULL or not a driver's id pool as
     driver 0, ``Sin asignar``; inactive drivers still count.
     """
-    s = _period(t, p)
-    per_id = s.groupBy("driver_id").agg(F.count(F.lit(1)).alias("n"),
-                                        F.sum("shipping_cost").alias("rev"))
+    per_id = period_groups(t, p).groupBy("driver_id").agg(F.sum("n").alias("n"), F.sum("rev").alias("rev"))
     d = drivers(t.users, active_only=False).select(
         F.col("id").alias("_uid"), person_name().alias("_uname"))
     joined = per_id.join(d, per_id["driver_id"] == d["_uid"], "left")
@@ -95,9 +108,8 @@ def dashboard_top_drivers(t: Tables, p: ReportParams = DEFAULT_PARAMS, k: int =
 
 def dashboard_top_clients(t: Tables, p: ReportParams = DEFAULT_PARAMS, k: int = 5) -> DataFrame:
     """Top ``k`` clients by shipment count; unmatched shipments use id 0 and their customer text."""
-    s = _period(t, p)
-    per_pair = s.groupBy("client_id", "customer").agg(F.count(F.lit(1)).alias("n"),
-                                                      F.sum("shipping_cost").alias("rev"))
+    per_pair = (period_groups(t, p).groupBy("client_id", "customer")
+                .agg(F.sum("n").alias("n"), F.sum("rev").alias("rev")))
     c = t.clients.select(F.col("id").alias("_cid"), F.col("business_name").alias("_cname"))
     joined = per_pair.join(c, per_pair["client_id"] == c["_cid"], "left")
     grouped = joined.groupBy(
@@ -150,3 +162,7 @@ def driver_options(t: Tables, p: ReportParams = DEFAULT_PARAMS) -> DataFrame:
 live_dashboard_job = as_job(live_dashboard)
 client_options_job = as_job(client_options)
 driver_options_job = as_job(driver_options)
+dashboard_counts_job = as_job(dashboard_counts)
+dashboard_status_share_job = as_job(dashboard_status_share)
+dashboard_top_drivers_job = as_job(dashboard_top_drivers)
+dashboard_top_clients_job = as_job(dashboard_top_clients)

@@ -114,6 +114,16 @@ def overview_kpis(t: Tables, p: ReportParams = DEFAULT_PARAMS) -> DataFrame:
                                  "avg_shipment_value", "avg_invoice_value")
 
 
+def overview_top_clients(t: Tables, p: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """The five clients with the most period shipments (as in the general report)."""
+    return general_top_clients(t, p)
+
+
+def overview_top_drivers(t: Tables, p: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """The five drivers, active or not, with the most period shipments (as in the general report)."""
+    return general_top_drivers(t, p)
+
+
 def overview_report(t: Tables, p: ReportParams = DEFAULT_PARAMS) -> dict[str, DataFrame]:
     """All ten result sets of the overview report, by name."""
     return {
@@ -121,8 +131,8 @@ def overview_report(t: Tables, p: ReportParams = DEFAULT_PARAMS) -> dict[str, Da
         "financials": overview_financials(t, p),
         "recent_shipments": overview_recent_shipments(t, p),
         "recent_invoices": overview_recent_invoices(t, p),
-        "top_clients": general_top_clients(t, p),
-        "top_drivers": general_top_drivers(t, p),
+        "top_clients": overview_top_clients(t, p),
+        "top_drivers": overview_top_drivers(t, p),
         "monthly_activity": overview_monthly_activity(t, p),
         "monthly_revenue": overview_monthly_revenue(t, p),
         "weekday_counts": overview_weekday_counts(t, p),
@@ -138,3 +148,5 @@ overview_monthly_activity_job = as_job(overview_monthly_activity)
 overview_monthly_revenue_job = as_job(overview_monthly_revenue)
 overview_weekday_counts_job = as_job(overview_weekday_counts)
 overview_kpis_job = as_job(overview_kpis)
+overview_top_clients_job = as_job(overview_top_clients)
+overview_top_drivers_job = as_job(overview_top_drivers)
