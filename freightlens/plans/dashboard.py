@@ -145,6 +145,12 @@ def live_dashboard(t: Tables, p: ReportParams = DEFAULT_PARAMS) -> DataFrame:
     return counts.crossJoin(shares).crossJoin(drivers_arr).crossJoin(clients_arr)
 
 
+def live_dashboard_json(t: Tables, p: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """The dashboard row serialised as one JSON object, NULL fields kept."""
+    from freightlens.sources.sinks import to_json_column
+    return to_json_column(live_dashboard(t, p))
+
+
 def client_options(t: Tables, p: ReportParams = DEFAULT_PARAMS) -> DataFrame:
     """Active clients (status exactly ``active``) for a selector, by folded name then id."""
     return (t.clients.where(F.col("status") == F.lit("active"))

@@ -200,7 +200,6 @@ def subclient_changes(t: Tables) -> ChangeResult:
 
 USER_FIELDS = ("email", "firstname", "lastname", "password", "role", "active")
 PATCHABLE = ("email", "firstname", "lastname", "role", "active")
-DEFAULT_ROLE = "transportista"
 
 
 def user_changes(t: Tables) -> ChangeResult:
@@ -216,7 +215,8 @@ def user_changes(t: Tables) -> ChangeResult:
         FieldRules("email", True, present=_present("email")).add("type", _k("email") != "string")
         .add("email", bad_email(email)).add("unique", F.col("_email_taken")),
         _text_rules("firstname", 3, 50), _text_rules("lastname", 3, 50), _text_rules("password", 6, 20),
-        FieldRules("role", False, present=_present("role")).add("allowed", not_in(_t("role"), USER_ROLES)),
+        FieldRules("role", True, present=_present("role")).add("type", _k("role") != "string")
+        .add("allowed", not_in(_t("role"), USER_ROLES)),
     ]
     patch_rules = [
         FieldRules("fields", True, present=F.lit(True)).add(
@@ -256,7 +256,7 @@ def user_changes(t: Tables) -> ChangeResult:
     new_rows = created.select(
         "id", email.alias("email"), normalize_name(_t("firstname")).alias("firstname"),
         normalize_name(_t("lastname")).alias("lastname"),
-        F.coalesce(F.when(_present("role"), _t("role")), F.lit(DEFAULT_ROLE)).alias("role"),
+        _t("role").alias("role"),
         F.lit(True).alias("active"), F.col("received_at").alias("created_at"))
     current = t.users.select(*columns("app_users")).unionByName(new_rows)
     m = merged.select("id", *[F.col(f).alias(f"_p_{f}") for f in PATCHABLE])

@@ -102,3 +102,21 @@ def snapshot_tables(spark: SparkSession, manifest: dict) -> Tables:
     from freightlens.sources.tables import read_table
     frames = {name: read_table(spark, name, loc) for name, loc in manifest["tables"].items()}
     return Tables(spark, None, **frames)
+
+
+def run_change(spark: SparkSession, root: str, change, warehouse: str, label: str) -> dict:
+    """Apply a batch change to the latest snapshot in ``warehouse`` (or the tables under ``root``) and publish.
+
+    ``change`` is one of the ``*_changes`` functions (``Tables -> ChangeResult``).
+    The request log is always read from ``root``.
+    """
+    base = Tables(spark, root)
+    current = latest_manifest(spark, warehouse)
+    if current is None:
+        from freightlens.sources.schemas import MUTABLE_TABLES
+        locations = {name: base.path(name) for name in MUTABLE_TABLES}
+        t = base
+    else:
+        locations = dict(current["tables"])
+        t = snapshot_tables(spark, current).replace(change_requests=base.change_requests)
+    return publish(change(t), warehouse, label, base_tables=locations)

@@ -70,9 +70,11 @@ def test_user_patches_merge_field_by_field(spark):
         (5, "user", "create", None, {"email": "ANA@x.test", "firstname": "Otra", "lastname": "Ana",
                                      "password": "secreto1"}),  # email taken, ignoring case
         (6, "user", "create", None, {"email": "luis@x.test", "firstname": "luis", "lastname": "o'brien",
-                                     "password": "secreto1"}),
+                                     "password": "secreto1", "role": "transportista"}),
         (7, "user", "patch", 2, {"active": False}),  # the user created at seq 6
         (8, "user", "patch", 1, {"active": True}),
+        (9, "user", "create", None, {"email": "sin@rol.test", "firstname": "Sin", "lastname": "Rol",
+                                     "password": "secreto1"}),  # role is required
     ])
     out = {r.id: r for r in party_changes.apply_user_changes(bundle(spark, reqs, app_users=users)).collect()}
     assert sorted(out) == [1, 2]
