@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.functions import jsonbody as jb
-from freightlens.operators.changes import (ChangeResult, assign_dense_ids, latest_by_seq, materialize,
-                                           one_value, overlay, quarantine, request_batch, with_errors)
+from freightlens.operators.changes import (ChangeResult, assign_dense_ids, first_delete_seq, latest_by_seq,
+                                           materialize, not_deleted_before, one_value, overlay, quarantine,
+                                           request_batch, with_errors)
 from freightlens.operators.rollups import INVOICE_STATUSES
 from freightlens.operators.validation import (FieldRules, bad_email, compile_rules, flag_exists, not_in,
                                               too_long, too_short)
@@ -50,11 +51,14 @@ def _explode_lines(r: DataFrame) -> DataFrame:
         jb.number_from(k("k_unit_price"), t("t_unit_price"), MONEY).alias("unit_price"))
 
 
-def ingest_invoice_changes(t: Tables) -> ChangeResult:
+def ingest_invoice_changes(t: Tables, respect_shipment_deletes: bool = False) -> ChangeResult:
     """Validate invoice create requests; price, number and append the accepted ones with their lines.
 
     The number is ``F-<year>-<n>``: ``n`` is one plus the invoices already
-    created in the request's year, counting earlier accepted requests.
+    created in the request's year, counting earlier accepted requests.  With
+    ``respect_shipment_deletes`` a shipment deleted by an earlier request of
+    the same log no longer counts as existing (used when the whole log is
+    applied before the deletes are).
     """
     r = request_batch(t.change_requests, "invoice", ["create"])
     r = jb.with_members(r, "v", CREATE_FIELDS)
@@ -77,6 +81,9 @@ def ingest_invoice_changes(t: Tables) -> ChangeResult:
         F.sum((F.col("quantity") * F.col("unit_price")).cast(MONEY)).alias("_subtotal"))
     r = r.join(line_stats, "seq", "left")
     r = flag_exists(r, "b_shipment_id", t.shipments, "_ship_known")
+    if respect_shipment_deletes:
+        r = not_deleted_before(r, "b_shipment_id", first_delete_seq(t.change_requests, "shipment"), "_ship_alive")
+        r = r.withColumn("_ship_known", F.col("_ship_known") & F.col("_ship_alive")).drop("_ship_alive")
     present = jb.present_kind
     rules = [
         FieldRules("customer", True, present=present(k("customer")))

@@ -167,7 +167,7 @@ def client_changes(t: Tables) -> ChangeResult:
                      (F.when(F.col("_hit").isNotNull(), F.col("_u_at")).otherwise(F.col(c)).alias(c)
                       if c == "updated_at" else F.col(c))
                      for c in columns("client_accounts")])
-    return ChangeResult(out, {"client_accounts": out}, quarantine(r))
+    return ChangeResult(out, {"client_accounts": out}, quarantine(r), extra={"lifespans": spans})
 
 
 # ------------------------------------------------------------- subclients
@@ -175,13 +175,24 @@ def client_changes(t: Tables) -> ChangeResult:
 SUBCLIENT_FIELDS = ("client_id", "name", "business_name", "tax_id")
 
 
-def subclient_changes(t: Tables) -> ChangeResult:
-    """Append subclients whose parent client exists; ``name`` defaults to the business name."""
+def subclient_changes(t: Tables, client_lifespans: DataFrame | None = None) -> ChangeResult:
+    """Append subclients whose parent client exists; ``name`` defaults to the business name.
+
+    ``client_lifespans`` (from :func:`client_changes` over the same log)
+    makes "exists" mean "exists at the request's ``seq``".
+    """
     r = request_batch(t.change_requests, "subclient", ["create"])
     r = jb.with_members(r, "v", SUBCLIENT_FIELDS).drop(*[f"m_{c}" for c in SUBCLIENT_FIELDS])
     num = jb.number_from(_k("client_id"), _t("client_id"), "decimal(38,6)")
     r = r.withColumn("b_client_id", F.when(num == F.floor(num), num.cast("long")))
-    r = flag_exists(r, "b_client_id", t.clients, "_parent_known")
+    if client_lifespans is None:
+        r = flag_exists(r, "b_client_id", t.clients, "_parent_known")
+    else:
+        spans = client_lifespans.select(F.col("id").alias("_pid"), "start", "end")
+        alive = (r.select("seq", "b_client_id").join(spans, F.col("b_client_id") == F.col("_pid"))
+                 .where((F.col("seq") > F.col("start")) & (F.col("end").isNull() | (F.col("seq") < F.col("end"))))
+                 .select("seq").distinct().withColumn("_parent_known", F.lit(True)))
+        r = r.join(alive, "seq", "left").withColumn("_parent_known", F.coalesce("_parent_known", F.lit(False)))
     rules = [FieldRules("client_id", True, present=_present("client_id"))
              .add("exists", ~F.coalesce(F.col("_parent_known"), F.lit(False))),
              _text_rules("business_name", 3, 100)]

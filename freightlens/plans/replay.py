@@ -26,25 +26,41 @@ from freightlens.sources.schemas import MUTABLE_TABLES
 from freightlens.sources.snapshots import _list_manifests, _read_text, publish, snapshot_tables
 from freightlens.sources.tables import Tables
 
-# Steps in application order: (name, batch change).
-STEPS: list[tuple[str, Callable[[Tables], ChangeResult]]] = [
-    ("users", party.user_changes),
-    ("clients", party.client_changes),
-    ("subclients", party.subclient_changes),
-    ("item_descriptions", party.item_description_changes),
-    ("shipment_creates", ship.ingest_shipment_changes),
-    ("shipment_updates", ship.apply_shipment_update_changes),
-    ("shipment_status", ship.apply_shipment_status_changes_result),
-    ("document_attachments", ship.attach_document_changes),
-    ("document_deletes", ship.delete_document_changes),
-    ("shipment_deletes", ship.delete_shipment_changes),
-    ("invoice_creates", inv.ingest_invoice_changes),
-    ("invoice_status", inv.invoice_status_changes),
-    ("accounting_links", inv.accounting_link_changes),
-    ("invoice_deletes", inv.invoice_delete_changes),
+# Steps in application order: (name, batch change over the tables so far and
+# the results of earlier steps).  Steps that depend on another entity's
+# deletes look at the delete requests' ``seq`` so that, as in serial
+# application, a row deleted later in the log still counts before that.
+Step = Callable[[Tables, dict], ChangeResult]
+STEPS: list[tuple[str, Step]] = [
+    ("users", lambda t, done: party.user_changes(t)),
+    ("clients", lambda t, done: party.client_changes(t)),
+    ("subclients", lambda t, done: party.subclient_changes(t, done.get("client_lifespans"))),
+    ("item_descriptions", lambda t, done: party.item_description_changes(t)),
+    ("shipment_creates", lambda t, done: ship.ingest_shipment_changes(t)),
+    ("shipment_updates_and_status", lambda t, done: ship.apply_shipment_update_changes(t, with_status_changes=True)),
+    ("document_attachments", lambda t, done: ship.attach_document_changes(t, respect_deletes=True)),
+    ("document_deletes", lambda t, done: ship.delete_document_changes(t)),
+    ("invoice_creates", lambda t, done: inv.ingest_invoice_changes(t, respect_shipment_deletes=True)),
+    ("shipment_deletes", lambda t, done: ship.delete_shipment_changes(t)),
+    ("invoice_status", lambda t, done: inv.invoice_status_changes(t)),
+    ("accounting_links", lambda t, done: inv.accounting_link_changes(t)),
+    ("invoice_deletes", lambda t, done: inv.invoice_delete_changes(t)),
 ]
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def _children(spark: SparkSession, path: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory())
+
+
 def _completed_steps(spark: SparkSession, warehouse: str) -> tuple[int, dict | None]:
     import json
     last, manifest = -1, None
@@ -77,10 +93,18 @@ def replay_log(spark: SparkSession, root: str, warehouse: str,
         t = snapshot_tables(spark, manifest)
     log = requests if requests is not None else base.change_requests
     t = t.replace(change_requests=log)
+    carried: dict = {}
     for k, (name, step) in enumerate(STEPS):
+        folder = f"{warehouse.rstrip('/')}/_carried/{name}"
         if k <= done:
+            if _exists(spark, folder):
+                for key in _children(spark, folder):
+                    carried[f"{name.rstrip('s')}_{key}"] = spark.read.parquet(f"{folder}/{key}")
             continue
-        result = step(t)
+        result = step(t, carried)
+        for key, frame in result.extra.items():
+            frame.write.mode("overwrite").parquet(f"{folder}/{key}")
+            carried[f"{name.rstrip('s')}_{key}"] = spark.read.parquet(f"{folder}/{key}")
         manifest = publish(result, warehouse, f"replay-step-{k:02d}-{name}", base_tables=locations)
         locations = dict(manifest["tables"])
         t = snapshot_tables(spark, manifest).replace(change_requests=log)
