@@ -60,6 +60,29 @@ def bad_email(col: Column | str) -> Column:
     return ~c.rlike(EMAIL_PATTERN)
 
 
+TIME_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+TYPE_KINDS = ("number", "string", "date", "time", "array", "boolean")
+
+
+def wrong_type(kind: Column, text: Column, expected: str) -> Column:
+    """A JSON member (its kind and text) is not of the ``expected`` rule type.
+
+    number: a JSON number or numeric text; string, array, boolean: that JSON
+    kind; date: text that parses as an ISO date or date-time; time: exactly
+    ``HH:mm:ss``.  Any other ``expected`` is itself an error.
+    """
+    from freightlens.functions.jsonbody import numeric_from
+    if expected == "number":
+        return ~numeric_from(kind, text)
+    if expected in ("string", "array", "boolean"):
+        return kind != expected
+    if expected == "date":
+        return (kind != "string") | F.coalesce(F.try_to_timestamp(text).isNull(), F.lit(True))
+    if expected == "time":
+        return (kind != "string") | ~F.coalesce(text.rlike(TIME_PATTERN), F.lit(False))
+    raise ValueError(f"unknown rule type: {expected}")
+
+
 def _error(field_name: str, rule: str) -> Column:
     return F.struct(F.lit(field_name).alias("field"), F.lit(rule).alias("rule"))
 

@@ -87,12 +87,38 @@ def lookup_invoices(t: Tables, p: ReportParams = DEFAULT_PARAMS) -> DataFrame:
     return nest_invoices(t, i)
 
 
+def documents_for(t: Tables, ids: DataFrame, by: str = "shipment") -> DataFrame:
+    """Document rows by shipment id (``by="shipment"``) or by document id (``by="document"``)."""
+    key = {"shipment": "shipment_id", "document": "id"}[by]
+    wanted = ids.select(F.col(ids.columns[0]).alias(key))
+    return t.shipment_documents.join(wanted, key, "left_semi").select(*columns("shipment_documents"))
+
+
 def lookup_documents(t: Tables, p: ReportParams = DEFAULT_PARAMS) -> DataFrame:
     """Document rows of the shipments named by document-attach requests."""
-    wanted = requested_ids(t, "shipment", ("attach_documents", "attach_pod")).withColumnRenamed(
-        "id", "shipment_id")
-    return t.shipment_documents.join(wanted, "shipment_id", "left_semi").select(
-        *columns("shipment_documents"))
+    return documents_for(t, requested_ids(t, "shipment", ("attach_documents", "attach_pod")), "shipment")
+
+
+def lookup_document_rows(t: Tables, p: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Document rows named by document delete requests (looked up by document id)."""
+    return documents_for(t, requested_ids(t, "document"), "document")
+
+
+def lookup_shipment_items(t: Tables, p: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Item rows of the shipments named in the request log."""
+    wanted = requested_ids(t, "shipment").withColumnRenamed("id", "shipment_id")
+    return t.shipment_items.join(wanted, "shipment_id", "left_semi").select(*columns("shipment_items"))
+
+
+def lookup_clients(t: Tables, p: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """Client rows named by client requests; unknown ids give no row."""
+    return t.clients.join(requested_ids(t, "client"), "id", "left_semi").select(*columns("client_accounts"))
+
+
+def lookup_users(t: Tables, p: ReportParams = DEFAULT_PARAMS) -> DataFrame:
+    """User rows (active or not) named by user requests, without any credential column."""
+    return (t.users.join(requested_ids(t, "user"), "id", "left_semi")
+            .select("id", "email", "firstname", "lastname", "role", "active", "created_at"))
 
 
 CLIENT_LIST_COLUMNS = ("id", "business_name", "tax_id", "email", "phone", "city", "country",
@@ -123,9 +149,13 @@ def list_users(t: Tables, p: ReportParams = DEFAULT_PARAMS, role: str | None = R
             .orderBy(fold("lastname").asc_nulls_first(), fold("firstname").asc_nulls_first(), F.asc("id")))
 
 
-def list_item_descriptions(t: Tables, p: ReportParams = DEFAULT_PARAMS) -> DataFrame:
-    """The item vocabulary: default entries first, then by folded text, then id."""
-    return (t.item_descriptions.select("id", "description", "is_default")
+def list_item_descriptions(t: Tables, p: ReportParams = DEFAULT_PARAMS,
+                           ids: DataFrame | None = None) -> DataFrame:
+    """The item vocabulary (optionally only ``ids``): default entries first, then by folded text, then id."""
+    d = t.item_descriptions
+    if ids is not None:
+        d = d.join(ids.select(F.col(ids.columns[0]).alias("id")), "id", "left_semi")
+    return (d.select("id", "description", "is_default")
             .orderBy(F.desc("is_default"), fold("description").asc_nulls_first(), F.asc("id")))
 
 
@@ -138,6 +168,10 @@ lookup_shipments_job = as_job(lookup_shipments)
 list_invoices_job = as_job(list_invoices, search=CLIENT_SEARCH)
 lookup_invoices_job = as_job(lookup_invoices)
 lookup_documents_job = as_job(lookup_documents)
+lookup_document_rows_job = as_job(lookup_document_rows)
+lookup_shipment_items_job = as_job(lookup_shipment_items)
+lookup_clients_job = as_job(lookup_clients)
+lookup_users_job = as_job(lookup_users)
 list_clients_job = as_job(list_clients, search=CLIENT_SEARCH)
 list_subclients_job = as_job(list_subclients)
 list_users_job = as_job(list_users)

@@ -74,3 +74,18 @@ def test_default_period_overflows_like_calendar_arithmetic():
 def test_six_months_back_clamps_to_month_end():
     assert months_before("2025-03-31 12:00:00", 6, from_midnight=True) == "2024-09-30 00:00:00"
     assert months_before("2025-03-31 12:00:00", 6, from_midnight=False) == "2024-09-30 12:00:00"
+
+
+def test_rule_types(spark):
+    from freightlens.operators.validation import wrong_type
+    rows = [("string", "12:30:00"), ("string", "1:30:00"), ("string", "24:00:00"), ("number", "1e3"),
+            ("string", "1e3"), ("string", "1.234,50"), ("string", "2024-02-29"), ("string", "2024-02-30")]
+    df = spark.createDataFrame(rows, "k string, t string")
+    got = df.select(wrong_type(F.col("k"), F.col("t"), "time").alias("time"),
+                    wrong_type(F.col("k"), F.col("t"), "number").alias("number"),
+                    wrong_type(F.col("k"), F.col("t"), "date").alias("date")).collect()
+    assert [r.time for r in got][:3] == [False, True, True]
+    assert [r.number for r in got][3:6] == [False, False, True]
+    assert [r.date for r in got][6:] == [False, True]
+    with pytest.raises(ValueError):
+        wrong_type(F.col("k"), F.col("t"), "colour")
