@@ -51,6 +51,13 @@ def period_predicate(df: DataFrame, col: str, date_from: str | None,
             lit = ts_literal(bound)
             side = target
         preds.append(side >= lit if op == "ge" else side <= lit)
+    month = f"{col}_month"
+    if month in df.columns:
+        # A yyyy-MM partition column of the same date: prune whole months.
+        if date_from:
+            preds.append(F.col(month) >= F.lit(_full_ts(date_from)[:7]))
+        if date_to:
+            preds.append(F.col(month) <= F.lit(_full_ts(date_to)[:7]))
     if not preds:
         return None
     pred = preds[0]
@@ -132,8 +139,12 @@ def filter_trailing_months(df: DataFrame, col: str, as_of: str, months: int = 6,
     Anchored at midnight of that day or at the instant itself.  A date column
     is compared as midnight of its day.
     """
-    bound = ts_literal(months_before(as_of, months, from_midnight))
+    start = months_before(as_of, months, from_midnight)
+    bound = ts_literal(start)
     target = F.col(col)
     if isinstance(df.schema[col].dataType, T.DateType):
         target = target.cast("timestamp_ntz")
-    return df.where(target >= bound)
+    pred = target >= bound
+    if f"{col}_month" in df.columns:
+        pred = pred & (F.col(f"{col}_month") >= F.lit(start[:7]))
+    return df.where(pred)

@@ -132,8 +132,8 @@ def ingest_invoice_changes(t: Tables, respect_shipment_deletes: bool = False) ->
     line_base = one_value(t.invoice_items, F.max("id"), "_base")
     new_lines = assign_dense_ids(acc_lines, ["seq", "pos"], line_base, "_base", "id").select(
         "id", F.col("invoice_id"), "description", "quantity", "unit_price", "amount")
-    tables = {"invoices": t.invoices.unionByName(new_invoices),
-              "invoice_items": t.invoice_items.unionByName(new_lines)}
+    tables = {"invoices": t.base("invoices").unionByName(new_invoices),
+              "invoice_items": t.base("invoice_items").unionByName(new_lines)}
     return ChangeResult(report, tables, quarantine(r))
 
 

@@ -204,7 +204,7 @@ def subclient_changes(t: Tables, client_lifespans: DataFrame | None = None) -> C
                        F.coalesce(F.when(_present("name"), _t("name")), business).alias("name"),
                        business.alias("business_name"), F.when(_present("tax_id"), _t("tax_id")).alias("tax_id"),
                        F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"))
-    return ChangeResult(out, {"subclients": t.subclients.unionByName(out)}, quarantine(r))
+    return ChangeResult(out, {"subclients": t.base("subclients").unionByName(out)}, quarantine(r))
 
 
 # ------------------------------------------------------------------ users
@@ -333,7 +333,7 @@ def item_description_changes(t: Tables) -> ChangeResult:
                                              F.lit(None).cast("long").alias("description_id"),
                                              F.lit(False).alias("created"))
     report = create_out.unionByName(del_out).unionByName(bad)
-    table = (t.item_descriptions.join(first_del.select(F.col("target_id").alias("id")), "id", "left_anti")
+    table = (t.base("item_descriptions").join(first_del.select(F.col("target_id").alias("id")), "id", "left_anti")
              .unionByName(added.select(F.col("new_id").alias("id"), "description",
                                        F.lit(False).alias("is_default"))))
     return ChangeResult(report, {"item_descriptions": table}, quarantine(r))

@@ -63,6 +63,11 @@ class Tables:
             self._frames[table] = read_table(self.spark, table, self.path(table), self.fmt)
         return self._frames[table]
 
+    def base(self, table: str) -> DataFrame:
+        """The table with exactly its declared columns (partition columns dropped)."""
+        from freightlens.sources.schemas import columns
+        return self.get(table).select(*columns(table))
+
     def replace(self, **frames: DataFrame) -> "Tables":
         """A new bundle sharing this one's frames except those given."""
         merged = dict(self._frames)

@@ -51,7 +51,7 @@ def _intake_epoch(spark: SparkSession, root: str, state: str, batch: DataFrame,
     seen = read_before(spark, f"{state}/ledger", epoch, OUTCOME).select("seq")
     fresh = batch.dropDuplicates(["seq"]).join(seen, "seq", "left_anti")
     base = Tables(spark, root)
-    frames = {name: base.get(name).unionByName(read_before(spark, f"{state}/{name}", epoch, SCHEMAS[name]))
+    frames = {name: base.base(name).unionByName(read_before(spark, f"{state}/{name}", epoch, SCHEMAS[name]))
               for name in APPENDED}
     result = ingest_shipment_changes(base.replace(change_requests=fresh, **frames))
     for name in APPENDED:
