@@ -122,9 +122,18 @@ def flag_taken_by_lower_id(df: DataFrame, value: Column, flag: str, key: str = "
             .drop("_uvalue", "_first_holder"))
 
 
-def flag_exists(df: DataFrame, col: str, ids: DataFrame, flag: str, id_col: str = "id") -> DataFrame:
-    """Add ``flag``: ``col`` names an id present in ``ids`` (NULL stays NULL)."""
+def flag_exists(df: DataFrame, col: str, ids: DataFrame, flag: str, id_col: str = "id",
+                salt_from: str | None = None) -> DataFrame:
+    """Add ``flag``: ``col`` names an id present in ``ids`` (NULL stays NULL).
+
+    With ``salt_from`` (a column varying within a key) hot keys are salted,
+    for checking a large fact against a dimension.
+    """
     known = ids.select(F.col(id_col).alias("_known_id")).distinct()
-    joined = df.join(known, df[col] == known["_known_id"], "left")
+    if salt_from:
+        from freightlens.operators.skew import skew_safe_join
+        joined = skew_safe_join(df, known, col, "_known_id", "left", salt_from=salt_from)
+    else:
+        joined = df.join(known, df[col] == known["_known_id"], "left")
     return (joined.withColumn(flag, F.when(F.col(col).isNotNull(), F.col("_known_id").isNotNull()))
             .drop("_known_id"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from freightlens.functions.text import person_name
 from freightlens.operators.rollups import (client_rollup, driver_rollup, spread_null_keys)
+from freightlens.operators.skew import skew_safe_join
 from freightlens.params import DEFAULT_PARAMS, ReportParams
 from freightlens.plans.base import as_job
 from freightlens.plans.dashboard import dashboard_params
@@ -69,12 +70,13 @@ def export_drivers(t: Tables, p: ReportParams = DEFAULT_PARAMS) -> DataFrame:
 def export_general(t: Tables, p: ReportParams = DEFAULT_PARAMS) -> DataFrame:
     """Every period shipment with its assignee's name (any role), newest first.
 
-    Unassigned shipments get a spread-out join key so that they do not pile
-    into one partition of the outer join.
+    The name lookup is a row-level join, so a driver owning a large share
+    of the shipments is salted (see :mod:`freightlens.operators.skew`) and
+    unassigned shipments get spread-out keys instead of one NULL partition.
     """
     s = _scope(t, p).withColumn("_driver_key", spread_null_keys("driver_id"))
     names = t.users.select(F.col("id").alias("_uid"), person_name().alias("driver_name"))
-    joined = s.join(names, s["_driver_key"] == names["_uid"], "left")
+    joined = skew_safe_join(s, names, "_driver_key", "_uid", "left")
     return (joined.orderBy(F.desc("created_at"), F.desc("id"))
             .select("id", "ref_code", "customer", "driver_name", "origin_address",
                     "destination_address", "shipping_cost", "status",

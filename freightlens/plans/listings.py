@@ -14,6 +14,7 @@ from freightlens.functions.text import fold
 from freightlens.operators.filters import filter_period, filter_search, filter_status
 from freightlens.operators.nesting import nest_children
 from freightlens.operators.rollups import ROLE_DRIVER, spread_null_keys
+from freightlens.operators.skew import skew_safe_join
 from freightlens.params import DEFAULT_PARAMS, ReportParams
 from freightlens.plans.base import as_job
 from freightlens.sources.schemas import columns
@@ -37,7 +38,7 @@ def nest_shipments(t: Tables, shipments: DataFrame) -> DataFrame:
     s = shipments.withColumn("_driver_key", spread_null_keys("driver_id"))
     users = t.users.select(F.col("id").alias("_uid"), F.col("firstname").alias("driver_firstname"),
                            F.col("lastname").alias("driver_lastname"))
-    s = s.join(users, s["_driver_key"] == users["_uid"], "left").drop("_driver_key", "_uid")
+    s = skew_safe_join(s, users, "_driver_key", "_uid", "left").drop("_driver_key", "_uid")
     s = nest_children(s, t.shipment_items, "shipment_id", ITEM_FIELDS, "items")
     s = nest_children(s, t.shipment_documents, "shipment_id", DOCUMENT_FIELDS, "documents")
     return s.select(*columns("shipments"), "driver_firstname", "driver_lastname", "items", "documents")
