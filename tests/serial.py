@@ -174,3 +174,196 @@ def attach_documents(root: str) -> list[tuple]:
                 next_id += 1
                 out.append((next_id, r["target_id"], name, path, kind, r["received_at"]))
     return out
+
+
+INTEGER = re.compile(r"^\s*[+-]?\d+\s*$")
+
+
+def _valid_date(v) -> bool:
+    import datetime as dt
+    if not isinstance(v, str):
+        return False
+    try:
+        return dt.datetime.strptime(v, "%Y-%m-%d").strftime("%Y-%m-%d") == v
+    except ValueError:
+        return False
+
+
+def ingest_invoices(root: str) -> list[tuple]:
+    from collections import Counter
+    from decimal import ROUND_HALF_UP, Decimal
+    cents = Decimal("0.01")
+    ships = {s["id"] for s in load(root, "shipments")}
+    invoices = load(root, "invoices")
+    next_id = max(i["id"] for i in invoices)
+    per_year = Counter(i["created_at"].year for i in invoices)
+    out = []
+    for r in requests(root, "invoice", ("create",)):
+        b = body(r)
+        ok = b is not None
+        lines = []
+        if ok:
+            c = b.get("customer")
+            ok &= isinstance(c, str) and 3 <= nbytes(c) <= 100
+            ok &= _valid_date(b.get("issue_date")) and _valid_date(b.get("due_date"))
+            items = as_list(b.get("items")) if b.get("items") is not None else None
+            ok &= bool(items)
+            for e in items or []:
+                q = e.get("quantity") if isinstance(e, dict) else None
+                p = e.get("unit_price") if isinstance(e, dict) else None
+                good = isinstance(e, dict) and e.get("description") is not None and is_num(p) and (
+                    (isinstance(q, int) and not isinstance(q, bool)) or (isinstance(q, str) and INTEGER.match(q)))
+                ok &= bool(good)
+                if good:
+                    lines.append(int(str(q).strip()) * Decimal(str(p).strip()).quantize(cents, ROUND_HALF_UP))
+            email = b.get("customer_email")
+            if email is not None:
+                ok &= isinstance(email, str) and bool(EMAIL.match(email))
+            sid = b.get("shipment_id")
+            if sid is not None:
+                ok &= is_num(sid) and float(sid) >= 1 and float(sid).is_integer() and int(float(sid)) in ships
+        if ok:
+            next_id += 1
+            year = r["received_at"].year
+            per_year[year] += 1
+            sub = sum(x.quantize(cents, ROUND_HALF_UP) for x in lines)
+            out.append((r["seq"], True, next_id, f"F-{year}-{per_year[year]:04d}", sub, Decimal("0.00"), sub))
+        else:
+            out.append((r["seq"], False, None, None, None, None, None))
+    return out
+
+
+def fold_text(s: str) -> str:
+    return s.lower().translate(str.maketrans("áéíóúüñ", "aeiouun"))
+
+
+def item_descriptions(root: str) -> list[tuple]:
+    entries = {e["id"]: (e["description"], e["is_default"]) for e in load(root, "item_descriptions")}
+    next_id = max(entries)
+    out = []
+    for r in requests(root, "item_description", ("create", "delete")):
+        b = body(r)
+        if r["action"] == "create":
+            d = b.get("description") if b else None
+            if not isinstance(d, str) or not 2 <= nbytes(d) <= 100:
+                out.append((r["seq"], "create", False, None, False))
+                continue
+            same = sorted(i for i, (text, _) in entries.items() if fold_text(text) == fold_text(d))
+            if same:
+                out.append((r["seq"], "create", True, same[0], False))
+            else:
+                next_id += 1
+                entries[next_id] = (d, False)
+                out.append((r["seq"], "create", True, next_id, True))
+        else:
+            tid = r["target_id"]
+            if b is not None and tid in entries and not entries[tid][1]:
+                del entries[tid]
+                out.append((r["seq"], "delete", True, tid, False))
+            else:
+                out.append((r["seq"], "delete", False, None, False))
+    return out
+
+
+CLIENT_TEXT = ("business_name", "tax_id", "email", "phone", "address", "city", "state", "postal_code",
+               "contact_person", "contact_phone", "contact_email", "payment_terms", "tax_condition", "notes")
+
+
+def _client_values(b: dict) -> dict:
+    from decimal import ROUND_HALF_UP, Decimal
+    row = {c: (None if b.get(c) is None else (b[c] if isinstance(b[c], str) else json.dumps(b[c])))
+           for c in CLIENT_TEXT}
+    cl = b.get("credit_limit")
+    row["credit_limit"] = (Decimal(str(cl).strip()).quantize(Decimal("0.01"), ROUND_HALF_UP)
+                           if is_num(cl) else Decimal("0.00"))
+    row["country"] = b["country"] if b.get("country") is not None else "Argentina"
+    row["status"] = b["status"] if b.get("status") is not None else "active"
+    return row
+
+
+def client_changes(root: str) -> list[tuple]:
+    """The client table after applying the requests one at a time."""
+    clients = {c["id"]: c for c in load(root, "client_accounts")}
+    next_id = max(clients)
+    for r in requests(root, "client", ("create", "update", "delete")):
+        b = body(r)
+        if b is None:
+            continue
+        if r["action"] == "delete":
+            clients.pop(r["target_id"], None)
+            continue
+        bn, tax = b.get("business_name"), b.get("tax_id")
+        if not (isinstance(bn, str) and 3 <= nbytes(bn) <= 100 and isinstance(tax, str) and 8 <= nbytes(tax) <= 20):
+            continue
+        own = r["target_id"] if r["action"] == "update" else None
+        if any(c["tax_id"] == tax and cid != own for cid, c in clients.items()):
+            continue
+        if r["action"] == "create":
+            next_id += 1
+            clients[next_id] = {"id": next_id, **_client_values(b), "created_at": r["received_at"],
+                                "updated_at": r["received_at"]}
+        elif own in clients:
+            clients[own] = {"id": own, **_client_values(b), "created_at": clients[own]["created_at"],
+                            "updated_at": r["received_at"]}
+    cols = ("id", "business_name", "tax_id", "country", "credit_limit", "status", "created_at", "updated_at")
+    return sorted(tuple(c[k] for k in cols) for c in clients.values())
+
+
+def normalize_name(s: str) -> str:
+    s = s.replace(",", "").lower()
+    out = []
+    for i, ch in enumerate(s):
+        start = i == 0 or s[i - 1] in " \t\n\x0b\f\r"
+        out.append(ch.upper() if start and "a" <= ch <= "z" else ch)
+    return "".join(out)
+
+
+def user_changes(root: str) -> list[tuple]:
+    """The user table after applying the requests one at a time."""
+    users = {u["id"]: dict(u) for u in load(root, "app_users")}
+    next_id = max(users)
+    roles = ("admin", "transportista", "contable")
+
+    def name_ok(v):
+        return isinstance(v, str) and 3 <= nbytes(v) <= 50
+
+    def email_ok(v, own):
+        return isinstance(v, str) and bool(EMAIL.match(v)) and not any(
+            u["email"].lower() == v.lower() and uid != own for uid, u in users.items())
+
+    for r in requests(root, "user", ("create", "patch", "deactivate")):
+        b = body(r)
+        if b is None:
+            continue
+        tid = r["target_id"]
+        if r["action"] == "create":
+            pw = b.get("password")
+            if (email_ok(b.get("email"), None) and name_ok(b.get("firstname")) and name_ok(b.get("lastname"))
+                    and isinstance(pw, str) and 6 <= nbytes(pw) <= 20 and b.get("role") in roles):
+                next_id += 1
+                users[next_id] = {"id": next_id, "email": b["email"], "firstname": normalize_name(b["firstname"]),
+                                  "lastname": normalize_name(b["lastname"]), "role": b["role"], "active": True,
+                                  "created_at": r["received_at"]}
+        elif r["action"] == "deactivate":
+            if tid in users:
+                users[tid]["active"] = False
+        else:
+            if tid not in users:
+                continue
+            given = {k: b[k] for k in ("email", "firstname", "lastname", "role", "active") if b.get(k) is not None}
+            if not given:
+                continue
+            if "email" in given and not email_ok(given["email"], tid):
+                continue
+            if any(k in given and not name_ok(given[k]) for k in ("firstname", "lastname")):
+                continue
+            if "role" in given and given["role"] not in roles:
+                continue
+            if "active" in given and not isinstance(given["active"], bool):
+                continue
+            for k in ("firstname", "lastname"):
+                if k in given:
+                    given[k] = normalize_name(given[k])
+            users[tid].update(given)
+    cols = ("id", "email", "firstname", "lastname", "role", "active", "created_at")
+    return sorted(tuple(u[k] for k in cols) for u in users.values())

@@ -37,3 +37,27 @@ def test_subclients(t, sf001):
 
 def test_document_attachments(t, sf001):
     assert rows(shipment_changes.attach_shipment_documents(t)) == sorted(serial.attach_documents(sf001))
+
+
+def test_invoice_intake(t, sf001):
+    assert rows(invoice_changes.ingest_invoice_requests(t)) == sorted(serial.ingest_invoices(sf001))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_item_descriptions(spark, data_dir, scale):
+    import os
+    root = os.path.join(data_dir, scale)
+    got = rows(party_changes.apply_item_description_changes(Tables(spark, root)))
+    assert got == sorted(serial.item_descriptions(root))
+
+
+def test_client_changes(t, sf001):
+    cols = ("id", "business_name", "tax_id", "country", "credit_limit", "status", "created_at", "updated_at")
+    assert rows(party_changes.apply_client_changes(t).select(*cols)) == serial.client_changes(sf001)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_user_changes(spark, data_dir, scale):
+    import os
+    root = os.path.join(data_dir, scale)
+    assert rows(party_changes.apply_user_changes(Tables(spark, root))) == serial.user_changes(root)
