@@ -367,3 +367,62 @@ def user_changes(root: str) -> list[tuple]:
             users[tid].update(given)
     cols = ("id", "email", "firstname", "lastname", "role", "active", "created_at")
     return sorted(tuple(u[k] for k in cols) for u in users.values())
+
+
+def _text_or_json(v):
+    return None if v is None else (v if isinstance(v, str) else json.dumps(v))
+
+
+def _whole(v):
+    return int(float(v)) if is_num(v) and float(v).is_integer() else None
+
+
+def shipment_updates(root: str) -> tuple[list[tuple], list[tuple]]:
+    """Shipments and items after applying the update requests one at a time."""
+    from decimal import ROUND_HALF_UP, Decimal
+    cents = Decimal("0.01")
+    user_ids = {u["id"] for u in load(root, "app_users")}
+    ships = {s["id"]: dict(s) for s in load(root, "shipments")}
+    items = {i["id"]: dict(i) for i in load(root, "shipment_items")}
+    next_item = max(items)
+    for r in requests(root, "shipment", ("update",)):
+        b = body(r)
+        tid = r["target_id"]
+        if b is None or shipment_errors(b, user_ids, False) or tid not in ships:
+            continue
+        s = ships[tid]
+        for c in ("ref_code", "customer", "origin_address", "destination_address", "origin_lat", "origin_lng",
+                  "destination_lat", "destination_lng"):
+            s[c] = b.get(c)
+        s["subclient"], s["comments"] = _text_or_json(b.get("subclient")), _text_or_json(b.get("comments"))
+        s["client_id"], s["subclient_id"] = _whole(b.get("client_id")), _whole(b.get("subclient_id"))
+        s["shipping_cost"] = Decimal(str(b["shipping_cost"]).strip()).quantize(cents, ROUND_HALF_UP)
+        s["driver_id"] = int(float(b["driver_id"]))
+        for f in ("lift_gate", "appointment", "pallet_jack"):
+            s[f] = b[f] if b.get(f) is not None else "NO"
+        if b.get("status") is not None:
+            s["status"] = _text_or_json(b["status"])
+        s["updated_at"] = r["received_at"]
+        new = as_list(b.get("items")) if b.get("items") is not None else None
+        if new is not None:
+            for iid in [i for i, it in items.items() if it["shipment_id"] == tid]:
+                del items[iid]
+            for e in new:
+                if not isinstance(e, dict):
+                    continue
+                vals = [e.get(en) if e.get(en) is not None else e.get(es)
+                        for en, es in (("description", "descripcion"), ("quantity", "cantidad"),
+                                       ("weight", "peso"), ("value", "valor"))]
+                if any(v is None for v in vals):
+                    continue
+                next_item += 1
+                num = [Decimal(str(v).strip()).quantize(cents, ROUND_HALF_UP) if is_num(v) else None for v in vals[2:]]
+                qty = int(Decimal(str(vals[1]).strip())) if is_num(vals[1]) else None
+                items[next_item] = {"id": next_item, "shipment_id": tid, "description": _text_or_json(vals[0]),
+                                    "quantity": qty, "weight": num[0], "value": num[1]}
+    cols = ("id", "ref_code", "customer", "subclient", "client_id", "subclient_id", "origin_address", "origin_lat",
+            "destination_address", "status", "shipping_cost", "driver_id", "lift_gate", "appointment",
+            "pallet_jack", "comments", "created_at", "updated_at")
+    icols = ("id", "shipment_id", "description", "quantity", "weight", "value")
+    return (sorted(tuple(s[c] for c in cols) for s in ships.values()),
+            sorted(tuple(i[c] for c in icols) for i in items.values()))

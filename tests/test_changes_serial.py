@@ -61,3 +61,13 @@ def test_user_changes(spark, data_dir, scale):
     import os
     root = os.path.join(data_dir, scale)
     assert rows(party_changes.apply_user_changes(Tables(spark, root))) == serial.user_changes(root)
+
+
+def test_shipment_updates(t, sf001):
+    want_ships, want_items = serial.shipment_updates(sf001)
+    res = shipment_changes.apply_shipment_update_changes(t)
+    cols = ("id", "ref_code", "customer", "subclient", "client_id", "subclient_id", "origin_address", "origin_lat",
+            "destination_address", "status", "shipping_cost", "driver_id", "lift_gate", "appointment",
+            "pallet_jack", "comments", "created_at", "updated_at")
+    assert rows(res.output.select(*cols)) == want_ships
+    assert rows(res.tables["shipment_items"]) == want_items
