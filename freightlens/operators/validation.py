@@ -114,10 +114,11 @@ def flag_taken_by_lower_id(df: DataFrame, value: Column, flag: str, key: str = "
     aggregate and joined back, so a value shared by very many rows does not
     gather those rows into one window partition.
     """
+    from freightlens.operators.skew import skew_safe_join
     keyed = df.withColumn("_uvalue", value)
-    first = (keyed.where(F.col("_uvalue").isNotNull()).groupBy("_uvalue")
+    first = (keyed.where(F.col("_uvalue").isNotNull()).groupBy(F.col("_uvalue").alias("_fvalue"))
              .agg(F.min(key).alias("_first_holder")))
-    joined = keyed.join(first, "_uvalue", "left")
+    joined = skew_safe_join(keyed, first, "_uvalue", "_fvalue", "left", salt_from=key).drop("_fvalue")
     return (joined.withColumn(flag, F.coalesce(F.col("_first_holder") < F.col(key), F.lit(False)))
             .drop("_uvalue", "_first_holder"))
 

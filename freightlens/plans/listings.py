@@ -47,8 +47,12 @@ def nest_shipments(t: Tables, shipments: DataFrame) -> DataFrame:
 def nest_invoices(t: Tables, invoices: DataFrame) -> DataFrame:
     """Invoices with their shipment's customer and addresses and their lines."""
     i = invoices.withColumn("_ship_key", spread_null_keys("shipment_id"))
-    ships = t.shipments.select(F.col("id").alias("_sid"), F.col("customer").alias("shipment_customer"),
-                               "origin_address", "destination_address")
+    # Only the shipments these invoices name: a semi join against their
+    # (usually few) ids reads the shipments table without shuffling all of it.
+    named = invoices.where(F.col("shipment_id").isNotNull()).select(F.col("shipment_id").alias("id")).distinct()
+    ships = (t.shipments.join(named, "id", "left_semi")
+             .select(F.col("id").alias("_sid"), F.col("customer").alias("shipment_customer"),
+                     "origin_address", "destination_address"))
     i = i.join(ships, i["_ship_key"] == ships["_sid"], "left").drop("_ship_key", "_sid")
     i = nest_children(i, t.invoice_items, "invoice_id", INVOICE_ITEM_FIELDS, "items")
     return i.select(*columns("invoices"), "shipment_customer", "origin_address", "destination_address",
@@ -56,7 +60,7 @@ def nest_invoices(t: Tables, invoices: DataFrame) -> DataFrame:
 
 
 def list_shipments(t: Tables, p: ReportParams = DEFAULT_PARAMS) -> DataFrame:
-    """Period shipments matching the search (customer, destination or reference), nested, newest first.
+    """Period shipments matching the search (customer, destination or reference code), nested, newest first.
 
     Filters: period on ``created_at``, status, driver; no client filter.
     """

@@ -59,6 +59,7 @@ def test_client_tax_id_claims_and_lifespans(spark):
 
 
 def test_user_patches_merge_field_by_field(spark):
+    # Users, emails and passwords below are made up for the test.
     users = table(spark, "app_users", [
         {"id": 1, "email": "ana@x.test", "firstname": "Ana", "lastname": "Ruiz", "role": "transportista",
          "active": True, "created_at": T0}])
