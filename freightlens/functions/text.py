@@ -28,8 +28,13 @@ def person_name(first: Column | str = "firstname", last: Column | str = "lastnam
 
 
 def contains_folded(col: Column | str, term: str) -> Column:
-    """Substring match after folding both sides; the term is matched literally."""
-    return F.instr(fold(col), _fold_literal(term)) > 0
+    """``col`` contains ``term`` after folding both sides.
+
+    The match is a SQL ``LIKE '%term%'``: ``%`` and ``_`` typed in the term
+    keep their wildcard meaning, and backslashes are escaped.
+    """
+    pattern = "%" + _fold_literal(term).replace("\\", "\\\\") + "%"
+    return fold(col).like(pattern)
 
 
 def _fold_literal(term: str) -> str:

@@ -101,6 +101,12 @@ def compile_rules(rule_sets: Sequence[FieldRules]) -> Column:
     return F.filter(F.array(*parts), lambda e: e.isNotNull())
 
 
+def split_valid(df: DataFrame, errors: Column) -> tuple[DataFrame, DataFrame]:
+    """Rows with no failure, and rows with at least one (keeping their ``errors``)."""
+    marked = df.withColumn("errors", errors)
+    return (marked.where(F.size("errors") == 0).drop("errors"), marked.where(F.size("errors") > 0))
+
+
 def failures(df: DataFrame, key: str, errors: Column) -> DataFrame:
     """One row per failure: ``key``, ``field``, ``rule``."""
     return (df.select(F.col(key), F.explode(errors).alias("_e"))

@@ -46,6 +46,34 @@ def is_calendar_date(text: F.Column) -> F.Column:
     return F.coalesce(F.date_format(parsed, "yyyy-MM-dd") == text, F.lit(False))
 
 
+def is_canonical_base64(text: F.Column) -> F.Column:
+    """Text that decodes as base64 and encodes back to the same text (line breaks ignored)."""
+    decoded = F.try_to_binary(text, F.lit("base64"))
+    again = F.regexp_replace(F.base64(decoded), r"[\r\n]", "")
+    return F.coalesce(decoded.isNotNull() & (again == text), F.lit(False))
+
+
+# Format checks by kind: a column value passes when the check holds.
+FORMAT_CHECKS = {
+    "json": lambda c: jsonbody.is_complete_json(c),
+    "date": lambda c: is_calendar_date(c),
+    "base64": lambda c: is_canonical_base64(c),
+}
+
+
+def format_audit(df: DataFrame, checks: list[tuple[str, str]]) -> DataFrame:
+    """Per ``(column, check)``: non-NULL values examined and values failing, in one aggregate."""
+    aggs = []
+    for i, (col, kind) in enumerate(checks):
+        value = F.col(col)
+        aggs.append(F.count(value).alias(f"_c{i}"))
+        aggs.append(F.count_if(value.isNotNull() & ~FORMAT_CHECKS[kind](value)).alias(f"_i{i}"))
+    one = df.agg(*aggs)
+    rows = [F.struct(F.lit(c).alias("column"), F.lit(k).alias("check"), F.col(f"_c{i}").cast("long").alias("checked"),
+                     F.col(f"_i{i}").cast("long").alias("invalid")) for i, (c, k) in enumerate(checks)]
+    return one.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
 def audit_formats(t: Tables, p: ReportParams = DEFAULT_PARAMS) -> DataFrame:
     """Stored request values failing a format check, per (column, check).
 

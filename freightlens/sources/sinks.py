@@ -108,6 +108,16 @@ def write_table(df: DataFrame, location: str, fmt: str = "parquet") -> str:
     return location
 
 
+def write_jdbc_table(df: DataFrame, url: str, table: str, properties: dict, mode: str = "append",
+                     partitions: int | None = None) -> None:
+    """Write ``df`` to a JDBC table, each task holding its own connection.
+
+    ``partitions`` caps the number of concurrent writers (connections).
+    """
+    out = df.coalesce(partitions) if partitions else df
+    out.write.jdbc(url, table, mode=mode, properties=properties)
+
+
 def write_report(results: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
     """Write each named result set of a report as JSON lines under ``out_dir``."""
     return {name: write_json(df, out_dir, name) for name, df in results.items()}

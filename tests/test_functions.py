@@ -89,3 +89,23 @@ def test_rule_types(spark):
     assert [r.date for r in got][6:] == [False, True]
     with pytest.raises(ValueError):
         wrong_type(F.col("k"), F.col("t"), "colour")
+
+
+def test_search_keeps_wildcards(spark):
+    from freightlens.functions.text import contains_folded
+    df = spark.createDataFrame([("Andina S.A.",), ("ANDINA 100%",), ("Los Andes",), ("a\\b",)], "v string")
+    hits = lambda term: sorted(r.v for r in df.where(contains_folded(F.col("v"), term)).collect())
+    assert hits("andina") == ["ANDINA 100%", "Andina S.A."]
+    assert hits("and_na") == ["ANDINA 100%", "Andina S.A."]
+    assert hits("a%s") == ["Andina S.A.", "Los Andes"]
+    assert hits("a\\b") == ["a\\b"]
+
+
+def test_format_audit(spark):
+    from freightlens.plans.cleansing import format_audit
+    # Made-up values for the test.
+    df = spark.createDataFrame([('{"a": 1}', "2024-02-29", "aGVsbG8="), ('{"a": 1', "2024-02-30", "aGVsbG8"),
+                                (None, "05/01/2026", "!!")], "j string, d string, b string")
+    got = {(r.column, r.check): (r.checked, r.invalid)
+           for r in format_audit(df, [("j", "json"), ("d", "date"), ("b", "base64")]).collect()}
+    assert got == {("j", "json"): (2, 1), ("d", "date"): (3, 2), ("b", "base64"): (3, 2)}
