@@ -72,33 +72,6 @@ def string_value(value: Column) -> Column:
     return F.when(kind(value) == "string", text(value))
 
 
-def is_numeric(value: Column) -> Column:
-    """A JSON number, or a string holding numeric text."""
-    k = kind(value)
-    return (k == "number") | ((k == "string") & text(value).rlike(NUMERIC_TEXT))
-
-
-def number(value: Column, dtype: str = "decimal(12,2)") -> Column:
-    """The numeric value as ``dtype`` when :func:`is_numeric` holds, else NULL."""
-    return F.when(is_numeric(value), F.trim(text(value)).try_cast(dtype))
-
-
-def integer(value: Column) -> Column:
-    """A whole number (JSON integer, or integer text) as a long, else NULL."""
-    k = kind(value)
-    t = F.trim(text(value))
-    return F.when(((k == "number") | (k == "string")) & t.rlike(INTEGER_TEXT), t.try_cast("long"))
-
-
-def array_member(value: Column) -> Column:
-    """An array member, or a string member holding a JSON array, as a variant array; else NULL."""
-    k = kind(value)
-    from_text = F.try_parse_json(text(value))
-    return (F.when(k == "array", value)
-            .when((k == "string") & F.coalesce(F.schema_of_variant(from_text).startswith("ARRAY"), F.lit(False)),
-                  from_text))
-
-
 def with_members(df, v: str, names, prefix: str = "") -> "DataFrame":
     """Add ``<prefix>m_<name>`` (member variant), ``k_`` (JSON kind) and ``t_`` (text) columns.
 

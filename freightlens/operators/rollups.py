@@ -166,11 +166,6 @@ def client_billing(shipments: DataFrame, invoices: DataFrame, clients: DataFrame
             .drop("client_id"))
 
 
-def to_decimal(col: Column | str, precision: int, scale: int) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return c.cast(f"decimal({precision},{scale})")
-
-
 def spread_null_keys(col: str, salt_from: str = "id", buckets: int = 1024) -> Column:
     """A join key whose NULLs become distinct negative numbers.
 

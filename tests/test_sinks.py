@@ -42,3 +42,34 @@ def test_listing_json_keeps_null_fields(spark, sf001, scratch_dir):
     assert all("subclient" in x and "items" in x and "documents" in x for x in lines)
     text = to_json_column(df).first().json
     assert '"comments":' in text
+
+
+def test_upload_folder_listing_matches_document_paths(spark, scratch_dir):
+    from freightlens.plans.documents import list_upload_folder, pdf_inventory
+    # Made-up files: PDFs in any letter case, other extensions and an empty file.
+    uploads = os.path.join(scratch_dir, "uploads")
+    os.makedirs(uploads)
+    for name, body in (("a.pdf", b"%PDF-1"), ("b.PDF", b"%PDF-2"), ("c.pdf.tmp", b"x"), ("d.jpg", b"y"),
+                       ("e.pdf", b"")):
+        with open(os.path.join(uploads, name), "wb") as fh:
+            fh.write(body)
+    listing = list_upload_folder(spark, scratch_dir)
+    got = sorted((r.path, r.name, r.size) for r in pdf_inventory(listing).collect())
+    assert got == [("uploads/a.pdf", "a.pdf", 6), ("uploads/b.PDF", "b.PDF", 6), ("uploads/e.pdf", "e.pdf", 0)]
+
+
+def test_write_table_round_trip(spark, sf001, scratch_dir):
+    from freightlens.sources.sinks import write_table
+    from freightlens.sources.tables import read_table
+    src = Tables(spark, sf001).clients
+    loc = write_table(src, os.path.join(scratch_dir, "client_accounts"))
+    back = read_table(spark, "client_accounts", loc)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, src.collect()))
+
+
+def test_split_valid_accounts_for_every_row(spark, sf001):
+    from freightlens.operators.validation import FieldRules, compile_rules, split_valid, too_short
+    users = Tables(spark, sf001).users
+    ok, bad = split_valid(users, compile_rules([FieldRules("lastname", True).add("min", too_short("lastname", 5))]))
+    assert ok.count() + bad.count() == users.count()
+    assert bad.where("size(errors) = 0").count() == 0
