@@ -29,7 +29,9 @@ def list_upload_folder(spark: SparkSession, storage_root: str) -> DataFrame:
 
     File contents are not read (only the listing columns are selected).
     Paths are made relative to ``storage_root``, the form in which
-    documents store them (``uploads/<file>``).
+    documents store them (``uploads/<file>``).  Spark's file sources skip
+    zero-length files, so empty uploads are not listed; the stored listing
+    table (``stored_files``) remains the inventory of record.
     """
     jvm = spark.sparkContext._jvm
     hconf = spark.sparkContext._jsc.hadoopConfiguration()
