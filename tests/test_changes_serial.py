@@ -7,43 +7,52 @@ from freightlens.sources.tables import Tables
 from tests import serial
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_dir):
+    import os
+    path = os.path.join(data_dir, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
 @pytest.fixture(scope="module")
-def t(spark, sf001):
-    return Tables(spark, sf001)
+def t(spark, folder):
+    return Tables(spark, folder)
 
 
 def rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_shipment_intake(t, sf001):
-    assert rows(shipment_changes.ingest_shipment_requests(t)) == sorted(serial.ingest_shipments(sf001))
+def test_shipment_intake(t, folder):
+    assert rows(shipment_changes.ingest_shipment_requests(t)) == sorted(serial.ingest_shipments(folder))
 
 
-def test_shipment_status(t, sf001):
-    want = serial.last_status(sf001, "shipment", "shipments",
+def test_shipment_status(t, folder):
+    want = serial.last_status(folder, "shipment", "shipments",
                               ("pendiente", "en_transito", "entregado", "cancelado"))
     assert rows(shipment_changes.apply_shipment_status_changes(t)) == want
 
 
-def test_invoice_status(t, sf001):
-    want = serial.last_status(sf001, "invoice", "invoices", ("pendiente", "pagada", "vencida", "cancelada"))
+def test_invoice_status(t, folder):
+    want = serial.last_status(folder, "invoice", "invoices", ("pendiente", "pagada", "vencida", "cancelada"))
     assert rows(invoice_changes.apply_invoice_status_changes(t)) == want
 
 
-def test_subclients(t, sf001):
-    assert rows(party_changes.insert_subclients(t)) == sorted(serial.insert_subclients(sf001))
+def test_subclients(t, folder):
+    assert rows(party_changes.insert_subclients(t)) == sorted(serial.insert_subclients(folder))
 
 
-def test_document_attachments(t, sf001):
-    assert rows(shipment_changes.attach_shipment_documents(t)) == sorted(serial.attach_documents(sf001))
+def test_document_attachments(t, folder):
+    assert rows(shipment_changes.attach_shipment_documents(t)) == sorted(serial.attach_documents(folder))
 
 
-def test_invoice_intake(t, sf001):
-    assert rows(invoice_changes.ingest_invoice_requests(t)) == sorted(serial.ingest_invoices(sf001))
+def test_invoice_intake(t, folder):
+    assert rows(invoice_changes.ingest_invoice_requests(t)) == sorted(serial.ingest_invoices(folder))
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_item_descriptions(spark, data_dir, scale):
     import os
     root = os.path.join(data_dir, scale)
@@ -51,20 +60,20 @@ def test_item_descriptions(spark, data_dir, scale):
     assert got == sorted(serial.item_descriptions(root))
 
 
-def test_client_changes(t, sf001):
+def test_client_changes(t, folder):
     cols = ("id", "business_name", "tax_id", "country", "credit_limit", "status", "created_at", "updated_at")
-    assert rows(party_changes.apply_client_changes(t).select(*cols)) == serial.client_changes(sf001)
+    assert rows(party_changes.apply_client_changes(t).select(*cols)) == serial.client_changes(folder)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_user_changes(spark, data_dir, scale):
     import os
     root = os.path.join(data_dir, scale)
     assert rows(party_changes.apply_user_changes(Tables(spark, root))) == serial.user_changes(root)
 
 
-def test_shipment_updates(t, sf001):
-    want_ships, want_items = serial.shipment_updates(sf001)
+def test_shipment_updates(t, folder):
+    want_ships, want_items = serial.shipment_updates(folder)
     res = shipment_changes.apply_shipment_update_changes(t)
     cols = ("id", "ref_code", "customer", "subclient", "client_id", "subclient_id", "origin_address", "origin_lat",
             "destination_address", "status", "shipping_cost", "driver_id", "lift_gate", "appointment",
