@@ -18,15 +18,12 @@ def sf001(data_dir) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    conf = {}
-    scratch = tempfile.mkdtemp(prefix="run-")
-    from pyspark.sql import SparkSession
-    active = SparkSession.getActiveSession()
-    if active is None or not active.conf.get("spark.checkpoint.dir", None):
-        conf["spark.checkpoint.dir"] = os.path.join(scratch, "checkpoints")
-    session = build_session("local[*]", shuffle_partitions=8, conf=conf)
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    session = build_session("local[*]", shuffle_partitions=8)
+    if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
+        # Only where the environment names no shared checkpoint folder.
+        folder = os.path.join(tempfile.mkdtemp(prefix="run-"), "checkpoints")
+        session.sparkContext.setCheckpointDir(folder)
+        session.conf.set("spark.checkpoint.dir", folder)
     yield session
 
 
