@@ -1,24 +1,23 @@
 """Streaming change log: keep every table current as requests arrive.
 
-Each micro-batch holds new requests of any entity.  Requests whose ``seq``
-an earlier epoch applied are dropped; the rest are replayed onto the
-snapshot the previous epoch published (see :mod:`freightlens.plans.replay`),
-into a folder of their own epoch, so a retried epoch resumes its own steps
-instead of applying anything twice.  The applied ``seq`` values are then
-recorded for the epoch.
+Each micro-batch holds new requests of any entity.  A stateful
+``dropDuplicates("seq")`` passes each request once, across micro-batches and
+restarts (its state is in the stream's checkpoint).  The batch is replayed
+onto the snapshot the previous epoch published (see
+:mod:`freightlens.plans.replay`), into a folder of its own epoch, so a
+retried epoch resumes its own steps instead of applying anything twice.
+The applied ``seq`` values are then recorded for the epoch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from freightlens.plans.replay import _completed_steps, replay_log, table_counts
 from freightlens.session import checkpoint_root, new_run_dir
 from freightlens.streaming.intake import request_stream
-from freightlens.streaming.ledger import completed_epochs, read_before, write_epoch
+from freightlens.streaming.ledger import completed_epochs, write_epoch
 
-APPLIED = T.StructType([T.StructField("seq", T.LongType())])
 
 
 def _last_manifest(spark: SparkSession, state: str, epoch: int) -> dict | None:
@@ -31,9 +30,7 @@ def _last_manifest(spark: SparkSession, state: str, epoch: int) -> dict | None:
 
 
 def _apply_epoch(spark: SparkSession, root: str, state: str, batch: DataFrame, epoch: int) -> None:
-    applied = read_before(spark, f"{state}/applied", epoch, APPLIED)
-    fresh = batch.dropDuplicates(["seq"]).join(applied, "seq", "left_anti")
-    fresh = fresh.checkpoint(eager=True)
+    fresh = batch.checkpoint(eager=True)
     start = _last_manifest(spark, state, epoch)
     replay_log(spark, root, f"{state}/epochs/{epoch:010d}", requests=fresh, start=start)
     write_epoch(fresh.select("seq"), f"{state}/applied", epoch)
@@ -44,7 +41,7 @@ def run_change_log(spark: SparkSession, root: str, state: str, source: str | Non
     """Apply every available request; returns the latest published manifest."""
     src = source or f"{root.rstrip('/')}/change_requests.parquet"
     checkpoint_root(spark)
-    query = (request_stream(spark, src, max_files).writeStream
+    query = (request_stream(spark, src, max_files).dropDuplicates(["seq"]).writeStream
              .foreachBatch(lambda df, epoch: _apply_epoch(spark, root, state, df, epoch))
              .option("checkpointLocation", f"{state}/_checkpoint")
              .trigger(availableNow=True)

@@ -1,13 +1,15 @@
 """Streaming shipment intake: each create request's outcome reported once, across restarts.
 
-The request log is read as a stream of Parquet files.  Each micro-batch
-keeps the shipment create requests whose ``seq`` no earlier epoch handled
-(copies of one ``seq`` count once, even across micro-batches), validates
-them with the batch rules, numbers the accepted ones after the highest
-shipment id so far, appends the new shipments, items and documents, and
-records each request's outcome in the ledger.  Rejected requests go to the
-quarantine.  Read to the end, the ledger equals the batch intake's report
-when the log arrives in ``seq`` order (as one micro-batch always does).
+The request log is read as a stream of Parquet files.  A stateful
+``dropDuplicates("seq")`` keeps only the first copy of each request, also
+across micro-batches and restarts (its state lives in the stream's
+checkpoint).  Each micro-batch is validated with the batch rules, its
+accepted requests are numbered after the highest ids used so far (a
+one-row mark written per epoch, so no history is re-read), the new
+shipments, items and documents are appended, rejected requests are
+quarantined and each request's outcome goes to the ledger.  Read to the
+end, the ledger equals the batch intake's report when the log arrives in
+``seq`` order (as one micro-batch always does).
 """
 
 from __future__ import annotations
@@ -18,9 +20,9 @@ from pyspark.sql import types as T
 
 from freightlens.plans.shipment_changes import ingest_shipment_changes
 from freightlens.session import checkpoint_root, new_run_dir
-from freightlens.sources.schemas import CHANGE_REQUESTS, SCHEMAS
+from freightlens.sources.schemas import CHANGE_REQUESTS
 from freightlens.sources.tables import Tables
-from freightlens.streaming.ledger import read_all, read_before, write_epoch
+from freightlens.streaming.ledger import completed_epochs, read_all, write_epoch
 
 OUTCOME = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("request_id", T.StringType()),
@@ -47,17 +49,37 @@ def request_stream(spark: SparkSession, source: str, max_files: int | None = Non
     return reader.parquet(source)
 
 
-def _intake_epoch(spark: SparkSession, root: str, state: str, batch: DataFrame, epoch: int) -> None:
-    seen = read_before(spark, f"{state}/ledger", epoch, OUTCOME).select("seq")
-    fresh = batch.dropDuplicates(["seq"]).join(seen, "seq", "left_anti")
+MARKS = T.StructType([T.StructField(name, T.LongType()) for name in APPENDED])
+
+
+def _previous_marks(spark: SparkSession, root: str, state: str, epoch: int) -> dict[str, DataFrame]:
+    """One-row frames with the highest ids used before ``epoch`` (stored tables included)."""
+    earlier = [e for e in completed_epochs(spark, f"{state}/marks") if e < epoch]
     base = Tables(spark, root)
-    frames = {name: base.base(name).unionByName(read_before(spark, f"{state}/{name}", epoch, SCHEMAS[name]))
-              for name in APPENDED}
-    result = ingest_shipment_changes(base.replace(change_requests=fresh, **frames))
+    out = {}
+    for name in APPENDED:
+        stored = base.get(name).agg(F.max("id").alias("_stored"))
+        if earlier:
+            mark = spark.read.parquet(f"{state}/marks/epoch={earlier[-1]}").select(F.col(name).alias("_mark"))
+            out[name] = stored.crossJoin(mark).select(F.greatest("_stored", "_mark").alias("_base"))
+        else:
+            out[name] = stored.select(F.col("_stored").alias("_base"))
+    return out
+
+
+def _intake_epoch(spark: SparkSession, root: str, state: str, batch: DataFrame, epoch: int) -> None:
+    bases = _previous_marks(spark, root, state, epoch)
+    fresh = batch.checkpoint(eager=True)
+    result = ingest_shipment_changes(Tables(spark, root).replace(change_requests=fresh), id_bases=bases)
+    marks = None
     for name in APPENDED:
         write_epoch(result.appended[name], f"{state}/{name}", epoch)
+        top = (spark.read.parquet(f"{state}/{name}/epoch={epoch}").agg(F.max("id").alias("_new"))
+               .crossJoin(bases[name]).select(F.coalesce(F.greatest("_new", "_base"), F.col("_base")).alias(name)))
+        marks = top if marks is None else marks.crossJoin(top)
     write_epoch(result.rejected, f"{state}/quarantine", epoch)
     write_epoch(result.output, f"{state}/ledger", epoch)
+    write_epoch(marks, f"{state}/marks", epoch)
 
 
 def run_shipment_intake(spark: SparkSession, root: str, state: str, source: str | None = None,
@@ -69,8 +91,10 @@ def run_shipment_intake(spark: SparkSession, root: str, state: str, source: str
     previous run stopped.
     """
     src = source or f"{root.rstrip('/')}/change_requests.parquet"
-    stream = request_stream(spark, src, max_files).where(
-        (F.col("entity") == "shipment") & (F.col("action") == "create"))
+    checkpoint_root(spark)
+    stream = (request_stream(spark, src, max_files)
+              .where((F.col("entity") == "shipment") & (F.col("action") == "create"))
+              .dropDuplicates(["seq"]))
     query = (stream.writeStream
              .foreachBatch(lambda df, epoch: _intake_epoch(spark, root, state, df, epoch))
              .option("checkpointLocation", f"{state}/_checkpoint")

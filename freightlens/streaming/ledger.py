@@ -2,10 +2,10 @@
 
 Structured Streaming may run a micro-batch (epoch) again after a failure,
 with the same input.  Every output of epoch ``N`` is therefore written to
-its own ``epoch=N`` folder, replacing whatever a failed attempt left, and
-requests already handled are recognised by looking only at *earlier*
-epochs.  Together with the stream's checkpoint this applies each ``seq``
-exactly once across retries and restarts.
+its own ``epoch=N`` folder, replacing whatever a failed attempt left.
+Together with the stream's checkpoint (which holds the ``seq``
+de-duplication state) this applies each ``seq`` exactly once across
+retries and restarts.
 """
 
 from __future__ import annotations
@@ -25,16 +25,6 @@ def write_epoch(df: DataFrame, folder: str, epoch: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/epoch={epoch}")
 
 
-def read_before(spark: SparkSession, folder: str, epoch: int, schema) -> DataFrame:
-    """Rows written by epochs before ``epoch`` (empty when there are none)."""
-    if not _exists(spark, folder):
-        return spark.createDataFrame([], schema)
-    df = spark.read.parquet(folder)
-    if "epoch" not in df.columns:
-        return spark.createDataFrame([], schema)
-    return df.where(F.col("epoch") < epoch).select(*[f.name for f in schema.fields])
-
-
 def read_all(spark: SparkSession, folder: str, schema) -> DataFrame:
     if not _exists(spark, folder):
         return spark.createDataFrame([], schema)
