@@ -26,3 +26,25 @@ def as_job(plan: Callable[[Tables, ReportParams], DataFrame], **overrides) -> Ca
     job.__name__ = plan.__name__ + "_job"
     job.__qualname__ = job.__name__
     return job
+
+
+def as_change_job(change: Callable[[Tables], "ChangeResult"], label: str) -> Callable[..., DataFrame]:
+    """Wrap a batch change as ``job(spark, root, warehouse=None)`` that publishes its result.
+
+    The new tables, the quarantined requests and the report are written to
+    ``warehouse`` (default: a fresh folder under the session's checkpoint
+    root) followed by a manifest; the job returns the report read back from
+    the published files.
+    """
+
+    def job(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+        from freightlens.session import new_run_dir
+        from freightlens.sources.snapshots import run_change
+        wh = warehouse or new_run_dir(spark, "warehouse")
+        manifest = run_change(spark, root, change, wh, label)
+        return spark.read.parquet(manifest["report"])
+
+    job.__name__ = f"{label}_job"
+    job.__qualname__ = job.__name__
+    job.__doc__ = (change.__doc__ or "").strip() + "\n\nPublishes the change and returns its report."
+    return job

@@ -42,13 +42,20 @@ def write_report_sets(results: dict[str, DataFrame], out_dir: str) -> dict[str,
 def _bundle_job(builder: Callable[[Tables, ReportParams], dict[str, DataFrame]], **overrides):
     def job(spark: SparkSession, root: str, params: ReportParams | None = None,
             out_dir: str | None = None) -> DataFrame:
+        from freightlens.session import new_run_dir
         p = params if params is not None else DEFAULT_PARAMS.but(**overrides)
         results = builder(Tables(spark, root), p)
-        if out_dir:
-            write_report_sets(results, out_dir)
-        return report_rows(results)
+        target = out_dir or new_run_dir(spark, f"reports/{builder.__name__}")
+        paths = write_report_sets(results, target)
+        frames = [spark.read.text(path).select(F.lit(name).alias("result_set"), F.col("value").alias("row"))
+                  for name, path in paths.items()]
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
     job.__name__ = builder.__name__ + "_job"
-    job.__doc__ = (builder.__doc__ or "") + "\n\nReturned as (result_set, row) JSON rows; written when out_dir is given."
+    job.__doc__ = ((builder.__doc__ or "") + "\n\nWrites every result set as JSON lines under ``out_dir`` "
+                   "(default: a fresh folder under the checkpoint root) and returns the written rows.")
     return job
 
 

@@ -18,7 +18,7 @@ from freightlens.operators.rollups import INVOICE_STATUSES
 from freightlens.operators.validation import (FieldRules, bad_email, compile_rules, flag_exists, not_in,
                                               too_long, too_short)
 from freightlens.params import DEFAULT_PARAMS, ReportParams
-from freightlens.plans.base import as_job
+from freightlens.plans.base import as_change_job
 from freightlens.plans.cleansing import is_calendar_date
 from freightlens.sources.schemas import columns
 from freightlens.sources.tables import Tables
@@ -202,7 +202,7 @@ def delete_invoices(t: Tables, p: ReportParams = DEFAULT_PARAMS) -> DataFrame:
     return invoice_delete_changes(t).output
 
 
-ingest_invoice_requests_job = as_job(ingest_invoice_requests)
-apply_invoice_status_changes_job = as_job(apply_invoice_status_changes)
-link_accounting_ids_job = as_job(link_accounting_ids)
-delete_invoices_job = as_job(delete_invoices)
+ingest_invoice_requests_job = as_change_job(ingest_invoice_changes, "ingest_invoice_requests")
+apply_invoice_status_changes_job = as_change_job(invoice_status_changes, "apply_invoice_status_changes")
+link_accounting_ids_job = as_change_job(accounting_link_changes, "link_accounting_ids")
+delete_invoices_job = as_change_job(invoice_delete_changes, "delete_invoices")

@@ -23,7 +23,7 @@ from freightlens.operators.rollups import USER_ROLES
 from freightlens.operators.validation import (FieldRules, bad_email, compile_rules, flag_exists, not_in,
                                               too_long, too_short)
 from freightlens.params import DEFAULT_PARAMS, ReportParams
-from freightlens.plans.base import as_job
+from freightlens.plans.base import as_change_job
 from freightlens.sources.schemas import MONEY, columns
 from freightlens.sources.tables import Tables
 
@@ -359,7 +359,8 @@ def apply_item_description_changes(t: Tables, p: ReportParams = DEFAULT_PARAMS)
     return item_description_changes(t).output
 
 
-apply_client_changes_job = as_job(apply_client_changes)
-insert_subclients_job = as_job(insert_subclients)
-apply_user_changes_job = as_job(apply_user_changes)
-apply_item_description_changes_job = as_job(apply_item_description_changes)
+apply_client_changes_job = as_change_job(client_changes, "apply_client_changes")
+insert_subclients_job = as_change_job(subclient_changes, "insert_subclients")
+apply_user_changes_job = as_change_job(user_changes, "apply_user_changes")
+apply_item_description_changes_job = as_change_job(item_description_changes,
+                                                   "apply_item_description_changes")
