@@ -134,7 +134,7 @@ def ingest_invoice_changes(t: Tables, respect_shipment_deletes: bool = False) ->
         "id", F.col("invoice_id"), "description", "quantity", "unit_price", "amount")
     tables = {"invoices": t.base("invoices").unionByName(new_invoices),
               "invoice_items": t.base("invoice_items").unionByName(new_lines)}
-    return ChangeResult(report, tables, quarantine(r))
+    return ChangeResult(report, tables, quarantine(r), {"invoices": new_invoices, "invoice_items": new_lines})
 
 
 def _last_passing(t: Tables, action: str, field: str, ok) -> tuple[DataFrame, DataFrame]:

@@ -204,7 +204,8 @@ def subclient_changes(t: Tables, client_lifespans: DataFrame | None = None) -> C
                        F.coalesce(F.when(_present("name"), _t("name")), business).alias("name"),
                        business.alias("business_name"), F.when(_present("tax_id"), _t("tax_id")).alias("tax_id"),
                        F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"))
-    return ChangeResult(out, {"subclients": t.base("subclients").unionByName(out)}, quarantine(r))
+    return ChangeResult(out, {"subclients": t.base("subclients").unionByName(out)}, quarantine(r),
+                        {"subclients": out})
 
 
 # ------------------------------------------------------------------ users

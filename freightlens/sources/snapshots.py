@@ -69,12 +69,21 @@ def latest_manifest(spark: SparkSession, warehouse: str) -> dict | None:
     return json.loads(_read_text(spark, names[-1]))
 
 
+# A table kept as more folders than this is rewritten as one (compaction).
+MAX_LAYERS = 16
+
+
 def publish(result: ChangeResult, warehouse: str, label: str,
-            base_tables: dict[str, str] | None = None) -> dict:
+            base_tables: dict[str, str | list[str]] | None = None) -> dict:
     """Write the result's tables, rejects and report, then a manifest naming them.
 
-    ``base_tables`` maps unchanged table names to their current locations so
-    the manifest describes the whole database.  Returns the manifest.
+    A table that only gained rows (``result.appended``) is published as its
+    previous folders plus one new folder holding just the new rows, so an
+    append never rewrites the table; a table with changed or removed rows,
+    or one already kept in ``MAX_LAYERS`` folders, is written whole to a new
+    folder.  ``base_tables`` maps table names to their
+    current folder(s), so the manifest describes the whole database.
+    Returns the manifest.
     """
     spark = result.output.sparkSession
     run = f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
@@ -82,8 +91,15 @@ def publish(result: ChangeResult, warehouse: str, label: str,
     locations = dict(base_tables or {})
     for name, df in result.tables.items():
         loc = f"{root}/{name}/snapshot-{run}"
-        df.select([f.name for f in SCHEMAS[name].fields]).write.mode("errorifexists").parquet(loc)
-        locations[name] = loc
+        cols = [f.name for f in SCHEMAS[name].fields]
+        previous = locations.get(name)
+        layers = 0 if previous is None else (len(previous) if isinstance(previous, list) else 1)
+        if name in result.appended and previous is not None and layers < MAX_LAYERS:
+            result.appended[name].select(cols).write.mode("errorifexists").parquet(loc)
+            locations[name] = (list(previous) if isinstance(previous, list) else [previous]) + [loc]
+        else:
+            df.select(cols).write.mode("errorifexists").parquet(loc)
+            locations[name] = loc
     extra = {}
     if result.rejected is not None:
         loc = f"{root}/_quarantine/{label}-{run}"
@@ -97,10 +113,22 @@ def publish(result: ChangeResult, warehouse: str, label: str,
     return manifest
 
 
+def read_locations(spark: SparkSession, table: str, locations: str | list[str]) -> DataFrame:
+    """A table stored in one folder or in layered folders (a base plus appended rows)."""
+    from freightlens.sources.tables import read_table
+    if isinstance(locations, str):
+        return read_table(spark, table, locations)
+    cols = [f.name for f in SCHEMAS[table].fields]
+    frames = [read_table(spark, table, loc).select(cols) for loc in locations]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def snapshot_tables(spark: SparkSession, manifest: dict) -> Tables:
     """A table bundle reading the folders a manifest names."""
-    from freightlens.sources.tables import read_table
-    frames = {name: read_table(spark, name, loc) for name, loc in manifest["tables"].items()}
+    frames = {name: read_locations(spark, name, loc) for name, loc in manifest["tables"].items()}
     return Tables(spark, None, **frames)
 
 

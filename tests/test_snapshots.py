@@ -25,3 +25,14 @@ def test_dashboard_json_keeps_nulls(spark, sf001):
     text = dashboard.live_dashboard_json(Tables(spark, sf001)).first().json
     row = json.loads(text)
     assert set(row) >= {"total_shipments", "status_share", "top_drivers", "top_clients"}
+
+
+def test_appends_add_a_layer_instead_of_rewriting(spark, sf001, scratch_dir):
+    from freightlens.plans import shipment_changes
+    wh = os.path.join(scratch_dir, "layers")
+    m = run_change(spark, sf001, shipment_changes.ingest_shipment_changes, wh, "intake")
+    loc = m["tables"]["shipments"]
+    assert isinstance(loc, list) and loc[0].endswith("shipments.parquet") and len(loc) == 2
+    t = snapshot_tables(spark, m)
+    added = spark.read.parquet(m["report"]).where("accepted").count()
+    assert t.shipments.count() == Tables(spark, sf001).shipments.count() + added
