@@ -134,8 +134,17 @@ def live_dashboard(t: Tables, p: ReportParams = DEFAULT_PARAMS) -> DataFrame:
     counts = dashboard_counts(t, p).select(
         "total_shipments", "pending_shipments", "in_transit_shipments", "delivered_shipments",
         "cancelled_shipments", "active_clients", "total_revenue", "delivery_success_rate")
-    shares = dashboard_status_share(t, p).agg(
-        F.sort_array(F.collect_list(F.struct("status", "count", "percentage"))).alias("status_share"))
+    # The share's revenue rides along inside the array and is dropped by a
+    # transform, so this branch needs the same aggregate (revenue included)
+    # as the others and all of them reuse one shuffle of the shipments.
+    per_status = (period_groups(t, p).groupBy("status")
+                  .agg(F.sum("n").cast("long").alias("count"), F.sum("rev").alias("_rev")))
+    totals = counts.select(F.col("total_shipments").alias("_total"), F.col("total_revenue").alias("_all_rev"))
+    shares = (per_status.crossJoin(totals)
+              .withColumn("percentage", pct(F.col("count"), F.col("_total"), 1, 5))
+              .agg(F.transform(F.sort_array(F.collect_list(F.struct("status", "count", "percentage", "_rev", "_all_rev"))),
+                               lambda e: F.struct(e["status"].alias("status"), e["count"].alias("count"),
+                                                  e["percentage"].alias("percentage"))).alias("status_share")))
     drivers_arr = _ranked_array(
         dashboard_top_drivers(t, p), [F.desc("shipment_count"), F.asc("driver_id"), F.asc_nulls_first("driver_name")],
         ["driver_id", "driver_name", "shipment_count", "total_revenue"], "top_drivers")

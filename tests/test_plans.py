@@ -30,3 +30,11 @@ def test_period_filter_reaches_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(created_at), GreaterThanOrEqual(created_at,2024-01-01T00:00)" in text
     assert "ReadSchema: struct<status:string,shipping_cost:decimal(12,2),created_at:timestamp_ntz>" in text \
         or "ReadSchema: struct<shipping_cost:decimal(12,2),created_at:timestamp_ntz>" in text
+
+
+def test_dashboard_reads_shipments_once(spark, sf001):
+    df = job_for("live_dashboard")(spark, sf001)
+    df.write.format("noop").mode("overwrite").save()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    scans = [line for line in final.split("\n") if "FileScan" in line and "shipments.parquet" in line]
+    assert len(scans) == 1
