@@ -34,7 +34,7 @@ def test_period_filter_reaches_the_scan(spark, sf001):
 
 def test_dashboard_reads_shipments_once(spark, sf001):
     df = job_for("live_dashboard")(spark, sf001)
-    df.write.format("noop").mode("overwrite").save()
+    df.collect()
     final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     scans = [line for line in final.split("\n") if "FileScan" in line and "shipments.parquet" in line]
-    assert len(scans) == 1
+    assert len(scans) == 1, "\n".join(s[:160] for s in scans)
