@@ -72,16 +72,26 @@ def string_value(value: Column) -> Column:
     return F.when(kind(value) == "string", text(value))
 
 
+def _kind_sql(col: str) -> str:
+    s = f"schema_of_variant(`{col}`)"
+    return (f"CASE WHEN `{col}` IS NULL THEN 'missing' WHEN {s} = 'VOID' THEN 'null' "
+            f"WHEN {s} = 'STRING' THEN 'string' WHEN {s} = 'BOOLEAN' THEN 'boolean' "
+            f"WHEN startswith({s}, 'ARRAY') THEN 'array' WHEN startswith({s}, 'OBJECT') THEN 'object' "
+            f"ELSE 'number' END")
+
+
 def with_members(df, v: str, names, prefix: str = "") -> "DataFrame":
     """Add ``<prefix>m_<name>`` (member variant), ``k_`` (JSON kind) and ``t_`` (text) columns.
 
     The three are added as successive projections so that each member is
     extracted once and its kind and text are computed from that column,
-    keeping expression trees small.
+    keeping expression trees small.  (Same rules as :func:`kind` and
+    :func:`text`, written as SQL expressions.)
     """
-    df = df.withColumns({f"{prefix}m_{n}": member(df[v], n) for n in names})
-    df = df.withColumns({f"{prefix}k_{n}": kind(df[f"{prefix}m_{n}"]) for n in names})
-    return df.withColumns({f"{prefix}t_{n}": text(df[f"{prefix}m_{n}"]) for n in names})
+    df = df.withColumns({f"{prefix}m_{n}": F.expr(f"try_variant_get(`{v}`, '$.{n}', 'variant')") for n in names})
+    df = df.withColumns({f"{prefix}k_{n}": F.expr(_kind_sql(f"{prefix}m_{n}")) for n in names})
+    return df.withColumns({f"{prefix}t_{n}": F.expr(f"try_variant_get(`{prefix}m_{n}`, '$', 'string')")
+                           for n in names})
 
 
 def present_kind(k: Column) -> Column:
