@@ -84,7 +84,7 @@ def wrong_type(kind: Column, text: Column, expected: str) -> Column:
 
 
 def _error(field_name: str, rule: str) -> Column:
-    return F.struct(F.lit(field_name).alias("field"), F.lit(rule).alias("rule"))
+    return F.expr(f"named_struct('field', '{field_name}', 'rule', '{rule}')")
 
 
 def compile_rules(rule_sets: Sequence[FieldRules]) -> Column:
