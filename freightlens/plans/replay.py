@@ -47,6 +47,29 @@ STEPS: list[tuple[str, Step]] = [
     ("invoice_deletes", lambda t, done: inv.invoice_delete_changes(t)),
 ]
 
+# The (entity, action) pairs each step consumes; a batch without any of them
+# leaves the step's tables as they are, so the step is not run.
+STEP_REQUESTS: dict[str, tuple[tuple[str, str], ...]] = {
+    "users": (("user", "create"), ("user", "patch"), ("user", "deactivate")),
+    "clients": (("client", "create"), ("client", "update"), ("client", "delete")),
+    "subclients": (("subclient", "create"),),
+    "item_descriptions": (("item_description", "create"), ("item_description", "delete")),
+    "shipment_creates": (("shipment", "create"),),
+    "shipment_updates_and_status": (("shipment", "update"), ("shipment", "set_status")),
+    "document_attachments": (("shipment", "attach_documents"), ("shipment", "attach_pod")),
+    "document_deletes": (("document", "delete"),),
+    "invoice_creates": (("invoice", "create"),),
+    "shipment_deletes": (("shipment", "delete"),),
+    "invoice_status": (("invoice", "set_status"),),
+    "accounting_links": (("invoice", "link_accounting"),),
+    "invoice_deletes": (("invoice", "delete"),),
+}
+
+
+def requested_kinds(log: DataFrame) -> set[tuple[str, str]]:
+    """The distinct (entity, action) pairs of a request log (a handful of rows)."""
+    return {(r.entity, r.action) for r in log.select("entity", "action").distinct().collect()}
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -93,9 +116,12 @@ def replay_log(spark: SparkSession, root: str, warehouse: str,
         t = snapshot_tables(spark, manifest)
     log = requests if requests is not None else base.change_requests
     t = t.replace(change_requests=log)
+    present = requested_kinds(log)
     carried: dict = {}
     for k, (name, step) in enumerate(STEPS):
         folder = f"{warehouse.rstrip('/')}/_carried/{name}"
+        if k > done and not present.intersection(STEP_REQUESTS[name]):
+            continue
         if k <= done:
             if _exists(spark, folder):
                 for key in _children(spark, folder):
@@ -108,6 +134,8 @@ def replay_log(spark: SparkSession, root: str, warehouse: str,
         manifest = publish(result, warehouse, f"replay-step-{k:02d}-{name}", base_tables=locations)
         locations = dict(manifest["tables"])
         t = snapshot_tables(spark, manifest).replace(change_requests=log)
+    if manifest is None:
+        manifest = {"run": "unchanged", "label": "replay-unchanged", "tables": locations}
     return manifest
 
 
