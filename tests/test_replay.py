@@ -76,3 +76,14 @@ def test_resume_after_a_stop_gives_the_same_snapshot(spark, root, scratch_dir, m
     a, b = snapshot_tables(spark, full), snapshot_tables(spark, resumed)
     for name in full["tables"]:
         assert sorted(map(tuple, a.get(name).collect())) == sorted(map(tuple, b.get(name).collect())), name
+
+
+def test_a_batch_only_rewrites_the_tables_it_changes(spark, root, scratch_dir):
+    log = spark.read.parquet(os.path.join(root, "change_requests.parquet"))
+    only_status = log.where("entity = 'shipment' AND action = 'set_status'")
+    manifest = replay.replay_log(spark, root, os.path.join(scratch_dir, "partial"), requests=only_status)
+    assert manifest["tables"]["invoices"] == os.path.join(root, "invoices.parquet")
+    assert manifest["tables"]["app_users"] == os.path.join(root, "app_users.parquet")
+    assert manifest["tables"]["shipments"] != os.path.join(root, "shipments.parquet")
+    status = {r.id: r.status for r in snapshot_tables(spark, manifest).shipments.collect()}
+    assert status == {1: "en_transito", 2: "cancelado", 3: "pendiente"}
