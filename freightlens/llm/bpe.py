@@ -28,7 +28,7 @@ CHUNK = regex.compile(f"[^{SPACES}]+")
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+")
 # Encoded chunks kept by each Python process.
 MAX_CHUNKS = 500_000
-MAX_PAIRS = 2_000_000
+MAX_PAIRS = 500_000
 
 
 def byte_letters() -> list[str]:
