@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -26,9 +27,10 @@ WORD_END = "</w>"
 SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = regex.compile(f"[^{SPACES}]+")
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+")
-# Encoded chunks kept by each Python process.
-MAX_CHUNKS = 500_000
-MAX_PAIRS = 500_000
+# Encoded chunks, words and token pairs kept by each Python process.
+MAX_STRINGS = 100_000
+MAX_PAIRS = 400_000
+PACK = [struct.Struct(f"<{n}I") for n in range(32)]
 
 
 def byte_letters() -> list[str]:
@@ -53,11 +55,15 @@ class Codec:
         self.names = {i: t for t, i in self.ids.items()}
         self.ranks = {(close(a), close(b)): i for i, (a, b) in enumerate(merges)}
         self.matcher = ahocorasick.Automaton()
+        # Of each token its length and the longest token that it begins with.
+        self.lengths, self.shorter = [0] * (max(self.names) + 1), [-1] * (max(self.names) + 1)
         for t, i in self.ids.items():
-            self.matcher.add_word(t, (i, len(t)))
+            self.matcher.add_word(t, i)
+            self.lengths[i] = len(t)
+            self.shorter[i] = next((self.ids[t[:n]] for n in range(len(t) - 1, 0, -1) if t[:n] in self.ids), -1)
         self.matcher.make_automaton()
-        self.pairs: dict[tuple[int, int], bool] = {}
-        self.chunks = Chunks(self)
+        self.pairs: dict[int, bool] = {}
+        self.chunks, self.words = Memory(self.encode_chunk), Memory(self.encode_word)
         texts = {i: t.encode() for t, i in vocab.items()} | {i: t.encode() for t, i in self.added.items()}
         table = [texts.get(i, b"") + b" " for i in range(max(texts, default=-1) + 1)]
         self.blob = np.frombuffer(b"".join(table), np.uint8)
@@ -75,51 +81,53 @@ class Codec:
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
         return parts
 
-    def compatible(self, a: int, b: int) -> bool:
-        """Whether ``b`` can follow ``a`` (-1: begin a word)."""
-        if (known := self.pairs.get((a, b))) is None:
-            tokens = [self.names[x] for x in (a, b) if x >= 0]
-            if len(self.pairs) >= MAX_PAIRS:
-                self.pairs.clear()
-            known = self.pairs[a, b] = self.merge("".join(tokens)) == tokens
+    def compatible(self, before: int, token: int) -> bool:
+        """Whether ``token`` can follow ``before`` (-1: begin a word)."""
+        tokens = [self.names[x] for x in (before, token) if x >= 0]
+        if len(self.pairs) >= MAX_PAIRS:
+            self.pairs.clear()
+        known = self.pairs[(before + 1 << 17) + token] = self.merge("".join(tokens)) == tokens
         return known
 
-    def encode_word(self, word: str) -> list[int]:
-        """The token ids of one word, given as byte letters and a closing newline."""
-        starting: list[list[tuple[int, int]]] = [[] for _ in word]
-        for last, (token, length) in self.matcher.iter(word):
-            starting[last + 1 - length].append((token, length))
-        path: list[tuple[int, int, int]] = []
-        dead = bytearray(len(word) + 1)
-        at, choice = 0, len(starting[0]) - 1
-        while at < len(word):
-            before = path[-1][0] if path else -1
-            while choice >= 0:
-                token, length = starting[at][choice]
-                if not dead[at + length] and self.compatible(before, token):
-                    break
-                choice -= 1
-            if choice >= 0:
-                path.append((token, length, choice))
-                at += length
-                choice = len(starting[at]) - 1 if at < len(word) else -1
+    def encode_word(self, piece: str) -> bytes:
+        """Packed token ids of one word."""
+        plain = piece.isascii() and piece.isprintable()
+        word = (piece if plain else "".join([self.letters[b] for b in piece.encode()])) + "\n"
+        end, pairs, lengths, shorter = len(word), self.pairs, self.lengths, self.shorter
+        longest = [-1] * (end + 1)
+        for last, token in self.matcher.iter(word):
+            longest[last + 1 - lengths[token]] = token
+        path: list[int] = []
+        dead = bytearray(end + 1)
+        at, before, token = 0, -1, longest[0]
+        while at < end:
+            while token >= 0:
+                if not dead[at + lengths[token]]:
+                    fits = pairs.get((before + 1 << 17) + token)
+                    if fits or fits is None and self.compatible(before, token):
+                        break
+                token = shorter[token]
+            if token >= 0:
+                path.append(token)
+                at, before, token = at + lengths[token], token, longest[at + lengths[token]]
             else:
                 dead[at] = 1
-                _, length, choice = path.pop()
-                at, choice = at - length, choice - 1
-        return [token for token, _, _ in path]
+                last = path.pop()
+                at, before, token = at - lengths[last], path[-1] if path else -1, shorter[last]
+        return PACK[len(path)].pack(*path) if len(path) < len(PACK) else np.array(path, "<u4").tobytes()
 
     def encode_chunk(self, chunk: str) -> bytes:
         """Packed token ids of a run of text without white space."""
-        ids: list[int] = []
-        for part in self.special.split(chunk):
+        parts = self.special.split(chunk) if any(x in chunk for x in self.added) else [chunk]
+        packed = []
+        for part in parts:
             if part in self.added:
-                ids.append(self.added[part])
+                packed.append(self.added[part].to_bytes(4, "little"))
             elif part:
-                low = "".join(c.lower() for c in unicodedata.normalize("NFC", part))
-                for piece in PIECE.findall(low):
-                    ids += self.encode_word("".join(self.letters[b] for b in piece.encode()) + "\n")
-        return np.array(ids, "<u4").tobytes()
+                low = part.lower() if part.isascii() else "".join(
+                    [c.lower() for c in unicodedata.normalize("NFC", part)])
+                packed += map(self.words.__getitem__, PIECE.findall(low))
+        return b"".join(packed)
 
     def encode(self, text: str | None) -> bytes:
         """Packed token ids (little-endian, 32 bits each) of a whole text."""
@@ -136,19 +144,26 @@ class Codec:
         return b"".join(out)[:-1].decode()
 
 
-class Chunks(dict):
-    """Packed ids by chunk, computed on first use; emptied when full."""
+class Memory(dict):
+    """Packed ids by string, computed on first use.
 
-    def __init__(self, codec: Codec):
-        super().__init__()
-        self.codec = codec
+    When full, the entries become the older half, from which those still in
+    use come back; the half before them is dropped.
+    """
 
-    def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= MAX_CHUNKS:
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode, self.older = encode, {}
+
+    def __missing__(self, text: str) -> bytes:
+        packed = self.older.get(text)
+        if packed is None:
+            packed = self.encode(text)
+        if len(self) >= MAX_STRINGS:
+            self.older = dict(self)
             self.clear()
-        packed = self.codec.encode_chunk(chunk)
-        if len(chunk) < 100:
-            self[chunk] = packed
+        if len(text) < 100:
+            self[text] = packed
         return packed
 
 
