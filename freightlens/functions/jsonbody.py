@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 # '1e3' are numbers; '', 'abc' and '1.234,50' are not.
 NUMERIC_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 INTEGER_TEXT = r"^\s*[+-]?\d+\s*$"
-JSON_NUMBER = r"^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?$"
 
 
 def parse(body: Column | str) -> Column:
@@ -42,24 +41,21 @@ def kind(value: Column) -> Column:
 
 
 def is_object(v: Column, body: Column | str) -> Column:
-    """The body is one JSON object (no trailing text after the closing brace)."""
-    c = F.col(body) if isinstance(body, str) else body
-    return (v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
-            & F.rtrim(c).endswith("}"))
+    """The body is one JSON object, with nothing but white space around it."""
+    return v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT") & is_complete_json(body)
 
 
 def is_complete_json(body: Column | str) -> Column:
-    """The text is exactly one JSON value, with nothing but white space around it."""
+    """The text is exactly one JSON value, with nothing but white space around it.
+
+    The parser stops after the first value and ignores what follows.  Put
+    into an array and into an object, the text only parses if it is one value.
+    """
     c = F.col(body) if isinstance(body, str) else body
-    v = F.try_parse_json(c)
-    t = F.trim(c)
-    s = F.schema_of_variant(v)
-    return F.coalesce(
-        (v.isNotNull() & s.startswith("OBJECT") & t.endswith("}"))
-        | (v.isNotNull() & s.startswith("ARRAY") & t.endswith("]"))
-        | (v.isNotNull() & (s == "STRING") & t.endswith('"'))
-        | t.rlike(JSON_NUMBER) | t.isin("true", "false", "null"),
-        F.lit(False))
+    in_array = F.try_parse_json(F.concat(F.lit("["), c, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), c, F.lit("}")))
+    item = lambda i: F.try_variant_get(in_array, f"$[{i}]", "variant")
+    return in_object.isNotNull() & item(0).isNotNull() & item(1).isNull()
 
 
 def text(value: Column) -> Column:

@@ -28,6 +28,24 @@ def as_job(plan: Callable[[Tables, ReportParams], DataFrame], **overrides) -> Ca
     return job
 
 
+def as_json_job(plan: Callable[..., DataFrame], name: str, **overrides) -> Callable[..., DataFrame]:
+    """Wrap a plan as ``job(spark, root, out_dir=None)`` that writes its rows as JSON and returns them.
+
+    NULL fields are kept.  The folder ``name`` goes to ``out_dir``, by
+    default a fresh folder under the session's checkpoint root.
+    """
+
+    def job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+        from freightlens.session import new_run_dir
+        from freightlens.sources.sinks import write_json
+        rows = plan(Tables(spark, root), DEFAULT_PARAMS.but(**overrides))
+        write_json(rows, out_dir or new_run_dir(spark, "listings"), name)
+        return rows
+
+    job.__doc__ = plan.__doc__
+    return job
+
+
 def as_change_job(change: Callable[[Tables], "ChangeResult"], label: str) -> Callable[..., DataFrame]:
     """Wrap a batch change as ``job(spark, root, warehouse=None)`` that publishes its result.
 

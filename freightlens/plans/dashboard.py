@@ -19,7 +19,7 @@ from freightlens.operators.rollups import (CANCELLED, DELIVERED, IN_TRANSIT, PEN
                                            ROLE_DRIVER, UNASSIGNED_NAME, count_if, drivers,
                                            status_is, top)
 from freightlens.params import DEFAULT_PARAMS, ReportParams
-from freightlens.plans.base import as_job
+from freightlens.plans.base import as_job, as_json_job
 from freightlens.plans.scope import shipments_in_period
 from freightlens.sources.tables import Tables
 
@@ -174,7 +174,7 @@ def driver_options(t: Tables, p: ReportParams = DEFAULT_PARAMS) -> DataFrame:
             .orderBy(fold("name").asc_nulls_first(), F.asc("id")))
 
 
-live_dashboard_job = as_job(live_dashboard)
+live_dashboard_job = as_json_job(live_dashboard, "dashboard")
 client_options_job = as_job(client_options)
 driver_options_job = as_job(driver_options)
 dashboard_counts_job = as_job(dashboard_counts)

@@ -8,16 +8,16 @@ dates default to the month before ``as_of``), client, driver and status.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.functions.text import person_name
 from freightlens.operators.rollups import (client_rollup, driver_rollup, spread_null_keys)
 from freightlens.operators.skew import skew_safe_join
 from freightlens.params import DEFAULT_PARAMS, ReportParams
-from freightlens.plans.base import as_job
 from freightlens.plans.dashboard import dashboard_params
 from freightlens.plans.scope import shipments_in_period
+from freightlens.session import new_run_dir
 from freightlens.sources.sinks import money_text, write_csv
 from freightlens.sources.tables import Tables
 
@@ -98,7 +98,22 @@ def write_export(df: DataFrame, kind: str, out_dir: str, as_of: str,
     return write_csv(out, out_dir, f"{stem}_{as_of[:10]}", headers, single_file=single_file)
 
 
-export_shipments_job = as_job(export_shipments)
-export_clients_job = as_job(export_clients)
-export_drivers_job = as_job(export_drivers)
-export_general_job = as_job(export_general)
+def as_export_job(plan, kind: str):
+    """Wrap an extract as ``job(spark, root, out_dir=None)`` that writes the named CSV and returns its rows.
+
+    The file goes to ``out_dir``, by default a fresh folder under the session's checkpoint root.
+    """
+
+    def job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+        rows = plan(Tables(spark, root), DEFAULT_PARAMS)
+        write_export(rows, kind, out_dir or new_run_dir(spark, "exports"), DEFAULT_PARAMS.as_of)
+        return rows
+
+    job.__doc__ = plan.__doc__
+    return job
+
+
+export_shipments_job = as_export_job(export_shipments, "shipments")
+export_clients_job = as_export_job(export_clients, "clients")
+export_drivers_job = as_export_job(export_drivers, "drivers")
+export_general_job = as_export_job(export_general, "general")

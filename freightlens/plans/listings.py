@@ -16,7 +16,7 @@ from freightlens.operators.nesting import nest_children
 from freightlens.operators.rollups import ROLE_DRIVER, spread_null_keys
 from freightlens.operators.skew import skew_safe_join
 from freightlens.params import DEFAULT_PARAMS, ReportParams
-from freightlens.plans.base import as_job
+from freightlens.plans.base import as_job, as_json_job
 from freightlens.sources.schemas import columns
 from freightlens.sources.tables import Tables
 
@@ -168,9 +168,9 @@ def list_item_descriptions(t: Tables, p: ReportParams = DEFAULT_PARAMS,
 SHIPMENT_SEARCH = "cordillera"
 CLIENT_SEARCH = "andina"
 
-list_shipments_job = as_job(list_shipments, search=SHIPMENT_SEARCH)
+list_shipments_job = as_json_job(list_shipments, "shipments", search=SHIPMENT_SEARCH)
 lookup_shipments_job = as_job(lookup_shipments)
-list_invoices_job = as_job(list_invoices, search=CLIENT_SEARCH)
+list_invoices_job = as_json_job(list_invoices, "invoices", search=CLIENT_SEARCH)
 lookup_invoices_job = as_job(lookup_invoices)
 lookup_documents_job = as_job(lookup_documents)
 lookup_document_rows_job = as_job(lookup_document_rows)

@@ -69,19 +69,16 @@ def latest_manifest(spark: SparkSession, warehouse: str) -> dict | None:
     return json.loads(_read_text(spark, names[-1]))
 
 
-# A table kept as more folders than this is rewritten as one (compaction).
-MAX_LAYERS = 16
-
-
 def publish(result: ChangeResult, warehouse: str, label: str,
-            base_tables: dict[str, str | list[str]] | None = None) -> dict:
+            base_tables: dict[str, str | list[str]] | None = None,
+            applied: dict[str, list[str]] | None = None) -> dict:
     """Write the result's tables, rejects and report, then a manifest naming them.
 
     A table that only gained rows (``result.appended``) is published as its
     previous folders plus one new folder holding just the new rows, so an
-    append never rewrites the table; a table with changed or removed rows,
-    or one already kept in ``MAX_LAYERS`` folders, is written whole to a new
-    folder.  ``base_tables`` maps table names to their
+    append never rewrites the table; a table with changed or removed rows is
+    written whole to a new folder.  :func:`compact` joins the folders of
+    tables that were appended to often.  ``base_tables`` maps table names to their
     current folder(s), so the manifest describes the whole database.
     Returns the manifest.
     """
@@ -93,8 +90,7 @@ def publish(result: ChangeResult, warehouse: str, label: str,
         loc = f"{root}/{name}/snapshot-{run}"
         cols = [f.name for f in SCHEMAS[name].fields]
         previous = locations.get(name)
-        layers = 0 if previous is None else (len(previous) if isinstance(previous, list) else 1)
-        if name in result.appended and previous is not None and layers < MAX_LAYERS:
+        if name in result.appended and previous is not None:
             result.appended[name].select(cols).write.mode("errorifexists").parquet(loc)
             locations[name] = (list(previous) if isinstance(previous, list) else [previous]) + [loc]
         else:
@@ -108,7 +104,7 @@ def publish(result: ChangeResult, warehouse: str, label: str,
     loc = f"{root}/_reports/{label}-{run}"
     result.output.write.mode("errorifexists").parquet(loc)
     extra["report"] = loc
-    manifest = {"run": run, "label": label, "tables": locations, **extra}
+    manifest = {"run": run, "label": label, "tables": locations, "applied": applied or {}, **extra}
     _write_text(spark, f"{root}/_manifests/{run}.json", json.dumps(manifest, sort_keys=True))
     return manifest
 
@@ -136,15 +132,44 @@ def run_change(spark: SparkSession, root: str, change, warehouse: str, label: st
     """Apply a batch change to the latest snapshot in ``warehouse`` (or the tables under ``root``) and publish.
 
     ``change`` is one of the ``*_changes`` functions (``Tables -> ChangeResult``).
-    The request log is always read from ``root``.
+    The request log is always read from ``root``.  The manifest names the
+    ``seq`` values already applied under ``label``, and a later run leaves
+    those requests out, so running a job twice adds nothing.
     """
     base = Tables(spark, root)
     current = latest_manifest(spark, warehouse)
+    applied = dict((current or {}).get("applied", {}))
+    requests = base.change_requests
+    for folder in applied.get(label, []):
+        requests = requests.join(spark.read.parquet(folder), "seq", "left_anti")
+    requests = requests.select(base.change_requests.columns)
+    seen = f"{warehouse.rstrip('/')}/_applied/{label}-{uuid.uuid4().hex[:12]}"
+    requests.select("seq").distinct().write.mode("errorifexists").parquet(seen)
+    applied[label] = [*applied.get(label, []), seen]
     if current is None:
         from freightlens.sources.schemas import MUTABLE_TABLES
         locations = {name: base.path(name) for name in MUTABLE_TABLES}
-        t = base
+        t = base.replace(change_requests=requests)
     else:
         locations = dict(current["tables"])
-        t = snapshot_tables(spark, current).replace(change_requests=base.change_requests)
-    return publish(change(t), warehouse, label, base_tables=locations)
+        t = snapshot_tables(spark, current).replace(change_requests=requests)
+    return publish(change(t), warehouse, label, base_tables=locations, applied=applied)
+
+
+def compact(spark: SparkSession, warehouse: str) -> dict | None:
+    """Write every table that lies in several folders into one, and publish a manifest naming it.
+
+    Returns the new manifest, or None for an empty warehouse.
+    """
+    current = latest_manifest(spark, warehouse)
+    if current is None:
+        return None
+    run = f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    tables = dict(current["tables"])
+    for name, folders in current["tables"].items():
+        if isinstance(folders, list) and len(folders) > 1:
+            tables[name] = f"{warehouse.rstrip('/')}/{name}/snapshot-{run}"
+            read_locations(spark, name, folders).write.mode("errorifexists").parquet(tables[name])
+    manifest = current | {"run": run, "label": "compact", "tables": tables}
+    _write_text(spark, f"{warehouse.rstrip('/')}/_manifests/{run}.json", json.dumps(manifest, sort_keys=True))
+    return manifest

@@ -109,3 +109,13 @@ def test_format_audit(spark):
     got = {(r.column, r.check): (r.checked, r.invalid)
            for r in format_audit(df, [("j", "json"), ("d", "date"), ("b", "base64")]).collect()}
     assert got == {("j", "json"): (2, 1), ("d", "date"): (3, 2), ("b", "base64"): (3, 2)}
+
+
+def test_json_bodies_are_one_value_with_white_space_around(spark):
+    from freightlens.functions import jsonbody
+    bodies = {'{"a":1}\n': True, ' \t{"a":{}} ': True, "[1]": True, "3": True, "null": True, '"x"': True,
+              '{"a":1} {"b":2}': False, '{"a":1},{"b":2}': False, '{"a":1}],[{"b":2}': False,
+              '{"a":1},"x":{}': False, '{"a":1}},{"b":{}': False, '{"a":': False, "": False, None: False}
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    got = {r.body: r.ok for r in df.withColumn("ok", jsonbody.is_complete_json("body")).collect()}
+    assert {k: bool(v) for k, v in got.items()} == bodies

@@ -74,3 +74,12 @@ def test_split_valid_accounts_for_every_row(spark, sf001):
     ok, bad = split_valid(users, compile_rules([FieldRules("lastname", True).add("min", too_short("lastname", 5))]))
     assert ok.count() + bad.count() == users.count()
     assert bad.where("size(errors) = 0").count() == 0
+
+
+def test_jobs_write_their_files(spark, sf001, scratch_dir):
+    rows = exports.export_drivers_job(spark, sf001, scratch_dir).collect()
+    name, = [f for f in os.listdir(scratch_dir) if f.endswith(".csv")]
+    with open(os.path.join(scratch_dir, name), newline="", encoding="utf-8") as fh:
+        assert len(list(csv.reader(fh))) == len(rows) + 1
+    invoices = listings.list_invoices_job(spark, sf001, scratch_dir)
+    assert spark.read.json(os.path.join(scratch_dir, "invoices")).count() == invoices.count()

@@ -4,7 +4,7 @@ import json
 import os
 
 from freightlens.plans import dashboard, party_changes
-from freightlens.sources.snapshots import latest_manifest, run_change, snapshot_tables
+from freightlens.sources.snapshots import compact, latest_manifest, run_change, snapshot_tables
 from freightlens.sources.tables import Tables
 
 
@@ -36,3 +36,16 @@ def test_appends_add_a_layer_instead_of_rewriting(spark, sf001, scratch_dir):
     t = snapshot_tables(spark, m)
     added = spark.read.parquet(m["report"]).where("accepted").count()
     assert t.shipments.count() == Tables(spark, sf001).shipments.count() + added
+
+
+def test_a_second_run_applies_no_request_again(spark, sf001, scratch_dir):
+    from freightlens.plans import shipment_changes
+    wh = os.path.join(scratch_dir, "rerun")
+    first = run_change(spark, sf001, shipment_changes.ingest_shipment_changes, wh, "intake")
+    second = run_change(spark, sf001, shipment_changes.ingest_shipment_changes, wh, "intake")
+    assert spark.read.parquet(second["report"]).count() == 0
+    rows = snapshot_tables(spark, first).shipments.count()
+    assert snapshot_tables(spark, second).shipments.count() == rows
+    compacted = compact(spark, wh)
+    assert isinstance(compacted["tables"]["shipments"], str)
+    assert snapshot_tables(spark, latest_manifest(spark, wh)).shipments.count() == rows
