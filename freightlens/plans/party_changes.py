@@ -50,15 +50,17 @@ def _text_rules(name: str, lo: int, hi: int, required: bool = True) -> FieldRule
 
 
 def claim_unique(cands: DataFrame, value: Column, holders: DataFrame, holder_value: Column,
-                 own: Column) -> DataFrame:
+                 own: Column, passes: Column) -> DataFrame:
     """Work out who may hold each unique ``value`` requested in the batch.
 
     Adds ``_claimant`` (creates claim as ``-seq``, updates and patches as
     their target id), ``_table_taken`` (the table holds the value under
-    another id) and ``_first`` (the claimant of the earliest request, in
-    ``seq`` order, not blocked by the table).  A request may take the value
-    when it is not table-taken and it is, or becomes, that first claimant;
-    see :func:`resolve_claims`.
+    another id), and ``_first`` with ``_first_seq`` (claimant and ``seq`` of
+    the earliest request that can claim).  Only a request that ``passes`` all
+    other rules, is not blocked by the table and has a target that exists or
+    may be created in the batch can claim.  A request may take the value when
+    it is not table-taken and no earlier request of another claimant has; see
+    :func:`resolve_claims`.
     """
     h = (holders.select(holder_value.alias("_u"), F.col("id").alias("_hid")).where(F.col("_u").isNotNull())
          .groupBy("_u").agg(F.count(F.lit(1)).alias("_nh"), F.min("_hid").alias("_h1")))
@@ -67,8 +69,13 @@ def claim_unique(cands: DataFrame, value: Column, holders: DataFrame, holder_val
     in_table = F.coalesce(F.col("_nh"), F.lit(0)) > 0
     own_only = (F.col("_nh") == 1) & (F.col("_h1") == F.col("_claimant"))
     c = c.withColumn("_table_taken", in_table & ~F.coalesce(own_only, F.lit(False)))
-    first = (c.where(F.col("_u").isNotNull() & ~F.col("_table_taken"))
-             .groupBy("_u").agg(F.min_by("_claimant", "seq").alias("_first")))
+    able = (c.where(F.col("_u").isNotNull() & ~F.col("_table_taken") & passes)
+            .join(holders.select(F.col("id").alias("_claimant"), F.lit(True).alias("_stored")), "_claimant", "left")
+            .crossJoin(one_value(holders, F.coalesce(F.max("id"), F.lit(0)), "_last"))
+            .crossJoin(one_value(c, F.count_if(F.col("_claimant") < 0), "_creates")))
+    may_exist = F.col("_stored") | F.col("_claimant").between(F.col("_last") + 1, F.col("_last") + F.col("_creates"))
+    first = (able.where((F.col("_claimant") < 0) | may_exist)
+             .groupBy("_u").agg(F.min_by("_claimant", "seq").alias("_first"), F.min("seq").alias("_first_seq")))
     return c.join(first, "_u", "left").drop("_u", "_nh", "_h1")
 
 
@@ -83,9 +90,9 @@ def resolve_claims(df: DataFrame, created: DataFrame | None, flag: str) -> DataF
         ids = created.select((-F.col("seq")).alias("_first"), F.col("id").alias("_first_id"))
         df = df.join(ids, "_first", "left")
         first = F.coalesce(F.col("_first_id"), F.col("_first"))
-    taken = F.col("_table_taken") | (F.col("_first").isNotNull() & (first != F.col("_claimant")))
+    taken = F.col("_table_taken") | ((F.col("_first_seq") < F.col("seq")) & (first != F.col("_claimant")))
     df = df.withColumn(flag, F.coalesce(taken, F.lit(False)))
-    return df.drop(*[c for c in ("_first", "_first_id", "_claimant", "_table_taken") if c in df.columns])
+    return df.drop(*[c for c in ("_first", "_first_id", "_first_seq", "_claimant", "_table_taken") if c in df.columns])
 
 
 def lifespans(stored: DataFrame, created: DataFrame, deletes: DataFrame | None) -> DataFrame:
@@ -134,12 +141,14 @@ def client_changes(t: Tables) -> ChangeResult:
     r = jb.with_members(r, "v", CLIENT_FIELDS).drop(*[f"m_{c}" for c in CLIENT_FIELDS])
     writes = F.col("action").isin("create", "update")
     own = F.when(F.col("action") == "update", F.col("target_id")).otherwise(-F.col("seq"))
-    r = materialize(claim_unique(r, F.when(writes, jb.string_from(_k("tax_id"), _t("tax_id"))), t.clients,
-                                 F.col("tax_id"), own))
 
-    def rules():
+    def rules(taken: Column = F.col("_tax_taken")):
         return compile_rules([_text_rules("business_name", 3, 100),
-                              _text_rules("tax_id", 8, 20).add("unique", F.col("_tax_taken"))])
+                              _text_rules("tax_id", 8, 20).add("unique", taken)])
+
+    passes = F.col("body_ok") & (F.size(rules(F.lit(False))) == 0)
+    r = materialize(claim_unique(r, F.when(writes, jb.string_from(_k("tax_id"), _t("tax_id"))), t.clients,
+                                 F.col("tax_id"), own, passes))
 
     creates = with_errors(resolve_claims(r.where(F.col("action") == "create"), None, "_tax_taken"), rules())
     base = one_value(t.clients, F.max("id"), "_base")
@@ -222,30 +231,34 @@ def user_changes(t: Tables) -> ChangeResult:
     email = jb.string_from(_k("email"), _t("email"))
     claims = (act == "create") | ((act == "patch") & _present("email"))
     own = F.when(act == "patch", F.col("target_id")).otherwise(-F.col("seq"))
-    r = materialize(claim_unique(r, F.when(claims, F.lower(email)), t.users, F.lower(F.col("email")), own))
-    create_rules = [
+    taken = F.col("_email_taken")
+    create_rules = lambda taken: [
         FieldRules("email", True, present=_present("email")).add("type", _k("email") != "string")
-        .add("email", bad_email(email)).add("unique", F.col("_email_taken")),
+        .add("email", bad_email(email)).add("unique", taken),
         _text_rules("firstname", 3, 50), _text_rules("lastname", 3, 50), _text_rules("password", 6, 20),
         FieldRules("role", True, present=_present("role")).add("type", _k("role") != "string")
         .add("allowed", not_in(_t("role"), USER_ROLES)),
     ]
-    patch_rules = [
+    patch_rules = lambda taken: [
         FieldRules("fields", True, present=F.lit(True)).add(
             "min", ~(_present("email") | _present("firstname") | _present("lastname")
                      | _present("role") | _present("active"))),
         FieldRules("email", False, present=_present("email")).add("type", _k("email") != "string")
-        .add("email", bad_email(email)).add("unique", F.col("_email_taken")),
+        .add("email", bad_email(email)).add("unique", taken),
         _text_rules("firstname", 3, 50, required=False), _text_rules("lastname", 3, 50, required=False),
         FieldRules("role", False, present=_present("role")).add("allowed", not_in(_t("role"), USER_ROLES)),
         FieldRules("active", False, present=_present("active")).add("type", _k("active") != "boolean"),
     ]
+    errors = F.when(act == "create", compile_rules(create_rules(F.lit(False)))).otherwise(
+        compile_rules(patch_rules(F.lit(False))))
+    r = materialize(claim_unique(r, F.when(claims, F.lower(email)), t.users, F.lower(F.col("email")), own,
+                                 F.col("body_ok") & (F.size(errors) == 0)))
     creates = with_errors(resolve_claims(r.where(act == "create"), None, "_email_taken"),
-                          compile_rules(create_rules))
+                          compile_rules(create_rules(taken)))
     base = one_value(t.users, F.max("id"), "_base")
     created = materialize(assign_dense_ids(creates.where("accepted"), ["seq"], base, "_base", "id"))
     patches = with_errors(resolve_claims(r.where(act == "patch"), created, "_email_taken"),
-                          compile_rules(patch_rules))
+                          compile_rules(patch_rules(taken)))
     others = with_errors(resolve_claims(r.where(act == "deactivate"), None, "_email_taken"), F.array())
     r = materialize(creates.unionByName(patches).unionByName(others))
     spans = lifespans(t.users, created, None)

@@ -134,3 +134,19 @@ def test_shipment_updates_apply_in_seq_order(spark):
     new_items = [tuple(r)[1:] for r in res.tables["shipment_items"].collect()]
     assert new_items == [(1, "Tambor", 2, Decimal("3.50"), Decimal("9.00"))]
     assert res.rejected.count() == 1
+
+
+def test_only_requests_that_can_pass_claim_a_unique_value(spark):
+    good = {"firstname": "Ana", "lastname": "Paz", "role": "contable", "email": "ana@example.com", "password": "secreto"}
+    requests = log(spark, [
+        (1, "client", "create", None, {"business_name": "x", "tax_id": "30000000011"}),  # name too short
+        (2, "client", "create", None, {"business_name": "Primero", "tax_id": "30000000011"}),
+        (3, "client", "update", 900, {"business_name": "Nadie", "tax_id": "30000000012"}),  # unknown client
+        (4, "client", "create", None, {"business_name": "Segundo", "tax_id": "30000000012"}),
+        (5, "client", "create", None, {"business_name": "Tercero", "tax_id": "30000000012"}),  # taken by 4
+        (6, "user", "create", None, good | {"password": "no"}),
+        (7, "user", "create", None, good),
+    ])
+    t = bundle(spark, requests)
+    assert sorted(r.business_name for r in party_changes.client_changes(t).output.collect()) == ["Primero", "Segundo"]
+    assert [r.email for r in party_changes.user_changes(t).output.collect()] == ["ana@example.com"]
