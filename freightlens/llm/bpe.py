@@ -4,8 +4,9 @@ Instead of merging pairs again and again, the encoder lists all tokens that
 occur in a word (Aho-Corasick) and takes the longest at each place, provided
 it is compatible with the token before it; where none is, it goes one token
 back.  A sequence whose neighbours are all compatible is the one that merging
-gives.  Two tokens are compatible if merging their joined text leaves them as
-they are.
+gives.  Two tokens are compatible if no merge across the border between them
+comes up while they grow from their letters.  This holds for vocabularies whose
+merges are listed in the order of training.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from pyspark.sql import functions as F
 WORD_END = "</w>"
 SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = regex.compile(f"[^{SPACES}]+")
+# str.split() takes these for white space too.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+")
 # Encoded chunks, words and token pairs kept by each Python process.
 MAX_STRINGS = 100_000
@@ -52,11 +55,18 @@ class Codec:
         # The end of a word is one more letter, so that tokens match plain strings.
         close = lambda t: t.replace(WORD_END, "\n")
         self.ids = {close(t): i for t, i in vocab.items()}
-        self.names = {i: t for t, i in self.ids.items()}
-        self.ranks = {(close(a), close(b)): i for i, (a, b) in enumerate(merges)}
+        size = max(self.ids.values()) + 1
+        # Of each token the rank of the merge that makes it and that merge's parts; letters have none.
+        self.made, self.left, self.right = [-1] * size, [-1] * size, [-1] * size
+        self.ranks = {}
+        for rank, (a, b) in enumerate(merges):
+            a, b = close(a), close(b)
+            token, x, y = self.ids[a + b], self.ids[a], self.ids[b]
+            self.ranks[(x << 17) + y] = rank
+            self.made[token], self.left[token], self.right[token] = rank, x, y
         self.matcher = ahocorasick.Automaton()
         # Of each token its length and the longest token that it begins with.
-        self.lengths, self.shorter = [0] * (max(self.names) + 1), [-1] * (max(self.names) + 1)
+        self.lengths, self.shorter = [0] * size, [-1] * size
         for t, i in self.ids.items():
             self.matcher.add_word(t, i)
             self.lengths[i] = len(t)
@@ -69,25 +79,30 @@ class Codec:
         self.blob = np.frombuffer(b"".join(table), np.uint8)
         self.offsets = np.cumsum([0, *map(len, table)])
 
-    def merge(self, word: str) -> list[str]:
-        """The tokens of a short string by merging its lowest-ranked pair until none is left."""
-        parts = list(word)
-        if parts[-1] == "\n" and len(parts) > 1:
-            parts[-2:] = [parts[-2] + "\n"]
-        while len(parts) > 1:
-            rank, i = min((self.ranks.get(p, len(self.ranks)), i) for i, p in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.ranks):
-                break
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        return parts
-
     def compatible(self, before: int, token: int) -> bool:
-        """Whether ``token`` can follow ``before`` (-1: begin a word)."""
-        tokens = [self.names[x] for x in (before, token) if x >= 0]
+        """Whether ``token`` can follow ``before`` (-1: begin a word).
+
+        Undoes the merges of both, the latest first, and looks whether the two
+        tokens that then meet at the border would have merged before they grew.
+        """
+        a, b, ranks, made = before, token, self.ranks, self.made
+        a_grows = b_grows = len(ranks)
+        fits = True
+        while a >= 0:
+            rank = ranks.get((a << 17) + b)
+            if rank is not None and rank < a_grows and rank <= b_grows:
+                fits = False
+                break
+            if made[a] > made[b]:
+                a, a_grows = self.right[a], made[a]
+            elif made[b] >= 0:
+                b, b_grows = self.left[b], made[b]
+            else:
+                break
         if len(self.pairs) >= MAX_PAIRS:
             self.pairs.clear()
-        known = self.pairs[(before + 1 << 17) + token] = self.merge("".join(tokens)) == tokens
-        return known
+        self.pairs[(before + 1 << 17) + token] = fits
+        return fits
 
     def encode_word(self, piece: str) -> bytes:
         """Packed token ids of one word."""
@@ -124,14 +139,17 @@ class Codec:
             if part in self.added:
                 packed.append(self.added[part].to_bytes(4, "little"))
             elif part:
-                low = part.lower() if part.isascii() else "".join(
+                plain = part.isascii()
+                low = part.lower() if plain else "".join(
                     [c.lower() for c in unicodedata.normalize("NFC", part)])
-                packed += map(self.words.__getitem__, PIECE.findall(low))
+                packed += map(self.words.__getitem__, [low] if plain and low.isalpha() else PIECE.findall(low))
         return b"".join(packed)
 
     def encode(self, text: str | None) -> bytes:
         """Packed token ids (little-endian, 32 bits each) of a whole text."""
-        return b"".join(map(self.chunks.__getitem__, CHUNK.findall(text or "")))
+        text = text or ""
+        chunks = CHUNK.findall(text) if any(x in text for x in SEPARATORS) else text.split()
+        return b"".join(map(self.chunks.__getitem__, chunks))
 
     def decode(self, packed: bytes) -> str:
         """The tokens' texts with spaces between, copied out of one table by their offsets."""
