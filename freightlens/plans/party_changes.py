@@ -2,8 +2,8 @@
 
 Serial semantics, computed with joins and aggregates:
 
-* a unique value (client tax id, user email) is claimed by the first
-  passing request in ``seq`` order; the table's current holder keeps it;
+* a unique value (client tax id, user email) belongs to its holder until an
+  applied update or delete frees it, and then to the first passing request;
 * new rows are numbered ``max(id) + 1, ...`` in ``seq`` order;
 * a row exists from its creation (or from the start, for stored rows) until
   its first delete, and an update or patch applies only inside that span;
@@ -19,6 +19,7 @@ from freightlens.functions import jsonbody as jb
 from freightlens.functions.text import fold, normalize_name
 from freightlens.operators.changes import (ChangeResult, assign_dense_ids, latest_by_seq, materialize,
                                            one_value, quarantine, request_batch, with_errors)
+from freightlens.operators.claims import BEFORE_ALL, before_each, settle_claims
 from freightlens.operators.rollups import USER_ROLES
 from freightlens.operators.validation import (FieldRules, bad_email, compile_rules, flag_exists, not_in,
                                               too_long, too_short)
@@ -27,8 +28,6 @@ from freightlens.plans.base import as_change_job
 from freightlens.sources.schemas import MONEY, columns
 from freightlens.sources.tables import Tables
 
-BEFORE_ALL = -1  # start "seq" of stored rows: they exist before every request
-
 
 def _k(n: str) -> Column:
     return F.col(f"k_{n}")
@@ -49,50 +48,12 @@ def _text_rules(name: str, lo: int, hi: int, required: bool = True) -> FieldRule
             .add("max", too_long(jb.string_from(_k(name), _t(name)), hi)))
 
 
-def claim_unique(cands: DataFrame, value: Column, holders: DataFrame, holder_value: Column,
-                 own: Column, passes: Column) -> DataFrame:
-    """Work out who may hold each unique ``value`` requested in the batch.
-
-    Adds ``_claimant`` (creates claim as ``-seq``, updates and patches as
-    their target id), ``_table_taken`` (the table holds the value under
-    another id), and ``_first`` with ``_first_seq`` (claimant and ``seq`` of
-    the earliest request that can claim).  Only a request that ``passes`` all
-    other rules, is not blocked by the table and has a target that exists or
-    may be created in the batch can claim.  A request may take the value when
-    it is not table-taken and no earlier request of another claimant has; see
-    :func:`resolve_claims`.
-    """
-    h = (holders.select(holder_value.alias("_u"), F.col("id").alias("_hid")).where(F.col("_u").isNotNull())
-         .groupBy("_u").agg(F.count(F.lit(1)).alias("_nh"), F.min("_hid").alias("_h1")))
-    c = cands.withColumn("_u", value).withColumn("_claimant", own)
-    c = c.join(h, "_u", "left")
-    in_table = F.coalesce(F.col("_nh"), F.lit(0)) > 0
-    own_only = (F.col("_nh") == 1) & (F.col("_h1") == F.col("_claimant"))
-    c = c.withColumn("_table_taken", in_table & ~F.coalesce(own_only, F.lit(False)))
-    able = (c.where(F.col("_u").isNotNull() & ~F.col("_table_taken") & passes)
-            .join(holders.select(F.col("id").alias("_claimant"), F.lit(True).alias("_stored")), "_claimant", "left")
-            .crossJoin(one_value(holders, F.coalesce(F.max("id"), F.lit(0)), "_last"))
-            .crossJoin(one_value(c, F.count_if(F.col("_claimant") < 0), "_creates")))
-    may_exist = F.col("_stored") | F.col("_claimant").between(F.col("_last") + 1, F.col("_last") + F.col("_creates"))
-    first = (able.where((F.col("_claimant") < 0) | may_exist)
-             .groupBy("_u").agg(F.min_by("_claimant", "seq").alias("_first"), F.min("seq").alias("_first_seq")))
-    return c.join(first, "_u", "left").drop("_u", "_nh", "_h1")
-
-
-def resolve_claims(df: DataFrame, created: DataFrame | None, flag: str) -> DataFrame:
-    """Add ``flag`` (the unique value is taken) once creates have their ids.
-
-    A first claim made by a create (``-seq``) belongs to the id that create
-    received, so a later update of that very row keeps the value.
-    """
-    first = F.col("_first")
-    if created is not None:
-        ids = created.select((-F.col("seq")).alias("_first"), F.col("id").alias("_first_id"))
-        df = df.join(ids, "_first", "left")
-        first = F.coalesce(F.col("_first_id"), F.col("_first"))
-    taken = F.col("_table_taken") | ((F.col("_first_seq") < F.col("seq")) & (first != F.col("_claimant")))
-    df = df.withColumn(flag, F.coalesce(taken, F.lit(False)))
-    return df.drop(*[c for c in ("_first", "_first_id", "_first_seq", "_claimant", "_table_taken") if c in df.columns])
+def flag_taken(requests: DataFrame, kind: Column, value: Column, passes: Column, holders: DataFrame,
+               flag: str) -> DataFrame:
+    """``requests`` with ``flag``: another row holds the unique value when the request's turn comes."""
+    asked = requests.select("seq", kind.alias("kind"), "target_id", value.alias("value"), passes.alias("passes"))
+    settled = settle_claims(asked, holders).select("seq", F.col("taken").alias(flag))
+    return materialize(requests.join(settled, "seq"))
 
 
 def lifespans(stored: DataFrame, created: DataFrame, deletes: DataFrame | None) -> DataFrame:
@@ -140,22 +101,18 @@ def client_changes(t: Tables) -> ChangeResult:
     r = request_batch(t.change_requests, "client", ["create", "update", "delete"])
     r = jb.with_members(r, "v", CLIENT_FIELDS).drop(*[f"m_{c}" for c in CLIENT_FIELDS])
     writes = F.col("action").isin("create", "update")
-    own = F.when(F.col("action") == "update", F.col("target_id")).otherwise(-F.col("seq"))
 
     def rules(taken: Column = F.col("_tax_taken")):
         return compile_rules([_text_rules("business_name", 3, 100),
                               _text_rules("tax_id", 8, 20).add("unique", taken)])
 
-    passes = F.col("body_ok") & (F.size(rules(F.lit(False))) == 0)
-    r = materialize(claim_unique(r, F.when(writes, jb.string_from(_k("tax_id"), _t("tax_id"))), t.clients,
-                                 F.col("tax_id"), own, passes))
-
-    creates = with_errors(resolve_claims(r.where(F.col("action") == "create"), None, "_tax_taken"), rules())
+    passes = F.col("body_ok") & (~writes | (F.size(rules(F.lit(False))) == 0))
+    r = flag_taken(materialize(r), F.col("action"), F.when(writes, jb.string_from(_k("tax_id"), _t("tax_id"))), passes,
+                   t.clients.select("id", F.col("tax_id").alias("value")), "_tax_taken")
+    r = materialize(with_errors(r, F.when(writes, rules()).otherwise(F.array())))
     base = one_value(t.clients, F.max("id"), "_base")
-    created = materialize(assign_dense_ids(creates.where("accepted"), ["seq"], base, "_base", "id"))
-    updates = with_errors(resolve_claims(r.where(F.col("action") == "update"), created, "_tax_taken"), rules())
-    deletes = with_errors(resolve_claims(r.where(F.col("action") == "delete"), None, "_tax_taken"), F.array())
-    r = materialize(creates.unionByName(updates).unionByName(deletes))
+    created = materialize(assign_dense_ids(r.where(F.col("accepted") & (F.col("action") == "create")), ["seq"],
+                                           base, "_base", "id"))
     ok = r.where("accepted")
     spans = lifespans(t.clients, created, ok.where(F.col("action") == "delete"))
     updates = alive_at(ok.where(F.col("action") == "update"), spans)
@@ -230,7 +187,6 @@ def user_changes(t: Tables) -> ChangeResult:
     act = F.col("action")
     email = jb.string_from(_k("email"), _t("email"))
     claims = (act == "create") | ((act == "patch") & _present("email"))
-    own = F.when(act == "patch", F.col("target_id")).otherwise(-F.col("seq"))
     taken = F.col("_email_taken")
     create_rules = lambda taken: [
         FieldRules("email", True, present=_present("email")).add("type", _k("email") != "string")
@@ -249,18 +205,15 @@ def user_changes(t: Tables) -> ChangeResult:
         FieldRules("role", False, present=_present("role")).add("allowed", not_in(_t("role"), USER_ROLES)),
         FieldRules("active", False, present=_present("active")).add("type", _k("active") != "boolean"),
     ]
-    errors = F.when(act == "create", compile_rules(create_rules(F.lit(False)))).otherwise(
-        compile_rules(patch_rules(F.lit(False))))
-    r = materialize(claim_unique(r, F.when(claims, F.lower(email)), t.users, F.lower(F.col("email")), own,
-                                 F.col("body_ok") & (F.size(errors) == 0)))
-    creates = with_errors(resolve_claims(r.where(act == "create"), None, "_email_taken"),
-                          compile_rules(create_rules(taken)))
+    errors = lambda taken: (F.when(act == "create", compile_rules(create_rules(taken)))
+                            .when(act == "patch", compile_rules(patch_rules(taken))).otherwise(F.array()))
+    kind = F.when(act == "create", "create").otherwise("update")
+    r = flag_taken(materialize(r), kind, F.when(claims, F.lower(email)),
+                   F.col("body_ok") & (F.size(errors(F.lit(False))) == 0),
+                   t.users.select("id", F.lower("email").alias("value")), "_email_taken")
+    r = materialize(with_errors(r, errors(taken)))
     base = one_value(t.users, F.max("id"), "_base")
-    created = materialize(assign_dense_ids(creates.where("accepted"), ["seq"], base, "_base", "id"))
-    patches = with_errors(resolve_claims(r.where(act == "patch"), created, "_email_taken"),
-                          compile_rules(patch_rules(taken)))
-    others = with_errors(resolve_claims(r.where(act == "deactivate"), None, "_email_taken"), F.array())
-    r = materialize(creates.unionByName(patches).unionByName(others))
+    created = materialize(assign_dense_ids(r.where(F.col("accepted") & (act == "create")), ["seq"], base, "_base", "id"))
     spans = lifespans(t.users, created, None)
     edits = r.where(F.col("accepted") & act.isin("patch", "deactivate"))
     applied = materialize(alive_at(edits, spans))
@@ -303,8 +256,8 @@ def item_description_changes(t: Tables) -> ChangeResult:
     entry (the lowest stored id, or the entry an earlier create added);
     otherwise the first such create adds the entry (non-default, its own
     spelling), numbered after the current maximum in ``seq`` order.  A
-    delete removes a stored non-default entry; default entries, unknown
-    ids and repeated deletes are refused.  Running a batch twice adds
+    delete removes a non-default entry, also one that the batch added; default
+    entries, unknown ids and repeated deletes are refused.  Running a batch twice adds
     nothing the second time.
     """
     r = request_batch(t.change_requests, "item_description", ["create", "delete"])
@@ -313,43 +266,36 @@ def item_description_changes(t: Tables) -> ChangeResult:
     r = materialize(with_errors(r, F.when(act == "create", compile_rules([_text_rules("description", 2, 100)]))
                                 .otherwise(F.array())))
     stored = t.item_descriptions.select("id", "description", "is_default", fold("description").alias("_key"))
-    dels = (r.where(F.col("accepted") & (act == "delete"))
-            .join(stored.select(F.col("id").alias("target_id"), "is_default"), "target_id", "left"))
-    first_del = (dels.where(F.col("is_default") == F.lit(False)).groupBy("target_id")
-                 .agg(F.min("seq").alias("_del_seq")))
-    del_out = dels.join(first_del, "target_id", "left").select(
-        "seq", "action", F.coalesce(F.col("_del_seq") == F.col("seq"), F.lit(False)).alias("accepted"),
-        "target_id")
-    del_out = del_out.select("seq", "action", "accepted",
-                             F.when(F.col("accepted"), F.col("target_id")).alias("description_id"),
-                             F.lit(False).alias("created"))
-    stored_life = stored.join(first_del.withColumnRenamed("target_id", "id"), "id", "left")
-    creates = r.where(F.col("accepted") & (act == "create")).select(
-        "seq", _t("description").alias("description"), fold(_t("description")).alias("_key"))
-    matched = (creates.join(stored_life.select(F.col("id").alias("_sid"), "_key", "_del_seq"), "_key")
+    defaults = stored.where("is_default").select(F.col("id").alias("target_id"), F.lit(True).alias("_default"))
+    text = F.when(act == "create", _t("description"))
+    asked = r.join(defaults, "target_id", "left").select(
+        "seq", act.alias("kind"), "target_id", fold(text).alias("value"), text.alias("description"),
+        (F.col("accepted") & ((act == "create") | F.col("_default").isNull())).alias("passes"))
+    asked = materialize(asked)
+    done = materialize(asked.join(settle_claims(asked, stored.select("id", F.col("_key").alias("value"))), "seq"))
+    is_create = F.col("kind") == "create"
+    added = done.where(is_create & F.col("passes") & ~F.col("taken"))
+    removed = done.where(~is_create & F.col("passes") & F.col("alive")).groupBy("id").agg(F.min("seq").alias("_del_seq"))
+    # A text already present is the lowest stored entry still there, or else the latest one added.
+    matched = (done.where(is_create & F.col("passes") & F.col("taken")).select("seq", "value")
+               .join(stored.join(removed, "id", "left").select(F.col("id").alias("_sid"), F.col("_key").alias("value"),
+                                                               "_del_seq"), "value")
                .where(F.col("_del_seq").isNull() | (F.col("seq") < F.col("_del_seq")))
                .groupBy("seq").agg(F.min("_sid").alias("_stored_id")))
-    gone_after = (stored_life.groupBy("_key").agg(
-        F.max(F.coalesce(F.col("_del_seq"), F.lit(None).cast("long"))).alias("_last_del"),
-        F.count_if(F.col("_del_seq").isNull()).alias("_never_deleted")))
-    unmatched = creates.join(matched, "seq", "left_anti").join(gone_after, "_key", "left")
-    first_new = (unmatched.where(F.coalesce(F.col("_never_deleted"), F.lit(0)) == 0)
-                 .groupBy("_key").agg(F.min("seq").alias("seq")))
-    base = one_value(t.item_descriptions, F.max("id"), "_base")
-    added = assign_dense_ids(first_new.join(creates.select("seq", "description"), "seq"), ["seq"],
-                             base, "_base", "new_id")
-    create_out = (creates.join(matched, "seq", "left")
-                  .join(added.select("_key", "new_id", F.col("seq").alias("_new_seq")), "_key", "left")
-                  .select("seq", F.lit("create").alias("action"), F.lit(True).alias("accepted"),
-                          F.coalesce(F.col("_stored_id"), F.col("new_id")).alias("description_id"),
-                          F.coalesce(F.col("_new_seq") == F.col("seq"), F.lit(False)).alias("created")))
-    bad = r.where(~F.col("accepted")).select("seq", "action", F.lit(False).alias("accepted"),
-                                             F.lit(None).cast("long").alias("description_id"),
-                                             F.lit(False).alias("created"))
-    report = create_out.unionByName(del_out).unionByName(bad)
-    table = (t.base("item_descriptions").join(first_del.select(F.col("target_id").alias("id")), "id", "left_anti")
-             .unionByName(added.select(F.col("new_id").alias("id"), "description",
-                                       F.lit(False).alias("is_default"))))
+    new_id = F.when(F.col("passes") & ~F.col("taken"), F.col("id"))
+    creates = (before_each(done.where(is_create & F.col("passes")).withColumn("new_id", new_id), "value", lasts=("new_id",))
+               .join(matched, "seq", "left")
+               .select("seq", F.lit("create").alias("action"), F.lit(True).alias("accepted"),
+                       F.coalesce("new_id", "_stored_id", "before_new_id").alias("description_id"),
+                       F.col("new_id").isNotNull().alias("created")))
+    ok = ~is_create & F.col("passes") & F.col("alive")
+    others = done.where(~is_create | ~F.col("passes")).select(
+        "seq", F.col("kind").alias("action"), ok.alias("accepted"), F.when(ok, F.col("id")).alias("description_id"),
+        F.lit(False).alias("created"))
+    report = creates.unionByName(others)
+    table = (t.base("item_descriptions")
+             .unionByName(added.select("id", "description", F.lit(False).alias("is_default")))
+             .join(removed, "id", "left_anti"))
     return ChangeResult(report, {"item_descriptions": table}, quarantine(r))
 
 

@@ -1,12 +1,16 @@
 """Serial-order rules of the batch changes on small, made-up request logs."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from freightlens.operators.changes import assign_dense_ids
 from freightlens.plans import invoice_changes, party_changes, shipment_changes
+from freightlens.sources.tables import Tables
+from tests import serial
 from tests.batches import bundle, log, table
 
 T0 = dt.datetime(2025, 1, 1)
@@ -150,3 +154,43 @@ def test_only_requests_that_can_pass_claim_a_unique_value(spark):
     t = bundle(spark, requests)
     assert sorted(r.business_name for r in party_changes.client_changes(t).output.collect()) == ["Primero", "Segundo"]
     assert [r.email for r in party_changes.user_changes(t).output.collect()] == ["ana@example.com"]
+
+
+def random_requests(rng, n):
+    """Made-up requests over a few clients, users, texts and unique values, so that they often meet."""
+    good = {"firstname": "Ana", "lastname": "Paz", "role": "contable", "password": "secreto"}
+    out = []
+    for seq in range(1, n + 1):
+        target, value = rng.randrange(1, 9), rng.randrange(4)
+        client = {"business_name": rng.choice(["Uno", "Dos", "x"]), "tax_id": f"3000000001{value}"}
+        user = {"email": f"u{value}@example.com"}
+        out.append((seq, *rng.choice([
+            ("client", "create", None, client), ("client", "update", target, client), ("client", "delete", target, {}),
+            ("user", "create", None, good | user), ("user", "patch", target, user),
+            ("user", "patch", target, user | {"role": "nobody"}),
+            ("item_description", "create", None, {"description": f"texto {value}"}),
+            ("item_description", "delete", target, {})])))
+    return out
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_random_requests_equal_serial_application(spark, tmp_path, seed):
+    requests = log(spark, random_requests(random.Random(seed), 120))
+    tables = {
+        "change_requests": requests,
+        "client_accounts": table(spark, "client_accounts", [
+            {"id": i, "business_name": "Cliente", "tax_id": f"3000000001{i}", "created_at": T0, "updated_at": T0} for i in (1, 2)]),
+        "app_users": table(spark, "app_users", [
+            {"id": i, "email": f"U{i}@example.com", "firstname": "Eva", "lastname": "Sol", "role": "admin", "active": True,
+             "created_at": T0} for i in (1, 2)]),
+        "item_descriptions": table(spark, "item_descriptions", [
+            {"id": 1, "description": "Texto 1", "is_default": True}, {"id": 2, "description": "texto 2", "is_default": False}]),
+    }
+    for name, df in tables.items():
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    t, root = Tables(spark, str(tmp_path)), str(tmp_path)
+    rows = lambda df: sorted(tuple(r) for r in df.collect())
+    cols = ("id", "business_name", "tax_id", "country", "credit_limit", "status", "created_at", "updated_at")
+    assert rows(party_changes.apply_client_changes(t).select(*cols)) == serial.client_changes(root)
+    assert rows(party_changes.apply_user_changes(t)) == serial.user_changes(root)
+    assert rows(party_changes.apply_item_description_changes(t)) == sorted(serial.item_descriptions(root))
