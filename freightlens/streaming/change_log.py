@@ -1,9 +1,9 @@
 """Streaming change log: keep every table current as requests arrive.
 
-Each micro-batch holds new requests of any entity.  A stateful
+The log holds new requests of any entity.  A stateful
 ``dropDuplicates("seq")`` passes each request once, across micro-batches and
-restarts (its state is in the stream's checkpoint).  The batch is replayed
-onto the snapshot the previous epoch published (see
+restarts (its state is in the stream's checkpoint).  What arrived up to the end
+of the log, in whatever order, is one batch.  It is replayed onto the snapshot the previous epoch published (see
 :mod:`freightlens.plans.replay`), into a folder of its own epoch, so a
 retried epoch resumes its own steps instead of applying anything twice.
 The applied ``seq`` values are then recorded for the epoch.
@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from freightlens.plans.replay import _completed_steps, replay_log, table_counts
 from freightlens.session import checkpoint_root, new_run_dir
 from freightlens.streaming.intake import request_stream
-from freightlens.streaming.ledger import completed_epochs, write_epoch
-
+from freightlens.streaming.ledger import apply_in_order, completed_epochs, write_epoch
 
 
 def _last_manifest(spark: SparkSession, state: str, epoch: int) -> dict | None:
@@ -30,10 +29,9 @@ def _last_manifest(spark: SparkSession, state: str, epoch: int) -> dict | None:
 
 
 def _apply_epoch(spark: SparkSession, root: str, state: str, batch: DataFrame, epoch: int) -> None:
-    fresh = batch.checkpoint(eager=True)
     start = _last_manifest(spark, state, epoch)
-    replay_log(spark, root, f"{state}/epochs/{epoch:010d}", requests=fresh, start=start)
-    write_epoch(fresh.select("seq"), f"{state}/applied", epoch)
+    replay_log(spark, root, f"{state}/epochs/{epoch:010d}", requests=batch, start=start)
+    write_epoch(batch.select("seq"), f"{state}/applied", epoch)
 
 
 def run_change_log(spark: SparkSession, root: str, state: str, source: str | None = None,
@@ -41,12 +39,8 @@ def run_change_log(spark: SparkSession, root: str, state: str, source: str | Non
     """Apply every available request; returns the latest published manifest."""
     src = source or f"{root.rstrip('/')}/change_requests.parquet"
     checkpoint_root(spark)
-    query = (request_stream(spark, src, max_files).dropDuplicates(["seq"]).writeStream
-             .foreachBatch(lambda df, epoch: _apply_epoch(spark, root, state, df, epoch))
-             .option("checkpointLocation", f"{state}/_checkpoint")
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    apply_in_order(spark, request_stream(spark, src, max_files).dropDuplicates(["seq"]), state, f"{state}/applied",
+                   lambda df, epoch: _apply_epoch(spark, root, state, df, epoch))
     return _last_manifest(spark, state, 1 << 62)
 
 

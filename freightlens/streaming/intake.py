@@ -3,13 +3,13 @@
 The request log is read as a stream of Parquet files.  A stateful
 ``dropDuplicates("seq")`` keeps only the first copy of each request, also
 across micro-batches and restarts (its state lives in the stream's
-checkpoint).  Each micro-batch is validated with the batch rules, its
-accepted requests are numbered after the highest ids used so far (a
+checkpoint).  What arrived up to the end of the log is validated with the
+batch rules, its accepted requests are numbered after the highest ids used so far (a
 one-row mark written per epoch, so no history is re-read), the new
 shipments, items and documents are appended, rejected requests are
 quarantined and each request's outcome goes to the ledger.  Read to the
-end, the ledger equals the batch intake's report when the log arrives in
-``seq`` order (as one micro-batch always does).
+end, the ledger equals the batch intake's report, in whatever order the
+files of the log arrived.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from freightlens.plans.shipment_changes import ingest_shipment_changes
 from freightlens.session import checkpoint_root, new_run_dir
 from freightlens.sources.schemas import CHANGE_REQUESTS
 from freightlens.sources.tables import Tables
-from freightlens.streaming.ledger import completed_epochs, read_all, write_epoch
+from freightlens.streaming.ledger import apply_in_order, completed_epochs, read_all, write_epoch
 
 OUTCOME = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("request_id", T.StringType()),
@@ -69,8 +69,7 @@ def _previous_marks(spark: SparkSession, root: str, state: str, epoch: int) -> d
 
 def _intake_epoch(spark: SparkSession, root: str, state: str, batch: DataFrame, epoch: int) -> None:
     bases = _previous_marks(spark, root, state, epoch)
-    fresh = batch.checkpoint(eager=True)
-    result = ingest_shipment_changes(Tables(spark, root).replace(change_requests=fresh), id_bases=bases)
+    result = ingest_shipment_changes(Tables(spark, root).replace(change_requests=batch), id_bases=bases)
     marks = None
     for name in APPENDED:
         write_epoch(result.appended[name], f"{state}/{name}", epoch)
@@ -95,12 +94,8 @@ def run_shipment_intake(spark: SparkSession, root: str, state: str, source: str
     stream = (request_stream(spark, src, max_files)
               .where((F.col("entity") == "shipment") & (F.col("action") == "create"))
               .dropDuplicates(["seq"]))
-    query = (stream.writeStream
-             .foreachBatch(lambda df, epoch: _intake_epoch(spark, root, state, df, epoch))
-             .option("checkpointLocation", f"{state}/_checkpoint")
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    apply_in_order(spark, stream, state, f"{state}/marks",
+                   lambda df, epoch: _intake_epoch(spark, root, state, df, epoch))
     return read_all(spark, f"{state}/ledger", OUTCOME)
 
 

@@ -10,6 +10,8 @@ retries and restarts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,3 +45,33 @@ def completed_epochs(spark: SparkSession, folder: str) -> list[int]:
         if name.startswith("epoch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
             out.append(int(name.split("=", 1)[1]))
     return sorted(out)
+
+
+def apply_in_order(spark: SparkSession, requests: DataFrame, state: str, done: str,
+                   apply: Callable[[DataFrame, int], None]) -> None:
+    """Read the stream of ``requests`` to its present end, then apply what arrived as one batch.
+
+    Files may arrive out of ``seq`` order, so micro-batches are only kept at
+    first.  At the end of the log a batch of all that is waiting is fixed and
+    given to ``apply`` with its number; ``apply`` writes that epoch of the
+    folder ``done`` last.  A batch that was interrupted is finished first, with
+    the same requests.  A request that arrives after a batch with higher
+    ``seq`` values was applied comes after that batch.
+    """
+    arrived, batches = f"{state}/arrived", f"{state}/batches"
+
+    def finish() -> None:
+        fixed, finished = completed_epochs(spark, batches), set(completed_epochs(spark, done))
+        for before, last in zip([-1, *fixed], fixed):
+            if last not in finished:
+                rows = spark.read.parquet(arrived).where((F.col("epoch") > before) & (F.col("epoch") <= last))
+                apply(rows.drop("epoch"), last)
+
+    finish()
+    query = (requests.writeStream.foreachBatch(lambda df, epoch: write_epoch(df, arrived, epoch))
+             .option("checkpointLocation", f"{state}/_checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    waiting = completed_epochs(spark, arrived)
+    if waiting and waiting[-1] not in completed_epochs(spark, batches):
+        write_epoch(spark.range(1), batches, waiting[-1])
+    finish()

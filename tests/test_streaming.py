@@ -2,20 +2,24 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from freightlens.plans import shipment_changes
+from freightlens.sources.snapshots import snapshot_tables
 from freightlens.sources.tables import Tables
-from freightlens.streaming import intake
+from freightlens.streaming import change_log, intake
+from tests.batches import log as made_up_log
 
 
-def test_intake_survives_restart_and_matches_batch(spark, data_dir, scratch_dir):
+@pytest.mark.parametrize("first_file", ["part1", "part2"])
+def test_intake_survives_restart_and_matches_batch(spark, data_dir, scratch_dir, first_file):
     root = os.path.join(data_dir, "sf0.001")
     log = spark.read.parquet(os.path.join(root, "change_requests.parquet"))
     src = os.path.join(scratch_dir, "log")
     state = os.path.join(scratch_dir, "state")
     cut = log.agg(F.percentile_approx("seq", 0.5)).first()[0]
-    # The log arrives in two files in seq order; the second half repeats one copy of an earlier seq.
+    # The log arrives in two files, the lower seq values first or last; the second half repeats one copy of an earlier seq.
     log.where(F.col("seq") <= cut).coalesce(1).write.parquet(os.path.join(src, "part1"))
     first = intake.run_shipment_intake(spark, root, state, source=os.path.join(src, "part1"))
     n_first = first.count()
@@ -27,6 +31,8 @@ def test_intake_survives_restart_and_matches_batch(spark, data_dir, scratch_dir)
         for f in os.listdir(os.path.join(src, part)):
             if f.endswith(".parquet"):
                 os.link(os.path.join(src, part, f), os.path.join(both, f"{part}-{f}"))
+                age = 100 if part == first_file else 50
+                os.utime(os.path.join(both, f"{part}-{f}"), (age, age))
     state2 = os.path.join(scratch_dir, "state2")
     intake.run_shipment_intake(spark, root, state2, source=both, max_files=1)
     again = intake.run_shipment_intake(spark, root, state2, source=both, max_files=1)
@@ -35,3 +41,19 @@ def test_intake_survives_restart_and_matches_batch(spark, data_dir, scratch_dir)
     assert len({r[0] for r in got}) == len(got)
     assert got == want
     assert 0 < n_first <= len(want)
+
+
+def test_late_file_does_not_override_a_later_request(spark, data_dir, scratch_dir):
+    root, source = os.path.join(data_dir, "sf0.001"), os.path.join(scratch_dir, "log")
+    target = Tables(spark, root).shipments.agg(F.min("id")).first()[0]
+    os.makedirs(source)
+    for age, (seq, status) in enumerate([(4, "entregado"), (3, "en_transito")], start=1):
+        folder = os.path.join(scratch_dir, f"file{seq}")
+        made_up_log(spark, [(seq, "shipment", "set_status", target, {"status": status})]).coalesce(1).write.parquet(folder)
+        (part,) = [f for f in os.listdir(folder) if f.endswith(".parquet")]
+        os.link(os.path.join(folder, part), os.path.join(source, part))
+        os.utime(os.path.join(source, part), (100 * age, 100 * age))
+    state = os.path.join(scratch_dir, "state")
+    manifest = change_log.run_change_log(spark, root, state, source=source, max_files=1)
+    assert [r.status for r in snapshot_tables(spark, manifest).shipments.where(F.col("id") == target).collect()] == ["entregado"]
+    assert change_log.run_change_log(spark, root, state, source=source, max_files=1) == manifest
