@@ -18,6 +18,10 @@ from freightlens.llm.text import words
 
 # Second-level names under which country registries register domains.
 REGISTRY_NAMES = ("ac", "co", "com", "edu", "gov", "net", "org")
+# Whole words that mark gambling, pill, adult, advertising and spam pages.
+UNWANTED_TERMS = ("ads", "adult", "adserver", "bet", "bets", "betting", "casino", "casinos", "cialis", "escort", "escorts",
+                  "gambling", "jackpot", "malware", "phishing", "pills", "poker", "porn", "porno", "spam", "viagra",
+                  "warez", "xxx")
 
 
 @dataclass(frozen=True)
@@ -114,17 +118,33 @@ def judge(pages: DataFrame, rules: dict[str, str], limits: Reputation = Reputati
     return out.withColumn("verdict", F.coalesce(by_rule, F.when(blocked, "block").otherwise("allow"))).drop("_deviation")
 
 
+def page_text(html: Column) -> Column:
+    """A page without markup, scripts and links."""
+    return F.regexp_replace(html, r"(?is)<(script|style|nav|footer|a)\b.*?</\1\s*>|<[^>]*>", " ")
+
+
 def is_thin(html: Column, min_words: int = 50) -> Column:
     """Whether a page has few words besides markup, scripts and links; NULL without a page."""
-    text = F.regexp_replace(html, r"(?is)<(script|style|nav|footer|a)\b.*?</\1\s*>|<[^>]*>", " ")
-    return F.when(html.isNotNull(), F.size(words(text)) < min_words)
+    return F.when(html.isNotNull(), F.size(words(page_text(html))) < min_words)
+
+
+def is_unwanted(url: Column, html: Column, share: float = 0.02) -> Column:
+    """Whether the address has an unwanted term or the text consists of them to more than ``share``.
+
+    NULL if the address has none and there is no page.
+    """
+    in_url = F.split(F.lower(F.coalesce(url, F.lit(""))), "[^a-z]+")
+    in_text = F.array_remove(F.split(F.lower(page_text(html)), r"\P{L}+"), "")
+    found = F.size(F.filter(in_text, lambda word: word.isin(*UNWANTED_TERMS)))
+    return F.arrays_overlap(in_url, F.array(*map(F.lit, UNWANTED_TERMS))) | F.when(
+        html.isNotNull(), found > share * F.size(in_text))
 
 
 PAGE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def judged_pages(spark, folder: str) -> DataFrame:
-    """Verdict on every page's address; pages with hardly any text count against their host."""
+    """Verdict on every page's address; pages with hardly any text or with unwanted terms count against their host."""
     pages = spark.read.parquet(f"{folder}/pages.parquet")
-    outcomes = store(pages.select("page_id", "url", is_thin(F.col("html")).alias("bad")))
+    outcomes = store(pages.select("page_id", "url", (is_thin(F.col("html")) | is_unwanted(F.col("url"), F.col("html"))).alias("bad")))
     return judge(outcomes, PAGE_RULES).select("page_id", "host", "path", "rule", "verdict", "bad_rate")

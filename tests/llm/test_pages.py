@@ -1,6 +1,7 @@
 """Page reputation and archive fixity on small made-up tables."""
 
 from freightlens.llm import fixity, reputation
+from tests.llm.rows import prose
 
 
 def test_rules_and_reputation(spark):
@@ -16,6 +17,19 @@ def test_rules_and_reputation(spark):
     assert (got[None].host, got[None].path, got["nothing"].host) == ("", "", "")
 
 
+def test_hosts_of_unwanted_pages_are_blocked(spark, scratch_dir):
+    # Made-up pages: one host has an unwanted name, another unwanted texts, the third one such text among many.
+    page = lambda i, more="": f"<p>{prose(i)}</p><p>{more}</p>"
+    rows = [(f"http://big-casino.example.com/en/{i}", page(i)) for i in range(15)]
+    rows += [(f"http://plain.example.com/en/{i}", page(i, "Casino, poker! " * 5)) for i in range(15)]
+    rows += [(f"http://news.example.com/en/{i}", page(i, "casino poker " * 5 * (i == 0))) for i in range(60)]
+    rows += [("http://big-casino.example.com/en/none", None), ("http://news.example.com/en/none", None), (None, None)]
+    pages = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id bigint, url string, html string")
+    pages.write.parquet(f"{scratch_dir}/pages.parquet")
+    got = {(r.host, r.verdict) for r in reputation.judged_pages(spark, scratch_dir).collect()}
+    assert got == {("big-casino.example.com", "block"), ("plain.example.com", "block"), ("news.example.com", "allow"), ("", "allow")}
+
+
 def test_audit_finds_the_damaged_replica(spark):
     # Deliberately damaged copies: b has a changed record, c lacks one.
     rows = [("w", r, 300_000 * i, b"changed" if (r, i) == ("b", 2) else b"%d" % i)
