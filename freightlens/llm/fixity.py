@@ -56,16 +56,24 @@ def differing(nodes: DataFrame, replicas: DataFrame) -> DataFrame:
     return found.join(replicas, "archive").where("a <> b OR n < replicas").select("archive", "node")
 
 
-def audit(records: DataFrame) -> DataFrame:
+def audit(records: DataFrame, expected: DataFrame | None = None) -> DataFrame:
     """Damaged records: ``archive``, ``offset``, ``replica`` and ``state``.
 
+    ``expected`` lists the ``archive`` and ``replica`` of every copy that should
+    exist; without it, each replica seen in the records should hold every
+    archive.  A copy without any record lacks all of them; if no copy of an
+    archive is left, each is reported as ``missing`` with a NULL offset.
+
     A record's true digest is the one that most of the archive's replicas hold.
     ``state`` is ``changed`` or ``missing`` for a replica that departs from it,
     and ``disputed`` for every replica if no digest has a majority.
     """
     tree = store(hash_tree(records))
     at = lambda k: tree.where(F.col("level") == k).drop("level")
-    holders = store(at(LEVELS).select("archive", "replica"))
+    roots = at(LEVELS).select("archive", "replica")
+    if expected is None:
+        expected = roots.select("archive").distinct().crossJoin(roots.select("replica").distinct())
+    holders = store(expected.select("archive", "replica").dropna().union(roots).distinct())
     replicas = holders.groupBy("archive").agg(F.count("*").alias("replicas"))
     wrong = differing(at(LEVELS), replicas)
     for k in range(LEVELS, 0, -1):
@@ -79,5 +87,7 @@ def audit(records: DataFrame) -> DataFrame:
     held = best.join(holders, "archive").join(at(0), ["archive", "node", "replica"], "left")
     state = (F.when(F.col("agreed").isNull(), "disputed").when(F.col("digest").isNull(), "missing")
              .when(F.col("digest") != F.col("agreed"), "changed"))
-    return (held.withColumn("state", state).where("state IS NOT NULL")
-            .select("archive", F.col("node").alias("offset"), "replica", "state"))
+    damaged = (held.withColumn("state", state).where("state IS NOT NULL")
+               .select("archive", F.col("node").alias("offset"), "replica", "state"))
+    lost = holders.join(roots.select("archive").distinct(), "archive", "left_anti")
+    return damaged.union(lost.select("archive", F.lit(None).cast("long"), "replica", F.lit("missing")))

@@ -38,3 +38,17 @@ def test_audit_finds_the_damaged_replica(spark):
     assert {tuple(r) for r in fixity.audit(records).collect()} == {("w", 600_000, "b", "changed"), ("w", 1_500_000, "c", "missing")}
     assert fixity.audit(records.where("replica = 'a'")).count() == 0
     assert fixity.audit(records.limit(0)).count() == 0
+
+
+def test_audit_finds_lost_archives(spark):
+    # Made-up archives: c has lost all of w, and v is gone everywhere.
+    rows = [(w, r, 300_000 * i, b"%d" % i) for w in "uw" for r in "abc" for i in range(3) if (w, r) != ("w", "c")]
+    records = spark.createDataFrame(rows, "archive string, replica string, offset bigint, record binary")
+    lost = {("w", 300_000 * i, "c", "missing") for i in range(3)}
+    assert {tuple(r) for r in fixity.audit(records).collect()} == lost
+    expected = spark.createDataFrame([(w, r) for w in "uvw" for r in "abc"], "archive string, replica string")
+    gone = {("v", None, r, "missing") for r in "abc"}
+    assert {tuple(r) for r in fixity.audit(records, expected).collect()} == lost | gone
+    # With one replica left in the records, only the list tells that the others are gone.
+    alone = fixity.audit(records.where("replica = 'a'"), expected.where("archive = 'u'"))
+    assert {(r.archive, r.state) for r in alone.collect()} == {("u", "disputed")}
