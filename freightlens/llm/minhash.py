@@ -80,6 +80,30 @@ def jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=float)
 
 
+def similarities(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pairs`` of ``first`` and ``leader`` with the Jaccard similarity of their texts."""
+    return (pairs.join(texts, "first").join(texts.toDF("leader", "other"), "leader")
+            .select("first", "leader", jaccard("text", "other").alias("similarity")))
+
+
+def across(compared: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs that can be alike though one text is like the leader of their band and the other is not.
+
+    Texts that ``labels`` already joins to the leader are left out.  One minus
+    the Jaccard similarity is a distance, so by the triangle inequality two
+    texts whose similarities to the leader are further apart than a link
+    allows cannot be alike.
+    """
+    allowed = 1 - SIMILARITY + 1e-9
+    near = compared.where(F.col("similarity") >= SIMILARITY).select("band", "leader", "first", F.col("similarity").alias("s"))
+    far = compared.where((F.col("similarity") < SIMILARITY) & (F.col("similarity") >= 1 - 2 * allowed))
+    far = (far.join(labels.toDF("first", "_own"), "first", "left").join(labels.toDF("leader", "_label"), "leader", "left")
+           .where(~F.col("_own").eqNullSafe(F.col("_label")))
+           .select("band", "leader", F.col("first").alias("_far"), F.col("similarity").alias("t")))
+    return (near.join(far, ["band", "leader"]).where(F.col("s") - F.col("t") <= allowed)
+            .select("first", F.col("_far").alias("leader")).distinct())
+
+
 def copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and ``group``: documents joined by links of at least 0.8 Jaccard similarity.
 
@@ -87,7 +111,8 @@ def copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     start.  In every band the classes with equal values are compared with the
     first of them; those that are not alike form a new set and go on among
     themselves, so that no set of copies is expanded into all of its pairs.
-    Rows without a key are left out.
+    Links between the two parts are looked for at the end (``across``).  Rows
+    without a key are left out.
     """
     rows = docs.where(F.col(key).isNotNull()).select(
         F.col(key).alias("key"), F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("text"))
@@ -100,21 +125,24 @@ def copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)),
                         lambda i: F.xxhash64(i, F.substring(F.col("print"), i * width + 1, F.lit(width))))
     waiting = store(signed.select("first", F.explode(bands).alias("band")))
-    links = None
+    links = compared = None
     while True:
         leaders = waiting.groupBy("band").agg(F.min("first").alias("leader"), F.count("*").alias("n")).where("n > 1")
         pairs = waiting.join(leaders.drop("n"), "band").where("first <> leader")
-        new = pairs.select("first", "leader").distinct()
-        new = (new.join(texts, "first").join(texts.toDF("leader", "other"), "leader")
-               .select("first", "leader", (jaccard("text", "other") >= SIMILARITY).alias("alike")))
-        new = store(new)
+        new = store(similarities(pairs.select("first", "leader").distinct(), texts))
         if new.isEmpty():
             break
-        links = new.where("alike") if links is None else links.union(new.where("alike"))
-        waiting = store(pairs.join(new.where("NOT alike"), ["first", "leader"]).select("first", "band"))
+        alike = new.where(F.col("similarity") >= SIMILARITY).select("first", "leader")
+        judged = store(pairs.join(new, ["first", "leader"]).select("band", "leader", "first", "similarity"))
+        links = alike if links is None else links.union(alike)
+        compared = judged if compared is None else compared.union(judged)
+        waiting = judged.where(F.col("similarity") < SIMILARITY).select("first", "band")
     grouped = classes.withColumn("group", F.col("first"))
     if links is not None:
         labels = connected_components(links, "first", "leader")
+        found = store(similarities(across(compared, labels), texts).where(F.col("similarity") >= SIMILARITY))
+        if not found.isEmpty():
+            labels = connected_components(links.union(found.select("first", "leader")), "first", "leader")
         lowest = labels.groupBy("label").agg(F.min("node").alias("low"))
         grouped = (classes.join(labels.join(lowest, "label"), F.col("first") == F.col("node"), "left")
                    .withColumn("group", F.coalesce("low", "first")))

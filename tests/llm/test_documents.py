@@ -1,6 +1,7 @@
 """Operators over documents, compared with plain Python on small made-up tables with odd rows."""
 
 import os
+import random
 import re
 from collections import Counter
 
@@ -126,6 +127,23 @@ def test_copy_groups_and_likeness(spark):
     assert (minhash.signature(text.encode()) == minhash.signature(text.encode())).all()
 
 
+def test_copy_groups_follow_chains_of_edits(spark):
+    # Made-up texts, each the one before with a word changed.
+    draw, words, rows = random.Random(3), prose(11, 70).split(), []
+    for i in draw.sample(range(40), 40):
+        rows.append((i, " ".join(words), None, None))
+        words[draw.randrange(len(words))] = f"new{i}"
+    sets = {r[0]: set(minhash.shingles(r[1].encode()).tolist()) for r in rows}
+    group = {i: i for i in sets}
+    for a in sets:
+        for b in sets:
+            if len(sets[a] & sets[b]) >= minhash.SIMILARITY * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = {i: low if g == high else g for i, g in group.items()}
+    got = minhash.copy_groups(documents(spark, rows)).collect()
+    assert {r.doc_id: r.group for r in got} == group and len(set(group.values())) < 5
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     assert quality_rules.judge(none).count() == 0
