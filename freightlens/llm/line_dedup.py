@@ -3,8 +3,9 @@
 Two lines are near if leaving out at most one word of each makes them equal.
 The lines' deletion neighbourhoods find such pairs: every line emits the hash
 of itself without each word in turn, and equal hashes meet.  To keep that
-affordable, only lines that share a half with another line emit: of two near
-lines, the first or the last half is the same.
+affordable, only lines that share a third with another line emit: of two near
+lines, the first or the last third is the same, or the middle one is but for
+its place, one word further on.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from freightlens.llm.sizes import join_small, store
 
 # Shorter lines are compared as they are: one word would be too much of them.
 MIN_WORDS = 5
-LINE_FIELDS = "`_id` bigint, `_row` bigint, `_no` int, `_hash` bigint, `_halves` array<bigint>"
+LINE_FIELDS = "`_id` bigint, `_row` bigint, `_no` int, `_hash` bigint, `_thirds` array<bigint>"
 
 
 def digest(words: list[bytes], mark: bytes = b"") -> int:
@@ -31,18 +32,21 @@ def digest(words: list[bytes], mark: bytes = b"") -> int:
     return xxhash.xxh64_intdigest(mark + b" ".join(words)) - (1 << 63)
 
 
-def halves(words: list[bytes]) -> list[int]:
+def thirds(words: list[bytes]) -> list[int]:
     """Keys of which two near lines share one.
 
-    Lines of ``n`` and ``n`` or ``n + 1`` words compare halves of ``n // 2``
-    words, so a line gives its halves for its own length and for one less.
+    Lines of ``n`` and ``n`` or ``n + 1`` words compare their first and last
+    ``n // 3`` words, so a line gives these for its own length and for one less.
+    If both ends differ, one line lacks a word of the first third and the other
+    one of the last, and what lies between is shifted by one word.
     """
     if len(words) < MIN_WORDS:
         return []
     keys = []
     for n in (len(words), len(words) - 1):
-        keys += [digest(words[:n // 2], b"first%d " % n), digest(words[-(n // 2):], b"last%d " % n)]
-    return keys
+        keys += [digest(words[:n // 3], b"first%d " % n), digest(words[-(n // 3):], b"last%d " % n)]
+    n, third = len(words), len(words) // 3
+    return keys + [digest(words[third - shift:n - third - shift], b"middle%d " % n) for shift in (0, 1)]
 
 
 def lines_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,11 +57,11 @@ def lines_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for no, line in enumerate((text.as_py() or b"").split(b"\n")):
                 if words := line.split():
                     ids.append(key), rows.append(row), numbers.append(no)
-                    hashes.append(digest(words)), keys.append(halves(words))
+                    hashes.append(digest(words)), keys.append(thirds(words))
         yield pa.RecordBatch.from_arrays(
             [pa.array(ids, pa.int64()), pa.array(rows, pa.int64()), pa.array(numbers, pa.int32()),
              pa.array(hashes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-            names=["_id", "_row", "_no", "_hash", "_halves"])
+            names=["_id", "_row", "_no", "_hash", "_thirds"])
 
 
 def neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +112,7 @@ def without_lines(texts: pd.Series, removed: pd.Series) -> pd.Series:
 
 def near_repeats(distinct: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     """Hashes of the lines that are near to an earlier, different line."""
-    keys = distinct.select("_hash", F.explode("_halves").alias("_key"))
+    keys = distinct.select("_hash", F.explode("_thirds").alias("_key"))
     shared = (keys.groupBy("_key").agg(F.min("_hash").alias("a"), F.max("_hash").alias("b"))
               .where("a <> b").select("_key"))
     paired = keys.join(store(shared), "_key").select("_hash").distinct()
@@ -143,11 +147,11 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     lines = store(found.mapInArrow(lines_of, LINE_FIELDS))
     place = F.struct(F.col("_id").alias("id"), F.col("_row").alias("row"), F.col("_no").alias("no"))
     distinct = store(lines.groupBy("_hash").agg(F.min(place).alias("_first"), F.count("*").alias("_n"),
-                                                F.min("_halves").alias("_halves")))
+                                                F.min("_thirds").alias("_thirds")))
     near_lines = near_repeats(distinct, docs, text).withColumn("_near", F.lit(True))
     repeated = (distinct.select("_hash", "_first", "_n").join(near_lines, "_hash", "left")
                 .where(F.col("_near") | (F.col("_n") > 1)).drop("_n"))
-    removed = (join_small(lines.drop("_halves"), repeated, "_hash", "inner")
+    removed = (join_small(lines.drop("_thirds"), repeated, "_hash", "inner")
                .where(F.col("_near").isNotNull() | (F.col("_first") != place))
                .groupBy("_row").agg(F.collect_list("_no").alias("_removed")))
     return (join_small(docs, removed, "_row", "left")

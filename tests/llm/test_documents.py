@@ -107,6 +107,24 @@ def test_line_dedup(spark):
     assert line_dedup.is_near(b"a b c d", b"b c d a") and not line_dedup.is_near(b"a b c d", b"a x c y")
 
 
+def test_near_lines_with_shifted_words(spark):
+    # Made-up lines: one lacks a word early, the other one late.
+    rows = [(1, "the report was sent to all members", None, None), (2, "report was sent to all members today", None, None)]
+    got = {r.doc_id: r.lines_removed for r in line_dedup.remove_repeated_lines(documents(spark, rows)).collect()}
+    assert got == {1: 0, 2: 1}
+
+
+def test_near_lines_share_a_key():
+    for n in range(5, 14):
+        line = [b"%d" % i for i in range(n)]
+        for i in range(n):
+            left = line[:i] + line[i + 1:]
+            others = [left] * (n > 5) + [left[:j] + [b"new"] + left[j:] for j in range(n)]
+            for other in others:
+                assert line_dedup.is_near(b" ".join(line), b" ".join(other))
+                assert set(line_dedup.thirds(line)) & set(line_dedup.thirds(other)), (line, other)
+
+
 def test_language_of_held_out_texts(spark):
     # Two made-up languages with different letters.
     other = lambda i: prose(i).translate(str.maketrans("aeiou", "yäöüé"))
