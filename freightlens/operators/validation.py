@@ -50,6 +50,28 @@ def too_long(col: Column | str, n: int) -> Column:
     return F.octet_length(c) > n
 
 
+def too_early(col: Column | str, bound: str) -> Column:
+    """A date or time before ``bound``, an ISO date (its midnight) or date-time."""
+    c = F.col(col) if isinstance(col, str) else col
+    return c < F.lit(bound).cast("timestamp_ntz")
+
+
+def too_late(col: Column | str, bound: str) -> Column:
+    c = F.col(col) if isinstance(col, str) else col
+    return c > F.lit(bound).cast("timestamp_ntz")
+
+
+def too_few(col: Column | str, n: int) -> Column:
+    """An array of under ``n`` elements."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.size(c) < n
+
+
+def too_many(col: Column | str, n: int) -> Column:
+    c = F.col(col) if isinstance(col, str) else col
+    return F.size(c) > n
+
+
 def not_in(col: Column | str, values: Sequence[str]) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return ~c.isin(*values)

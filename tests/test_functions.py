@@ -119,3 +119,11 @@ def test_json_bodies_are_one_value_with_white_space_around(spark):
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
     got = {r.body: r.ok for r in df.withColumn("ok", jsonbody.is_complete_json("body")).collect()}
     assert {k: bool(v) for k, v in got.items()} == bodies
+
+
+def test_bounds_on_dates_and_array_sizes(spark):
+    from freightlens.operators.validation import too_early, too_few, too_late, too_many
+    df = spark.sql("SELECT DATE'2024-03-01' AS d, TIMESTAMP_NTZ'2024-03-01 12:00:00' AS t, array(1, 2) AS a")
+    bounds = [too_early("d", "2024-03-01"), too_early("d", "2024-03-02"), too_late("d", "2024-03-01"), too_late("t", "2024-03-01"),
+              too_few("a", 2), too_few("a", 3), too_many("a", 2), too_many("a", 1)]
+    assert list(df.select(*[c.alias(f"c{i}") for i, c in enumerate(bounds)]).collect()[0]) == [False, True] * 4
