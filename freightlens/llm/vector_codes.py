@@ -22,7 +22,7 @@ PARTS, ENTRIES, ROUNDS, SCALE = 4, 256, 4, 1024
 CELL = 32
 # Scaled components are held within this bound, so that squared distances fit 64 bits.
 LARGEST = 1 << 24
-BLOCK, REMEMBERED = 2048, 1 << 15
+BLOCK, REMEMBERED = 512, 1 << 15
 
 
 class Grid:
@@ -40,11 +40,13 @@ class Grid:
         """
         least = np.zeros((len(cells), len(self.entries)), np.int64)
         most = np.zeros_like(least)
-        for low, entry in zip((cells * self.cell).T, self.entries.T):
-            below = low[:, None] - entry
+        for column, entry in zip(cells.T, self.entries.T):
+            # Few different values occur in a column, so each is compared with the entries once.
+            values, row = np.unique(column, return_inverse=True)
+            below = values[:, None] * self.cell - entry
             above = below + self.cell - 1
-            least += np.maximum(np.maximum(below, -above), 0) ** 2
-            most += np.maximum(np.abs(below), np.abs(above)) ** 2
+            least += (np.maximum(np.maximum(below, -above), 0) ** 2)[row]
+            most += (np.maximum(np.abs(below), np.abs(above)) ** 2)[row]
         return np.packbits(least <= most.min(axis=1, keepdims=True), axis=1)
 
     def nearest(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
