@@ -128,20 +128,6 @@ def overlay(table: DataFrame, changes: DataFrame, key: str = "id",
     return joined.select(*cols)
 
 
-def first_delete_seq(requests: DataFrame, entity: str) -> DataFrame:
-    """``target_id`` and ``_del_seq``: the earliest delete request (with a JSON object body) per target."""
-    d = request_batch(requests, entity, ["delete"]).where("body_ok")
-    return d.groupBy("target_id").agg(F.min("seq").alias("_del_seq"))
-
-
-def not_deleted_before(df: DataFrame, key: str, deletes: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: no delete of ``key`` came earlier (lower ``seq``) than the row's own request."""
-    d = deletes.select(F.col("target_id").alias("_del_target"), "_del_seq")
-    j = df.join(d, df[key] == d["_del_target"], "left")
-    return (j.withColumn(flag, F.col("_del_seq").isNull() | (F.col("seq") < F.col("_del_seq")))
-            .drop("_del_target", "_del_seq"))
-
-
 def request_columns() -> list[str]:
     return ["request_id", "seq", "received_at", "entity", "action", "target_id", "actor_id", "body"]
 

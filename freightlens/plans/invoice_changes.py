@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.functions import jsonbody as jb
-from freightlens.operators.changes import (ChangeResult, assign_dense_ids, first_delete_seq, latest_by_seq,
-                                           materialize, not_deleted_before, one_value, overlay, quarantine,
-                                           request_batch, with_errors)
+from freightlens.operators.changes import (ChangeResult, assign_dense_ids, latest_by_seq, materialize, one_value,
+                                           overlay, quarantine, request_batch, with_errors)
+from freightlens.operators.lifespans import exists_at
 from freightlens.operators.rollups import INVOICE_STATUSES
-from freightlens.operators.validation import (FieldRules, bad_email, compile_rules, flag_exists, not_in,
+from freightlens.operators.validation import (FieldRules, bad_email, compile_rules, not_in,
                                               too_long, too_short)
 from freightlens.params import DEFAULT_PARAMS, ReportParams
 from freightlens.plans.base import as_change_job
@@ -51,14 +51,13 @@ def _explode_lines(r: DataFrame) -> DataFrame:
         jb.number_from(k("k_unit_price"), t("t_unit_price"), MONEY).alias("unit_price"))
 
 
-def ingest_invoice_changes(t: Tables, respect_shipment_deletes: bool = False) -> ChangeResult:
+def ingest_invoice_changes(t: Tables, shipment_spans: DataFrame | None = None) -> ChangeResult:
     """Validate invoice create requests; price, number and append the accepted ones with their lines.
 
     The number is ``F-<year>-<n>``: ``n`` is one plus the invoices already
-    created in the request's year, counting earlier accepted requests.  With
-    ``respect_shipment_deletes`` a shipment deleted by an earlier request of
-    the same log no longer counts as existing (used when the whole log is
-    applied before the deletes are).
+    created in the request's year, counting earlier accepted requests.
+    ``shipment_spans`` has the lifespans of shipments that the same log creates
+    or deletes; an invoice may name a shipment only while it exists.
     """
     r = request_batch(t.change_requests, "invoice", ["create"])
     r = jb.with_members(r, "v", CREATE_FIELDS)
@@ -80,10 +79,7 @@ def ingest_invoice_changes(t: Tables, respect_shipment_deletes: bool = False) ->
                    | F.col("unit_price").isNull()).alias("_bad_lines"),
         F.sum((F.col("quantity") * F.col("unit_price")).cast(MONEY)).alias("_subtotal"))
     r = r.join(line_stats, "seq", "left")
-    r = flag_exists(r, "b_shipment_id", t.shipments, "_ship_known")
-    if respect_shipment_deletes:
-        r = not_deleted_before(r, "b_shipment_id", first_delete_seq(t.change_requests, "shipment"), "_ship_alive")
-        r = r.withColumn("_ship_known", F.col("_ship_known") & F.col("_ship_alive")).drop("_ship_alive")
+    r = exists_at(r, "b_shipment_id", t.shipments, shipment_spans, "_ship_known")
     present = jb.present_kind
     rules = [
         FieldRules("customer", True, present=present(k("customer")))
@@ -137,12 +133,26 @@ def ingest_invoice_changes(t: Tables, respect_shipment_deletes: bool = False) ->
     return ChangeResult(report, tables, quarantine(r), {"invoices": new_invoices, "invoice_items": new_lines})
 
 
-def _last_passing(t: Tables, action: str, field: str, ok) -> tuple[DataFrame, DataFrame]:
-    r = request_batch(t.change_requests, "invoice", [action])
-    r = jb.with_members(r, "v", (field,))
+# The one field that each of these requests sets.
+SETTABLE = {"set_status": "status", "link_accounting": "quickbooks_id"}
+
+
+
+def checked_settings(t: Tables, action: str) -> DataFrame:
+    """The requests of one ``SETTABLE`` action with ``b_value`` and their errors."""
+    field = SETTABLE[action]
+    rule = FieldRules(field, True, present=F.col("b_value").isNotNull())
+    if field == "status":
+        rule.add("allowed", not_in("b_value", INVOICE_STATUSES))
+    else:
+        rule.add("min", F.length("b_value") < 1)
+    r = jb.with_members(request_batch(t.change_requests, "invoice", [action]), "v", (field,))
     r = r.withColumn("b_value", jb.string_from(F.col(f"k_{field}"), F.col(f"t_{field}"))).drop(f"m_{field}")
-    r = with_errors(r, compile_rules([FieldRules(field, True, present=F.col("b_value").isNotNull())
-                                      .add(ok[0], ok[1])]))
+    return with_errors(r, compile_rules([rule]))
+
+
+def _last_passing(t: Tables, action: str) -> tuple[DataFrame, DataFrame]:
+    r, field = checked_settings(t, action), SETTABLE[action]
     existing = t.invoices.select(F.col("id").alias("target_id"))
     passing = r.where("accepted").join(existing, "target_id", "left_semi").select(
         "target_id", "seq", F.col("b_value").alias(field), F.col("received_at").alias("updated_at"))
@@ -151,7 +161,7 @@ def _last_passing(t: Tables, action: str, field: str, ok) -> tuple[DataFrame, Da
 
 def invoice_status_changes(t: Tables) -> ChangeResult:
     """Status changes (the four statuses only); the highest passing ``seq`` wins and stamps ``updated_at``."""
-    r, passing = _last_passing(t, "set_status", "status", ("allowed", not_in("b_value", INVOICE_STATUSES)))
+    r, passing = _last_passing(t, "set_status")
     report = latest_by_seq(passing, "target_id", ["status", "updated_at"], count_as="changes") \
         .withColumnRenamed("target_id", "id")
     return ChangeResult(report, {"invoices": overlay(t.invoices, report.select("id", "status", "updated_at"))},
@@ -160,8 +170,7 @@ def invoice_status_changes(t: Tables) -> ChangeResult:
 
 def accounting_link_changes(t: Tables) -> ChangeResult:
     """Store the external accounting id (a non-empty string) on invoices; no remote call."""
-    r, passing = _last_passing(t, "link_accounting", "quickbooks_id",
-                               ("min", F.length("b_value") < 1))
+    r, passing = _last_passing(t, "link_accounting")
     report = latest_by_seq(passing, "target_id", ["quickbooks_id", "updated_at"]).withColumnRenamed("target_id", "id")
     return ChangeResult(report, {"invoices": overlay(t.invoices, report)}, quarantine(r))
 

@@ -244,7 +244,7 @@ def user_changes(t: Tables) -> ChangeResult:
     rejected = quarantine(r).unionByName(
         unknown.select(*quarantine(r).columns[:-1]).withColumn(
             "errors", F.array(F.struct(F.lit("target_id").alias("field"), F.lit("exists").alias("rule")))))
-    return ChangeResult(out, {"app_users": out}, rejected)
+    return ChangeResult(out, {"app_users": out}, rejected, extra={"lifespans": spans})
 
 
 # ------------------------------------------------------- item vocabulary

@@ -1,13 +1,14 @@
 """Replaying the whole request log onto every table, restartably.
 
-The log is applied entity by entity in dependency order (users and clients
-before the shipments that name them, shipments before the invoices that
-name them).  Each step is one batch change over the tables the previous
-step published; its changed tables are written as a new snapshot with a
-manifest, and the next step reads them back, which both cuts the lineage
-and makes the run restartable: a rerun over the same warehouse finds the
-last finished step and continues after it.  The last manifest names one
-consistent snapshot of every table.
+All requests take effect in the order of their ``seq``, whatever they are
+about.  Entities depend on each other one way only (shipments name users,
+subclients name clients, invoices name shipments), so each entity's requests
+are one batch over its own timeline, and later batches are told from which
+request to which other one the rows they name exist.  Each step's changed
+tables are written as a new snapshot with a manifest, and the next step reads
+them back, which both cuts the lineage and makes the run restartable: a rerun
+over the same warehouse finds the last finished step and continues after it.
+The last manifest names one consistent snapshot of every table.
 """
 
 from __future__ import annotations
@@ -18,57 +19,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.operators.changes import ChangeResult
-from freightlens.plans import invoice_changes as inv
 from freightlens.plans import party_changes as party
-from freightlens.plans import shipment_changes as ship
+from freightlens.plans.invoice_log import apply_invoice_log
+from freightlens.plans.shipment_log import apply_shipment_log
 from freightlens.session import checkpoint_root
 from freightlens.sources.schemas import MUTABLE_TABLES
 from freightlens.sources.snapshots import _list_manifests, _read_text, publish, snapshot_tables
 from freightlens.sources.tables import Tables
 
 # Steps in application order: (name, batch change over the tables so far and
-# the results of earlier steps).  Steps that depend on another entity's
-# deletes look at the delete requests' ``seq`` so that, as in serial
-# application, a row deleted later in the log still counts before that.
+# the lifespans that earlier steps found).
 Step = Callable[[Tables, dict], ChangeResult]
 STEPS: list[tuple[str, Step]] = [
     ("users", lambda t, done: party.user_changes(t)),
     ("clients", lambda t, done: party.client_changes(t)),
     ("subclients", lambda t, done: party.subclient_changes(t, done.get("client_lifespans"))),
     ("item_descriptions", lambda t, done: party.item_description_changes(t)),
-    ("shipment_creates", lambda t, done: ship.ingest_shipment_changes(t)),
-    ("shipment_updates_and_status", lambda t, done: ship.apply_shipment_update_changes(t, with_status_changes=True)),
-    ("document_attachments", lambda t, done: ship.attach_document_changes(t, respect_deletes=True)),
-    ("document_deletes", lambda t, done: ship.delete_document_changes(t)),
-    ("invoice_creates", lambda t, done: inv.ingest_invoice_changes(t, respect_shipment_deletes=True)),
-    ("shipment_deletes", lambda t, done: ship.delete_shipment_changes(t)),
-    ("invoice_status", lambda t, done: inv.invoice_status_changes(t)),
-    ("accounting_links", lambda t, done: inv.accounting_link_changes(t)),
-    ("invoice_deletes", lambda t, done: inv.invoice_delete_changes(t)),
+    ("shipments", lambda t, done: apply_shipment_log(t, done.get("user_lifespans"))),
+    ("invoices", lambda t, done: apply_invoice_log(t, done.get("shipment_lifespans"))),
 ]
 
-# The (entity, action) pairs each step consumes; a batch without any of them
-# leaves the step's tables as they are, so the step is not run.
-STEP_REQUESTS: dict[str, tuple[tuple[str, str], ...]] = {
-    "users": (("user", "create"), ("user", "patch"), ("user", "deactivate")),
-    "clients": (("client", "create"), ("client", "update"), ("client", "delete")),
-    "subclients": (("subclient", "create"),),
-    "item_descriptions": (("item_description", "create"), ("item_description", "delete")),
-    "shipment_creates": (("shipment", "create"),),
-    "shipment_updates_and_status": (("shipment", "update"), ("shipment", "set_status")),
-    "document_attachments": (("shipment", "attach_documents"), ("shipment", "attach_pod")),
-    "document_deletes": (("document", "delete"),),
-    "invoice_creates": (("invoice", "create"),),
-    "shipment_deletes": (("shipment", "delete"),),
-    "invoice_status": (("invoice", "set_status"),),
-    "accounting_links": (("invoice", "link_accounting"),),
-    "invoice_deletes": (("invoice", "delete"),),
+# The entities whose requests each step applies; without any of them the step
+# leaves its tables as they are and is not run.
+STEP_ENTITIES = {
+    "users": ("user",), "clients": ("client",), "subclients": ("subclient",), "item_descriptions": ("item_description",),
+    "shipments": ("shipment", "document"), "invoices": ("invoice",),
 }
 
 
-def requested_kinds(log: DataFrame) -> set[tuple[str, str]]:
-    """The distinct (entity, action) pairs of a request log (a handful of rows)."""
-    return {(r.entity, r.action) for r in log.select("entity", "action").distinct().collect()}
+def requested_entities(log: DataFrame) -> set[str]:
+    """Which of the known entities a request log is about."""
+    known = [e for entities in STEP_ENTITIES.values() for e in entities]
+    return {r.entity for r in log.where(F.col("entity").isin(known)).select("entity").distinct().collect()}
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -116,11 +98,11 @@ def replay_log(spark: SparkSession, root: str, warehouse: str,
         t = snapshot_tables(spark, manifest)
     log = requests if requests is not None else base.change_requests
     t = t.replace(change_requests=log)
-    present = requested_kinds(log)
+    present = requested_entities(log)
     carried: dict = {}
     for k, (name, step) in enumerate(STEPS):
         folder = f"{warehouse.rstrip('/')}/_carried/{name}"
-        if k > done and not present.intersection(STEP_REQUESTS[name]):
+        if k > done and not present.intersection(STEP_ENTITIES[name]):
             continue
         if k <= done:
             if _exists(spark, folder):

@@ -189,47 +189,54 @@ def _valid_date(v) -> bool:
         return False
 
 
+def invoice_lines(b: dict | None, shipments) -> list[tuple] | None:
+    """The lines (text, quantity, price, amount) of an invoice create request, or None if it breaks a rule."""
+    from decimal import ROUND_HALF_UP, Decimal
+    money = lambda v: Decimal(str(v).strip()).quantize(Decimal("0.01"), ROUND_HALF_UP)
+    if b is None:
+        return None
+    c = b.get("customer")
+    ok = isinstance(c, str) and 3 <= nbytes(c) <= 100
+    ok &= _valid_date(b.get("issue_date")) and _valid_date(b.get("due_date"))
+    items = as_list(b.get("items")) if b.get("items") is not None else None
+    ok &= bool(items)
+    lines = []
+    for e in items or []:
+        q = e.get("quantity") if isinstance(e, dict) else None
+        p = e.get("unit_price") if isinstance(e, dict) else None
+        good = isinstance(e, dict) and e.get("description") is not None and is_num(p) and (
+            (isinstance(q, int) and not isinstance(q, bool)) or (isinstance(q, str) and INTEGER.match(q)))
+        ok &= bool(good)
+        if good:
+            quantity = int(str(q).strip())
+            lines.append((e["description"], quantity, money(p), money(quantity * money(p))))
+    email = b.get("customer_email")
+    if email is not None:
+        ok &= isinstance(email, str) and bool(EMAIL.match(email))
+    sid = b.get("shipment_id")
+    if sid is not None:
+        ok &= is_num(sid) and float(sid) >= 1 and float(sid).is_integer() and int(float(sid)) in shipments
+    return lines if ok else None
+
+
 def ingest_invoices(root: str) -> list[tuple]:
     from collections import Counter
-    from decimal import ROUND_HALF_UP, Decimal
-    cents = Decimal("0.01")
+    from decimal import Decimal
     ships = {s["id"] for s in load(root, "shipments")}
     invoices = load(root, "invoices")
     next_id = max(i["id"] for i in invoices)
     per_year = Counter(i["created_at"].year for i in invoices)
     out = []
     for r in requests(root, "invoice", ("create",)):
-        b = body(r)
-        ok = b is not None
-        lines = []
-        if ok:
-            c = b.get("customer")
-            ok &= isinstance(c, str) and 3 <= nbytes(c) <= 100
-            ok &= _valid_date(b.get("issue_date")) and _valid_date(b.get("due_date"))
-            items = as_list(b.get("items")) if b.get("items") is not None else None
-            ok &= bool(items)
-            for e in items or []:
-                q = e.get("quantity") if isinstance(e, dict) else None
-                p = e.get("unit_price") if isinstance(e, dict) else None
-                good = isinstance(e, dict) and e.get("description") is not None and is_num(p) and (
-                    (isinstance(q, int) and not isinstance(q, bool)) or (isinstance(q, str) and INTEGER.match(q)))
-                ok &= bool(good)
-                if good:
-                    lines.append(int(str(q).strip()) * Decimal(str(p).strip()).quantize(cents, ROUND_HALF_UP))
-            email = b.get("customer_email")
-            if email is not None:
-                ok &= isinstance(email, str) and bool(EMAIL.match(email))
-            sid = b.get("shipment_id")
-            if sid is not None:
-                ok &= is_num(sid) and float(sid) >= 1 and float(sid).is_integer() and int(float(sid)) in ships
-        if ok:
-            next_id += 1
-            year = r["received_at"].year
-            per_year[year] += 1
-            sub = sum(x.quantize(cents, ROUND_HALF_UP) for x in lines)
-            out.append((r["seq"], True, next_id, f"F-{year}-{per_year[year]:04d}", sub, Decimal("0.00"), sub))
-        else:
+        lines = invoice_lines(body(r), ships)
+        if lines is None:
             out.append((r["seq"], False, None, None, None, None, None))
+            continue
+        next_id += 1
+        year = r["received_at"].year
+        per_year[year] += 1
+        sub = sum(x[3] for x in lines)
+        out.append((r["seq"], True, next_id, f"F-{year}-{per_year[year]:04d}", sub, Decimal("0.00"), sub))
     return out
 
 
@@ -281,8 +288,11 @@ def _client_values(b: dict) -> dict:
     return row
 
 
-def client_changes(root: str) -> list[tuple]:
-    """The client table after applying the requests one at a time."""
+def client_changes(root: str, moves: list | None = None) -> list[tuple]:
+    """The client table after applying the requests one at a time.
+
+    ``moves`` receives (seq, id, whether it exists from then on) for each create and delete.
+    """
     clients = {c["id"]: c for c in load(root, "client_accounts")}
     next_id = max(clients)
     for r in requests(root, "client", ("create", "update", "delete")):
@@ -291,6 +301,8 @@ def client_changes(root: str) -> list[tuple]:
             continue
         if r["action"] == "delete":
             clients.pop(r["target_id"], None)
+            if moves is not None:
+                moves.append((r["seq"], r["target_id"], False))
             continue
         bn, tax = b.get("business_name"), b.get("tax_id")
         if not (isinstance(bn, str) and 3 <= nbytes(bn) <= 100 and isinstance(tax, str) and 8 <= nbytes(tax) <= 20):
@@ -302,6 +314,8 @@ def client_changes(root: str) -> list[tuple]:
             next_id += 1
             clients[next_id] = {"id": next_id, **_client_values(b), "created_at": r["received_at"],
                                 "updated_at": r["received_at"]}
+            if moves is not None:
+                moves.append((r["seq"], next_id, True))
         elif own in clients:
             clients[own] = {"id": own, **_client_values(b), "created_at": clients[own]["created_at"],
                             "updated_at": r["received_at"]}
@@ -318,8 +332,8 @@ def normalize_name(s: str) -> str:
     return "".join(out)
 
 
-def user_changes(root: str) -> list[tuple]:
-    """The user table after applying the requests one at a time."""
+def user_changes(root: str, moves: list | None = None) -> list[tuple]:
+    """The user table after applying the requests one at a time; ``moves`` as in :func:`client_changes`."""
     users = {u["id"]: dict(u) for u in load(root, "app_users")}
     next_id = max(users)
     roles = ("admin", "transportista", "contable")
@@ -344,6 +358,8 @@ def user_changes(root: str) -> list[tuple]:
                 users[next_id] = {"id": next_id, "email": b["email"], "firstname": normalize_name(b["firstname"]),
                                   "lastname": normalize_name(b["lastname"]), "role": b["role"], "active": True,
                                   "created_at": r["received_at"]}
+                if moves is not None:
+                    moves.append((r["seq"], next_id, True))
         elif r["action"] == "deactivate":
             if tid in users:
                 users[tid]["active"] = False
