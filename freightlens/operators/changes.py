@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -139,10 +140,23 @@ def quarantine(df: DataFrame) -> DataFrame:
 
 @dataclass
 class ChangeResult:
-    """What a batch change produces: its report, the new tables and the rejects."""
+    """What a batch change produces: its report, the new tables and the rejects.
+
+    For a table in ``removed`` or ``appended`` only the difference is stored:
+    the keys of rows that go (frames of one column, ``id`` or a parent's id) and
+    the rows that come, which may be new versions of rows that go.
+    """
 
     output: DataFrame
     tables: dict[str, DataFrame] = field(default_factory=dict)
     rejected: DataFrame | None = None
     appended: dict[str, DataFrame] = field(default_factory=dict)
     extra: dict[str, DataFrame] = field(default_factory=dict)
+    removed: dict[str, list[DataFrame]] = field(default_factory=dict)
+
+    def touching(self, table: str, *ids: DataFrame) -> "ChangeResult":
+        """Note that only rows of ``table`` with these ids changed, came or went."""
+        touched = reduce(DataFrame.union, ids).distinct()
+        self.removed[table] = [touched]
+        self.appended[table] = self.tables[table].join(touched, "id", "left_semi")
+        return self

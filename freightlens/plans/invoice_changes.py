@@ -164,15 +164,16 @@ def invoice_status_changes(t: Tables) -> ChangeResult:
     r, passing = _last_passing(t, "set_status")
     report = latest_by_seq(passing, "target_id", ["status", "updated_at"], count_as="changes") \
         .withColumnRenamed("target_id", "id")
-    return ChangeResult(report, {"invoices": overlay(t.invoices, report.select("id", "status", "updated_at"))},
-                        quarantine(r))
+    rows = overlay(t.invoices, report.select("id", "status", "updated_at"))
+    return ChangeResult(report, {"invoices": rows}, quarantine(r)).touching("invoices", report.select("id"))
 
 
 def accounting_link_changes(t: Tables) -> ChangeResult:
     """Store the external accounting id (a non-empty string) on invoices; no remote call."""
     r, passing = _last_passing(t, "link_accounting")
     report = latest_by_seq(passing, "target_id", ["quickbooks_id", "updated_at"]).withColumnRenamed("target_id", "id")
-    return ChangeResult(report, {"invoices": overlay(t.invoices, report)}, quarantine(r))
+    return (ChangeResult(report, {"invoices": overlay(t.invoices, report)}, quarantine(r))
+            .touching("invoices", report.select("id")))
 
 
 def invoice_delete_changes(t: Tables) -> ChangeResult:
@@ -188,7 +189,8 @@ def invoice_delete_changes(t: Tables) -> ChangeResult:
     tables = {"invoices": t.invoices.join(targets, "id", "left_anti").select(*columns("invoices")),
               "invoice_items": t.invoice_items.join(targets.select(F.col("id").alias("invoice_id")),
                                                     "invoice_id", "left_anti")}
-    return ChangeResult(report, tables, quarantine(r))
+    return ChangeResult(report, tables, quarantine(r), removed={
+        "invoices": [targets], "invoice_items": [targets.select(F.col("id").alias("invoice_id"))]})
 
 
 def ingest_invoice_requests(t: Tables, p: ReportParams = DEFAULT_PARAMS) -> DataFrame:

@@ -61,5 +61,8 @@ def apply_invoice_log(t: Tables, shipment_spans: DataFrame | None = None) -> Cha
     report = (outcome.join(numbers.withColumnRenamed("id", "invoice_id"), "invoice_id", "left")
               .withColumn("invoice_number", F.col("_number")).select(outcome.columns))
     rejected = reduce(DataFrame.unionByName, [made.rejected, *map(quarantine, [*checked, deletes])])
-    return ChangeResult(report, {"invoices": rows.select(columns("invoices")),
-                                 "invoice_items": lines.select(columns("invoice_items"))}, rejected)
+    gone = removed.select(F.col("id").alias("invoice_id"))
+    result = ChangeResult(report, {"invoices": rows.select(columns("invoices")), "invoice_items": lines.select(columns("invoice_items"))},
+                          rejected, {"invoice_items": made.appended["invoice_items"].join(gone, "invoice_id", "left_anti")},
+                          removed={"invoice_items": [gone]})
+    return result.touching("invoices", new.select("id"), removed.select("id"), last.select("id"))

@@ -133,7 +133,8 @@ def client_changes(t: Tables) -> ChangeResult:
                      (F.when(F.col("_hit").isNotNull(), F.col("_u_at")).otherwise(F.col(c)).alias(c)
                       if c == "updated_at" else F.col(c))
                      for c in columns("client_accounts")])
-    return ChangeResult(out, {"client_accounts": out}, quarantine(r), extra={"lifespans": spans})
+    result = ChangeResult(out, {"client_accounts": out}, quarantine(r), extra={"lifespans": spans})
+    return result.touching("client_accounts", last.select("id"), created.select("id"), spans.where("end IS NOT NULL").select("id"))
 
 
 # ------------------------------------------------------------- subclients
@@ -244,7 +245,8 @@ def user_changes(t: Tables) -> ChangeResult:
     rejected = quarantine(r).unionByName(
         unknown.select(*quarantine(r).columns[:-1]).withColumn(
             "errors", F.array(F.struct(F.lit("target_id").alias("field"), F.lit("exists").alias("rule")))))
-    return ChangeResult(out, {"app_users": out}, rejected, extra={"lifespans": spans})
+    return (ChangeResult(out, {"app_users": out}, rejected, extra={"lifespans": spans})
+            .touching("app_users", merged.select("id"), created.select("id")))
 
 
 # ------------------------------------------------------- item vocabulary

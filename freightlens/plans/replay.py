@@ -126,7 +126,8 @@ def table_counts(spark: SparkSession, manifest: dict) -> DataFrame:
     t = snapshot_tables(spark, manifest)
     frames = [t.get(name).agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(name).alias("table"), "rows",
-                      F.lit(loc if isinstance(loc, str) else ";".join(loc)).alias("location"))
+                      F.lit(loc if isinstance(loc, str) else ";".join(x if isinstance(x, str) else x["removed"] for x in loc))
+                      .alias("location"))
               for name, loc in sorted(manifest["tables"].items())]
     out = frames[0]
     for f in frames[1:]:

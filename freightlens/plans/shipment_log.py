@@ -89,8 +89,8 @@ def final_shipments(t: Tables, log: ShipmentLog, gone: DataFrame) -> DataFrame:
     return rows.select(*[new.get(c, F.col(c)).alias(c) for c in columns("shipments")])
 
 
-def final_items(t: Tables, log: ShipmentLog, gone: DataFrame) -> DataFrame:
-    """The items after the log: those of the last request that brought items, or else the stored ones."""
+def new_items(t: Tables, log: ShipmentLog) -> tuple[DataFrame, DataFrame]:
+    """The items of the last request that brought some for each shipment, and the ids of these shipments."""
     keys = ["shipment_id", "seq"]
     bodies = (log.created.withColumn("shipment_id", F.col("id"))
               .unionByName(log.updates.withColumn("shipment_id", F.col("target_id")), allowMissingColumns=True))
@@ -98,13 +98,11 @@ def final_items(t: Tables, log: ShipmentLog, gone: DataFrame) -> DataFrame:
     numbered = assign_dense_ids(explode_items(brought, keys), ["seq", "pos"],
                                 one_value(t.shipment_items, F.max("id"), "_base"), "_base", "id")
     last = brought.groupBy("shipment_id").agg(F.max("seq").alias("seq"))
-    kept = t.base("shipment_items").join(last, "shipment_id", "left_anti")
-    return (kept.unionByName(numbered.join(last, keys, "left_semi").select(columns("shipment_items")))
-            .join(gone.withColumnRenamed("id", "shipment_id"), "shipment_id", "left_anti").select(columns("shipment_items")))
+    return numbered.join(last, keys, "left_semi").select(columns("shipment_items")), last.select("shipment_id")
 
 
-def final_documents(t: Tables, log: ShipmentLog, gone: DataFrame, deletes: DataFrame) -> DataFrame:
-    """The documents after the log, without those deleted by their own request or with their shipment."""
+def new_documents(t: Tables, log: ShipmentLog, deletes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that requests brought, and the ids of those (stored ones too) deleted by their own request."""
     keys = ["shipment_id", "seq", "received_at"]
     attached = log.attachments.withColumn("shipment_id", F.col("target_id"))
     is_pod = F.col("action") == "attach_pod"
@@ -116,8 +114,7 @@ def final_documents(t: Tables, log: ShipmentLog, gone: DataFrame, deletes: DataF
     deleted = log_lifespans(numbered, deletes.where("accepted")).where("end IS NOT NULL").select("id")
     new = numbered.select("id", "shipment_id", "name", F.col("path").alias("file_content"), "document_type",
                           F.col("received_at").alias("created_at"))
-    return (t.base("shipment_documents").unionByName(new).join(deleted, "id", "left_anti")
-            .join(gone.withColumnRenamed("id", "shipment_id"), "shipment_id", "left_anti").select(columns("shipment_documents")))
+    return new.join(deleted, "id", "left_anti"), deleted
 
 
 def apply_shipment_log(t: Tables, user_spans: DataFrame | None = None) -> ChangeResult:
@@ -125,15 +122,23 @@ def apply_shipment_log(t: Tables, user_spans: DataFrame | None = None) -> Change
     log = read_shipment_log(t, user_spans)
     deletes = with_errors(request_batch(t.change_requests, "document", ["delete"]), F.array())
     gone = log.spans.where("end IS NOT NULL").select("id")
-    tables = {"shipments": final_shipments(t, log, gone), "shipment_items": final_items(t, log, gone),
-              "shipment_documents": final_documents(t, log, gone, deletes)}
+    parents = gone.select(F.col("id").alias("shipment_id"))
+    items, replaced = new_items(t, log)
+    documents, deleted = new_documents(t, log, deletes)
+    appended = {"shipment_items": items.join(parents, "shipment_id", "left_anti"),
+                "shipment_documents": documents.join(parents, "shipment_id", "left_anti")}
+    removed = {"shipment_items": [replaced.union(parents)], "shipment_documents": [deleted, parents]}
+    tables = {name: reduce(lambda rows, keys: rows.join(keys, keys.columns[0], "left_anti"), removed[name], t.base(name))
+              .select(columns(name)).unionByName(new.select(columns(name))) for name, new in appended.items()}
+    tables["shipments"] = final_shipments(t, log, gone)
     report = log.created.select("seq", "action", F.col("id").alias("shipment_id"))
     for batch, action in ((log.updates, F.col("action")), (log.statuses, F.lit("set_status")), (log.attachments, F.col("action"))):
         report = report.unionByName(batch.select("seq", action.alias("action"), F.col("target_id").alias("shipment_id")))
     report = report.unionByName(log.spans.where("end IS NOT NULL").select(
         F.col("end").alias("seq"), F.lit("delete").alias("action"), F.col("id").alias("shipment_id")))
     rejected = reduce(DataFrame.unionByName, map(quarantine, [*log.requests, deletes]))
-    return ChangeResult(report, tables, rejected, extra={"lifespans": log.spans})
+    result = ChangeResult(report, tables, rejected, appended, {"lifespans": log.spans}, removed)
+    return result.touching("shipments", report.select(F.col("shipment_id").alias("id")))
 
 
 def status_history(t: Tables, user_spans: DataFrame | None = None) -> DataFrame:

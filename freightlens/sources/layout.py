@@ -20,8 +20,12 @@ def month_column(col: str) -> str:
     return f"{col}_month"
 
 
+def with_month(df: DataFrame, col: str) -> DataFrame:
+    """``df`` with the month column of ``col``."""
+    return df.withColumn(month_column(col), F.date_format(F.col(col), "yyyy-MM"))
+
+
 def write_by_month(df: DataFrame, location: str, col: str, mode: str = "errorifexists") -> str:
     """Write ``df`` partitioned by the month of ``col`` (a new folder by default)."""
-    (df.withColumn(month_column(col), F.date_format(F.col(col), "yyyy-MM"))
-     .write.mode(mode).partitionBy(month_column(col)).parquet(location))
+    with_month(df, col).write.mode(mode).partitionBy(month_column(col)).parquet(location)
     return location

@@ -16,8 +16,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from freightlens.operators.changes import ChangeResult
-from freightlens.sources.schemas import SCHEMAS
-from freightlens.sources.tables import Tables
+from freightlens.sources.layout import PARTITIONED_BY, month_column, with_month, write_by_month
+from freightlens.sources.schemas import MUTABLE_TABLES, SCHEMAS
+from freightlens.sources.tables import Tables, read_table
+
+# Where a table lies: one folder, or layers (see read_locations).
+Layers = str | list[str | dict[str, str]]
 
 
 def _fs(spark: SparkSession, path: str):
@@ -70,17 +74,16 @@ def latest_manifest(spark: SparkSession, warehouse: str) -> dict | None:
 
 
 def publish(result: ChangeResult, warehouse: str, label: str,
-            base_tables: dict[str, str | list[str]] | None = None,
+            base_tables: dict[str, Layers] | None = None,
             applied: dict[str, list[str]] | None = None) -> dict:
     """Write the result's tables, rejects and report, then a manifest naming them.
 
-    A table that only gained rows (``result.appended``) is published as its
-    previous folders plus one new folder holding just the new rows, so an
-    append never rewrites the table; a table with changed or removed rows is
-    written whole to a new folder.  :func:`compact` joins the folders of
-    tables that were appended to often.  ``base_tables`` maps table names to their
-    current folder(s), so the manifest describes the whole database.
-    Returns the manifest.
+    A table for which the result names the rows that go or come is published
+    as its previous layers plus a folder with the keys of the rows that go and
+    one with the rows that come, so a change leaves all stored files alone; any
+    other table is written whole.  :func:`compact` merges the layers of tables
+    that changed often.  ``base_tables`` maps table names to their current
+    layers, so the manifest describes the whole database.  Returns the manifest.
     """
     spark = result.output.sparkSession
     run = f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
@@ -90,12 +93,19 @@ def publish(result: ChangeResult, warehouse: str, label: str,
         loc = f"{root}/{name}/snapshot-{run}"
         cols = [f.name for f in SCHEMAS[name].fields]
         previous = locations.get(name)
-        if name in result.appended and previous is not None:
-            result.appended[name].select(cols).write.mode("errorifexists").parquet(loc)
-            locations[name] = (list(previous) if isinstance(previous, list) else [previous]) + [loc]
-        else:
+        if previous is None or not (name in result.appended or name in result.removed):
             df.select(cols).write.mode("errorifexists").parquet(loc)
             locations[name] = loc
+            continue
+        layers = list(previous) if isinstance(previous, list) else [previous]
+        for k, keys in enumerate(result.removed.get(name, [])):
+            hidden = f"{root}/{name}/removed-{run}-{k}"
+            keys.distinct().write.mode("errorifexists").parquet(hidden)
+            layers.append({"removed": hidden, "key": keys.columns[0]})
+        if name in result.appended:
+            result.appended[name].select(cols).write.mode("errorifexists").parquet(loc)
+            layers.append(loc)
+        locations[name] = layers
     extra = {}
     if result.rejected is not None:
         loc = f"{root}/_quarantine/{label}-{run}"
@@ -109,16 +119,28 @@ def publish(result: ChangeResult, warehouse: str, label: str,
     return manifest
 
 
-def read_locations(spark: SparkSession, table: str, locations: str | list[str]) -> DataFrame:
-    """A table stored in one folder or in layered folders (a base plus appended rows)."""
-    from freightlens.sources.tables import read_table
+def read_locations(spark: SparkSession, table: str, locations: Layers) -> DataFrame:
+    """A table stored in one folder or in layers.
+
+    Layers apply in order: a folder adds its rows, and ``{"removed": folder,
+    "key": column}`` hides those rows of earlier layers whose ``column`` the
+    folder lists.  If one layer is partitioned by month, all have its month
+    column, so that period filters keep skipping months.
+    """
     if isinstance(locations, str):
         return read_table(spark, table, locations)
-    cols = [f.name for f in SCHEMAS[table].fields]
-    frames = [read_table(spark, table, loc).select(cols) for loc in locations]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
+    day = PARTITIONED_BY.get(table)
+    frames = [loc if isinstance(loc, dict) else read_table(spark, table, loc) for loc in locations]
+    by_month = any(month_column(day) in f.columns for f in frames if not isinstance(f, dict)) if day else False
+    out = None
+    for layer in frames:
+        if isinstance(layer, dict):
+            out = out.join(spark.read.parquet(layer["removed"]), layer["key"], "left_anti").select(out.columns)
+            continue
+        if by_month and month_column(day) not in layer.columns:
+            layer = with_month(layer, day)
+        cols = [f.name for f in SCHEMAS[table].fields] + [month_column(day)] * by_month
+        out = layer.select(cols) if out is None else out.unionByName(layer.select(cols))
     return out
 
 
@@ -128,6 +150,14 @@ def snapshot_tables(spark: SparkSession, manifest: dict) -> Tables:
     return Tables(spark, None, **frames)
 
 
+def current_tables(spark: SparkSession, root: str, warehouse: str) -> tuple[Tables, dict]:
+    """The tables of the latest snapshot in ``warehouse``, or those under ``root`` if it has none, and its manifest."""
+    base, manifest = Tables(spark, root), latest_manifest(spark, warehouse)
+    if manifest is None:
+        return base, {"tables": {name: base.path(name) for name in MUTABLE_TABLES}, "applied": {}}
+    return snapshot_tables(spark, manifest), manifest
+
+
 def run_change(spark: SparkSession, root: str, change, warehouse: str, label: str) -> dict:
     """Apply a batch change to the latest snapshot in ``warehouse`` (or the tables under ``root``) and publish.
 
@@ -136,28 +166,20 @@ def run_change(spark: SparkSession, root: str, change, warehouse: str, label: st
     ``seq`` values already applied under ``label``, and a later run leaves
     those requests out, so running a job twice adds nothing.
     """
-    base = Tables(spark, root)
-    current = latest_manifest(spark, warehouse)
-    applied = dict((current or {}).get("applied", {}))
-    requests = base.change_requests
+    t, current = current_tables(spark, root, warehouse)
+    log = Tables(spark, root).change_requests
+    applied, requests = dict(current["applied"]), log
     for folder in applied.get(label, []):
         requests = requests.join(spark.read.parquet(folder), "seq", "left_anti")
-    requests = requests.select(base.change_requests.columns)
+    requests = requests.select(log.columns)
     seen = f"{warehouse.rstrip('/')}/_applied/{label}-{uuid.uuid4().hex[:12]}"
     requests.select("seq").distinct().write.mode("errorifexists").parquet(seen)
     applied[label] = [*applied.get(label, []), seen]
-    if current is None:
-        from freightlens.sources.schemas import MUTABLE_TABLES
-        locations = {name: base.path(name) for name in MUTABLE_TABLES}
-        t = base.replace(change_requests=requests)
-    else:
-        locations = dict(current["tables"])
-        t = snapshot_tables(spark, current).replace(change_requests=requests)
-    return publish(change(t), warehouse, label, base_tables=locations, applied=applied)
+    return publish(change(t.replace(change_requests=requests)), warehouse, label, current["tables"], applied)
 
 
 def compact(spark: SparkSession, warehouse: str) -> dict | None:
-    """Write every table that lies in several folders into one, and publish a manifest naming it.
+    """Write every table that lies in several layers into one folder, and publish a manifest naming it.
 
     Returns the new manifest, or None for an empty warehouse.
     """
@@ -169,7 +191,11 @@ def compact(spark: SparkSession, warehouse: str) -> dict | None:
     for name, folders in current["tables"].items():
         if isinstance(folders, list) and len(folders) > 1:
             tables[name] = f"{warehouse.rstrip('/')}/{name}/snapshot-{run}"
-            read_locations(spark, name, folders).write.mode("errorifexists").parquet(tables[name])
+            rows = read_locations(spark, name, folders)
+            if month_column(PARTITIONED_BY.get(name, "")) in rows.columns:
+                write_by_month(rows, tables[name], PARTITIONED_BY[name])
+            else:
+                rows.write.mode("errorifexists").parquet(tables[name])
     manifest = current | {"run": run, "label": "compact", "tables": tables}
     _write_text(spark, f"{warehouse.rstrip('/')}/_manifests/{run}.json", json.dumps(manifest, sort_keys=True))
     return manifest

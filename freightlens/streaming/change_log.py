@@ -1,12 +1,11 @@
 """Streaming change log: keep every table current as requests arrive.
 
-The log holds new requests of any entity.  A stateful
-``dropDuplicates("seq")`` passes each request once, across micro-batches and
-restarts (its state is in the stream's checkpoint).  What arrived up to the end
-of the log, in whatever order, is one batch.  It is replayed onto the snapshot the previous epoch published (see
-:mod:`freightlens.plans.replay`), into a folder of its own epoch, so a
-retried epoch resumes its own steps instead of applying anything twice.
-The applied ``seq`` values are then recorded for the epoch.
+The log holds new requests of any entity.  What arrived up to the end of the
+log, in whatever order, is one batch, without requests applied before.  It is
+replayed onto the snapshot the previous epoch published (see
+:mod:`freightlens.plans.replay`), into a folder of its own epoch, so a retried
+epoch resumes its own steps instead of applying anything twice.  The applied
+``seq`` values are then recorded for the epoch.
 """
 
 from __future__ import annotations
@@ -39,7 +38,7 @@ def run_change_log(spark: SparkSession, root: str, state: str, source: str | Non
     """Apply every available request; returns the latest published manifest."""
     src = source or f"{root.rstrip('/')}/change_requests.parquet"
     checkpoint_root(spark)
-    apply_in_order(spark, request_stream(spark, src, max_files).dropDuplicates(["seq"]), state, f"{state}/applied",
+    apply_in_order(spark, request_stream(spark, src, max_files), state, f"{state}/applied",
                    lambda df, epoch: _apply_epoch(spark, root, state, df, epoch))
     return _last_manifest(spark, state, 1 << 62)
 

@@ -1,15 +1,11 @@
 """Streaming shipment intake: each create request's outcome reported once, across restarts.
 
-The request log is read as a stream of Parquet files.  A stateful
-``dropDuplicates("seq")`` keeps only the first copy of each request, also
-across micro-batches and restarts (its state lives in the stream's
-checkpoint).  What arrived up to the end of the log is validated with the
-batch rules, its accepted requests are numbered after the highest ids used so far (a
-one-row mark written per epoch, so no history is re-read), the new
-shipments, items and documents are appended, rejected requests are
-quarantined and each request's outcome goes to the ledger.  Read to the
-end, the ledger equals the batch intake's report, in whatever order the
-files of the log arrived.
+The request log is read as a stream of Parquet files.  What arrived up to the
+end of the log, without requests applied before, is validated with the batch
+rules.  The new shipments, items and documents are published as layers of the
+tables, rejected requests are quarantined and each request's outcome goes to
+the ledger.  Read to the end, the ledger equals the batch intake's report, in
+whatever order the files of the log arrived.
 """
 
 from __future__ import annotations
@@ -21,14 +17,13 @@ from pyspark.sql import types as T
 from freightlens.plans.shipment_changes import ingest_shipment_changes
 from freightlens.session import checkpoint_root, new_run_dir
 from freightlens.sources.schemas import CHANGE_REQUESTS
-from freightlens.sources.tables import Tables
-from freightlens.streaming.ledger import apply_in_order, completed_epochs, read_all, write_epoch
+from freightlens.sources.snapshots import current_tables, publish
+from freightlens.streaming.ledger import apply_in_order, read_all, write_epoch
 
 OUTCOME = T.StructType([
     T.StructField("seq", T.LongType()), T.StructField("request_id", T.StringType()),
     T.StructField("accepted", T.BooleanType()), T.StructField("shipment_id", T.LongType()),
     T.StructField("item_count", T.IntegerType()), T.StructField("document_count", T.IntegerType())])
-APPENDED = ("shipments", "shipment_items", "shipment_documents")
 
 
 def request_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
@@ -49,52 +44,34 @@ def request_stream(spark: SparkSession, source: str, max_files: int | None = Non
     return reader.parquet(source)
 
 
-MARKS = T.StructType([T.StructField(name, T.LongType()) for name in APPENDED])
-
-
-def _previous_marks(spark: SparkSession, root: str, state: str, epoch: int) -> dict[str, DataFrame]:
-    """One-row frames with the highest ids used before ``epoch`` (stored tables included)."""
-    earlier = [e for e in completed_epochs(spark, f"{state}/marks") if e < epoch]
-    base = Tables(spark, root)
-    out = {}
-    for name in APPENDED:
-        stored = base.get(name).agg(F.max("id").alias("_stored"))
-        if earlier:
-            mark = spark.read.parquet(f"{state}/marks/epoch={earlier[-1]}").select(F.col(name).alias("_mark"))
-            out[name] = stored.crossJoin(mark).select(F.greatest("_stored", "_mark").alias("_base"))
-        else:
-            out[name] = stored.select(F.col("_stored").alias("_base"))
-    return out
+def _intake_epoch(spark: SparkSession, root: str, state: str, batch: DataFrame, epoch: int) -> None:
+    """Publish the batch's shipments once, also if an earlier attempt stopped after publishing them."""
+    t, manifest = current_tables(spark, root, warehouse(state))
+    label = f"intake-{epoch}"
+    if manifest.get("label") != label:
+        result = ingest_shipment_changes(t.replace(change_requests=batch))
+        manifest = publish(result, warehouse(state), label, manifest["tables"])
+    write_epoch(spark.read.parquet(manifest["report"]), f"{state}/ledger", epoch)
 
 
-def _intake_epoch(spark: SparkSession, root: str, state: str, batch: DataFrame, epoch: int) -> None:
-    bases = _previous_marks(spark, root, state, epoch)
-    result = ingest_shipment_changes(Tables(spark, root).replace(change_requests=batch), id_bases=bases)
-    marks = None
-    for name in APPENDED:
-        write_epoch(result.appended[name], f"{state}/{name}", epoch)
-        top = (spark.read.parquet(f"{state}/{name}/epoch={epoch}").agg(F.max("id").alias("_new"))
-               .crossJoin(bases[name]).select(F.coalesce(F.greatest("_new", "_base"), F.col("_base")).alias(name)))
-        marks = top if marks is None else marks.crossJoin(top)
-    write_epoch(result.rejected, f"{state}/quarantine", epoch)
-    write_epoch(result.output, f"{state}/ledger", epoch)
-    write_epoch(marks, f"{state}/marks", epoch)
+def warehouse(state: str) -> str:
+    """Where a stream with this state folder publishes its tables."""
+    return f"{state}/warehouse"
 
 
 def run_shipment_intake(spark: SparkSession, root: str, state: str, source: str | None = None,
                         max_files: int | None = None) -> DataFrame:
     """Process every available create request, then return the outcome ledger.
 
-    ``state`` holds the stream checkpoint, the ledger, the appended rows and
-    the quarantine; running again with the same ``state`` resumes where the
-    previous run stopped.
+    ``state`` holds the stream checkpoint, the ledger and the published tables
+    (read them with ``current_tables(spark, root, warehouse(state))``); running
+    again with the same ``state`` resumes where the previous run stopped.
     """
     src = source or f"{root.rstrip('/')}/change_requests.parquet"
     checkpoint_root(spark)
     stream = (request_stream(spark, src, max_files)
-              .where((F.col("entity") == "shipment") & (F.col("action") == "create"))
-              .dropDuplicates(["seq"]))
-    apply_in_order(spark, stream, state, f"{state}/marks",
+              .where((F.col("entity") == "shipment") & (F.col("action") == "create")))
+    apply_in_order(spark, stream, state, f"{state}/ledger",
                    lambda df, epoch: _intake_epoch(spark, root, state, df, epoch))
     return read_all(spark, f"{state}/ledger", OUTCOME)
 

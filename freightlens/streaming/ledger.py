@@ -3,9 +3,8 @@
 Structured Streaming may run a micro-batch (epoch) again after a failure,
 with the same input.  Every output of epoch ``N`` is therefore written to
 its own ``epoch=N`` folder, replacing whatever a failed attempt left.
-Together with the stream's checkpoint (which holds the ``seq``
-de-duplication state) this applies each ``seq`` exactly once across
-retries and restarts.
+Together with the stream's checkpoint and the list of applied ``seq``
+values this applies each ``seq`` exactly once across retries and restarts.
 """
 
 from __future__ import annotations
@@ -47,16 +46,30 @@ def completed_epochs(spark: SparkSession, folder: str) -> list[int]:
     return sorted(out)
 
 
+def not_yet_applied(spark: SparkSession, requests: DataFrame, done: str) -> DataFrame:
+    """``requests`` once per ``seq``, without those that an earlier batch applied.
+
+    ``done`` lists the applied ``seq`` values; only the range that the requests
+    span is read from it, so no memory of all requests is kept.
+    """
+    requests = requests.dropDuplicates(["seq"])
+    if not completed_epochs(spark, done):
+        return requests
+    first, last = requests.agg(F.min("seq"), F.max("seq")).head()
+    applied = spark.read.parquet(done).where(F.col("seq").between(first, last)).select("seq")
+    return requests.join(applied, "seq", "left_anti").select(requests.columns)
+
+
 def apply_in_order(spark: SparkSession, requests: DataFrame, state: str, done: str,
                    apply: Callable[[DataFrame, int], None]) -> None:
-    """Read the stream of ``requests`` to its present end, then apply what arrived as one batch.
+    """Read the stream of ``requests`` to its present end, then apply what is new as one batch.
 
     Files may arrive out of ``seq`` order, so micro-batches are only kept at
     first.  At the end of the log a batch of all that is waiting is fixed and
-    given to ``apply`` with its number; ``apply`` writes that epoch of the
-    folder ``done`` last.  A batch that was interrupted is finished first, with
-    the same requests.  A request that arrives after a batch with higher
-    ``seq`` values was applied comes after that batch.
+    given to ``apply`` with its number; ``apply`` writes its ``seq`` values to
+    that epoch of the folder ``done`` last.  A batch that was interrupted is
+    finished first, with the same requests.  A request that arrives after a
+    batch with higher ``seq`` values was applied comes after that batch.
     """
     arrived, batches = f"{state}/arrived", f"{state}/batches"
 
@@ -65,7 +78,7 @@ def apply_in_order(spark: SparkSession, requests: DataFrame, state: str, done: s
         for before, last in zip([-1, *fixed], fixed):
             if last not in finished:
                 rows = spark.read.parquet(arrived).where((F.col("epoch") > before) & (F.col("epoch") <= last))
-                apply(rows.drop("epoch"), last)
+                apply(not_yet_applied(spark, rows.drop("epoch"), done), last)
 
     finish()
     query = (requests.writeStream.foreachBatch(lambda df, epoch: write_epoch(df, arrived, epoch))

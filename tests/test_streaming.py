@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from freightlens.plans import shipment_changes
-from freightlens.sources.snapshots import snapshot_tables
+from freightlens.sources.snapshots import current_tables, snapshot_tables
 from freightlens.sources.tables import Tables
 from freightlens.streaming import change_log, intake
 from tests.batches import log as made_up_log
@@ -41,6 +41,8 @@ def test_intake_survives_restart_and_matches_batch(spark, data_dir, scratch_dir,
     assert len({r[0] for r in got}) == len(got)
     assert got == want
     assert 0 < n_first <= len(want)
+    published, _ = current_tables(spark, root, intake.warehouse(state2))
+    assert published.shipments.count() == Tables(spark, root).shipments.count() + sum(r[2] for r in want)
 
 
 def test_late_file_does_not_override_a_later_request(spark, data_dir, scratch_dir):
