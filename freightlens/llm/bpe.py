@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import struct
 import unicodedata
 from collections.abc import Callable, Iterator
@@ -26,12 +27,10 @@ from pyspark.sql import functions as F
 
 WORD_END = "</w>"
 SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-CHUNK = regex.compile(f"[^{SPACES}]+")
-# str.split() takes these for white space too.
-SEPARATORS = "\x1c\x1d\x1e\x1f"
-PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+")
-# Encoded chunks, words and token pairs kept by each Python process.
-MAX_STRINGS = 100_000
+PIECE = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACES}\p{{L}}\p{{N}}]+")
+ASCII_PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\t-\r a-z0-9]+")
+# Encoded words and token pairs kept by each Python process.
+MAX_STRINGS = 200_000
 MAX_PAIRS = 400_000
 PACK = [struct.Struct(f"<{n}I") for n in range(32)]
 
@@ -43,8 +42,30 @@ def byte_letters() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
-class Codec:
-    """Encoder and decoder built from the text of a tokenizer file."""
+class Decoder:
+    """The texts of all tokens of a tokenizer file, in one table."""
+
+    def __init__(self, definition: str):
+        spec = json.loads(definition)
+        texts = {i: t.encode() for t, i in spec["model"]["vocab"].items()}
+        texts |= {x["id"]: x["content"].encode() for x in spec["added_tokens"]}
+        table = [texts.get(i, b"") + b" " for i in range(max(texts, default=-1) + 1)]
+        self.blob = np.frombuffer(b"".join(table), np.uint8)
+        self.offsets = np.cumsum([0, *map(len, table)])
+
+    def decode(self, packed: bytes) -> str:
+        """The tokens' texts with spaces between, copied out of the table by their offsets."""
+        ids = np.frombuffer(packed, "<u4")
+        out = []
+        for part in (ids[i:i + (1 << 18)] for i in range(0, len(ids), 1 << 18)):
+            start, length = self.offsets[part], self.offsets[part + 1] - self.offsets[part]
+            shift = np.repeat(start - np.cumsum(length) + length, length)
+            out.append(self.blob[shift + np.arange(len(shift))].tobytes())
+        return b"".join(out)[:-1].decode()
+
+
+class Encoder:
+    """Encoder built from the text of a tokenizer file."""
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
@@ -54,30 +75,26 @@ class Codec:
         self.letters = byte_letters()
         # The end of a word is one more letter, so that tokens match plain strings.
         close = lambda t: t.replace(WORD_END, "\n")
-        self.ids = {close(t): i for t, i in vocab.items()}
-        size = max(self.ids.values()) + 1
+        ids = {close(t): i for t, i in vocab.items()}
+        size = max(ids.values()) + 1
         # Of each token the rank of the merge that makes it and that merge's parts; letters have none.
         self.made, self.left, self.right = [-1] * size, [-1] * size, [-1] * size
         self.ranks = {}
         for rank, (a, b) in enumerate(merges):
             a, b = close(a), close(b)
-            token, x, y = self.ids[a + b], self.ids[a], self.ids[b]
+            token, x, y = ids[a + b], ids[a], ids[b]
             self.ranks[(x << 17) + y] = rank
             self.made[token], self.left[token], self.right[token] = rank, x, y
         self.matcher = ahocorasick.Automaton()
         # Of each token its length and the longest token that it begins with.
         self.lengths, self.shorter = [0] * size, [-1] * size
-        for t, i in self.ids.items():
+        for t, i in ids.items():
             self.matcher.add_word(t, i)
             self.lengths[i] = len(t)
-            self.shorter[i] = next((self.ids[t[:n]] for n in range(len(t) - 1, 0, -1) if t[:n] in self.ids), -1)
+            self.shorter[i] = next((ids[t[:n]] for n in range(len(t) - 1, 0, -1) if t[:n] in ids), -1)
         self.matcher.make_automaton()
         self.pairs: dict[int, bool] = {}
-        self.chunks, self.words = Memory(self.encode_chunk), Memory(self.encode_word)
-        texts = {i: t.encode() for t, i in vocab.items()} | {i: t.encode() for t, i in self.added.items()}
-        table = [texts.get(i, b"") + b" " for i in range(max(texts, default=-1) + 1)]
-        self.blob = np.frombuffer(b"".join(table), np.uint8)
-        self.offsets = np.cumsum([0, *map(len, table)])
+        self.words = Memory(self.encode_word)
 
     def compatible(self, before: int, token: int) -> bool:
         """Whether ``token`` can follow ``before`` (-1: begin a word).
@@ -131,35 +148,21 @@ class Codec:
                 at, before, token = at - lengths[last], path[-1] if path else -1, shorter[last]
         return PACK[len(path)].pack(*path) if len(path) < len(PACK) else np.array(path, "<u4").tobytes()
 
-    def encode_chunk(self, chunk: str) -> bytes:
-        """Packed token ids of a run of text without white space."""
-        parts = self.special.split(chunk) if any(x in chunk for x in self.added) else [chunk]
-        packed = []
-        for part in parts:
-            if part in self.added:
-                packed.append(self.added[part].to_bytes(4, "little"))
-            elif part:
-                plain = part.isascii()
-                low = part.lower() if plain else "".join(
-                    [c.lower() for c in unicodedata.normalize("NFC", part)])
-                packed += map(self.words.__getitem__, [low] if plain and low.isalpha() else PIECE.findall(low))
-        return b"".join(packed)
+    def encode_plain(self, text: str) -> bytes:
+        """Packed token ids of text without added tokens."""
+        if not text.isascii():
+            text = unicodedata.normalize("NFC", text)
+        # Each letter is lowered by itself, which only matters for the Greek sigma at the end of a word.
+        text = "".join([c.lower() for c in text]) if "Σ" in text else text.lower()
+        return b"".join(map(self.words.__getitem__, (ASCII_PIECE if text.isascii() else PIECE).findall(text)))
 
     def encode(self, text: str | None) -> bytes:
         """Packed token ids (little-endian, 32 bits each) of a whole text."""
         text = text or ""
-        chunks = CHUNK.findall(text) if any(x in text for x in SEPARATORS) else text.split()
-        return b"".join(map(self.chunks.__getitem__, chunks))
-
-    def decode(self, packed: bytes) -> str:
-        """The tokens' texts with spaces between, copied out of one table by their offsets."""
-        ids = np.frombuffer(packed, "<u4")
-        out = []
-        for part in (ids[i:i + (1 << 18)] for i in range(0, len(ids), 1 << 18)):
-            start, length = self.offsets[part], self.offsets[part + 1] - self.offsets[part]
-            shift = np.repeat(start - np.cumsum(length) + length, length)
-            out.append(self.blob[shift + np.arange(len(shift))].tobytes())
-        return b"".join(out)[:-1].decode()
+        if not any(x in text for x in self.added):
+            return self.encode_plain(text)
+        return b"".join([self.added[part].to_bytes(4, "little") if part in self.added else self.encode_plain(part)
+                         for part in self.special.split(text) if part])
 
 
 class Memory(dict):
@@ -185,15 +188,15 @@ class Memory(dict):
         return packed
 
 
-CODECS: dict[int, Codec] = {}
+BUILT: dict[tuple, Encoder | Decoder] = {}
 
 
-def codec_of(definition: str) -> Codec:
-    """The codec of a tokenizer file's text, built once in each Python process."""
-    key = hash(definition)
-    if key not in CODECS:
-        CODECS[key] = Codec(definition)
-    return CODECS[key]
+def built[T: (Encoder, Decoder)](kind: type[T], definition: str) -> T:
+    """The encoder or decoder of a tokenizer file's text, built once in each Python process."""
+    key = kind, hash(definition)
+    if key not in BUILT:
+        BUILT[key] = kind(definition)
+    return BUILT[key]
 
 
 def read_definition(path: str | None = None) -> str:
@@ -208,7 +211,7 @@ def encoder(spark, definition: str):
 
     @F.pandas_udf("binary")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = codec_of(shared.value)
+        codec = built(Encoder, shared.value)
         for texts in batches:
             yield pd.Series([codec.encode(x) for x in texts], dtype=object)
 
@@ -221,7 +224,7 @@ def decoder(spark, definition: str):
 
     @F.pandas_udf("string")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = codec_of(shared.value)
+        codec = built(Decoder, shared.value)
         for ids in batches:
             yield pd.Series([codec.decode(x) for x in ids], dtype=object)
 

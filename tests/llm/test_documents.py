@@ -54,13 +54,13 @@ def test_shards_move_only_into_the_new_one(spark, docs):
 
 def test_encoding_equals_the_tokenizers_library():
     known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    codec = bpe.Codec(bpe.read_definition())
+    encoder, decoder = bpe.Encoder(bpe.read_definition()), bpe.Decoder(bpe.read_definition())
     texts = [t for _, t, _, _ in odd_documents() if t] + [
         "", "It's WE'LL 123 ½ ９", "a<|endoftext|>b", "ΑΣ Σς İx ẞ é", "x\x1cy z​q", "🙂🙂👍🏽 aaaaaaaaaaaa"]
     for text in texts:
         ids = known.encode(text, add_special_tokens=False).ids
-        assert memoryview(codec.encode(text)).cast("I").tolist() == ids
-        assert codec.decode(codec.encode(text)) == known.decode(ids, skip_special_tokens=False)
+        assert memoryview(encoder.encode(text)).cast("I").tolist() == ids
+        assert decoder.decode(encoder.encode(text)) == known.decode(ids, skip_special_tokens=False)
 
 
 def test_packing_keeps_every_token_once(docs):
