@@ -21,6 +21,7 @@ from collections.abc import Callable, Iterator
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ ASCII_PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\t-\r a-z0-9]+
 # Encoded words and token pairs kept by each Python process.
 MAX_STRINGS = 200_000
 MAX_PAIRS = 400_000
+ROWS = 128  # texts coded together
 PACK = [struct.Struct(f"<{n}I") for n in range(32)]
 
 
@@ -218,29 +220,37 @@ def encoder(spark, definition: str):
     return run
 
 
-def decoder(spark, definition: str):
-    """A function from a column of packed token ids to their text."""
-    shared = spark.sparkContext.broadcast(definition)
+def n_tokens(ids: Column | str) -> Column:
+    """How many ids a packed column holds."""
+    return (F.octet_length(ids) / 4).cast("long")
 
-    @F.pandas_udf("string")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = built(Decoder, shared.value)
-        for ids in batches:
-            yield pd.Series([codec.decode(x) for x in ids], dtype=object)
 
-    return run
+def tokenize(docs: DataFrame, text: str, definition: str) -> DataFrame:
+    """``docs`` with the packed ``ids`` of a text column and ``decoded``, their text, in place of the text.
 
+    NULL and empty texts have no ids.  A few texts at a time are held in coded
+    form, so that long ones don't add up.  Columns of these names are replaced.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    others = [c for c in docs.columns if c not in (text, "ids", "decoded")]
+    rows = docs.select(*others, F.col(text).alias("_text"))
 
-def n_tokens(ids: Column | str) -> Column:
-    """How many ids a packed column holds."""
-    return (F.octet_length(ids) / 4).cast("long")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoder = built(Encoder, shared.value), built(Decoder, shared.value)
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS):
+                part = batch.slice(at, ROWS)
+                ids = [encoder.encode(x) for x in part.column(len(others)).to_pylist()]
+                columns = [*part.columns[:-1], pa.array(ids, pa.binary()), pa.array(map(decoder.decode, ids), pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, [*others, "ids", "decoded"])
+
+    schema = rows.drop("_text").schema.add("ids", "binary").add("decoded", "string")
+    return rows.mapInArrow(run, schema)
 
 
 def document_tokens(spark, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Token count of every document and digests of its ids and of the text decoded from them."""
-    definition = read_definition(tokenizer)
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    coded = docs.select("doc_id", encoder(spark, definition)("text").alias("ids"))
-    decoded = coded.withColumn("decoded", decoder(spark, definition)("ids"))
-    return decoded.select("doc_id", n_tokens("ids").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    return tokenize(docs, "text", read_definition(tokenizer)).select(
+        "doc_id", n_tokens("ids").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

@@ -22,9 +22,9 @@ from pyspark.sql.types import BooleanType, StringType
 
 from freightlens.llm.sizes import join_small, store
 
-# Shorter lines are compared as they are: one word would be too much of them.
+# The word that may differ is at most a fifth of its line; shorter lines must be equal.
 MIN_WORDS = 5
-LINE_FIELDS = "`_id` bigint, `_row` bigint, `_no` int, `_hash` bigint, `_thirds` array<bigint>"
+LINE_FIELDS = "`_id` bigint, `_row` bigint, `_no` int, `_hash` bigint"
 
 
 def digest(words: list[bytes], mark: bytes = b"") -> int:
@@ -52,16 +52,25 @@ def thirds(words: list[bytes]) -> list[int]:
 def lines_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each line that has a word."""
     for batch in batches:
-        ids, rows, numbers, hashes, keys = [], [], [], [], []
+        ids, rows, numbers, hashes = [], [], [], []
         for key, row, text in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2]):
             for no, line in enumerate((text.as_py() or b"").split(b"\n")):
                 if words := line.split():
                     ids.append(key), rows.append(row), numbers.append(no)
-                    hashes.append(digest(words)), keys.append(thirds(words))
+                    hashes.append(digest(words))
         yield pa.RecordBatch.from_arrays(
             [pa.array(ids, pa.int64()), pa.array(rows, pa.int64()), pa.array(numbers, pa.int32()),
-             pa.array(hashes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-            names=["_id", "_row", "_no", "_hash", "_thirds"])
+             pa.array(hashes, pa.int64())], names=["_id", "_row", "_no", "_hash"])
+
+
+def thirds_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The hash of each different line of a batch with each of its keys."""
+    for batch in batches:
+        lines = {line for text in batch[0] for line in (text.as_py() or b"").split(b"\n")}
+        found = {digest(words): thirds(words) for words in map(bytes.split, lines) if len(words) >= MIN_WORDS}
+        keys = np.fromiter((k for own in found.values() for k in own), np.int64)
+        hashes = np.repeat(np.fromiter(found, np.int64), [len(own) for own in found.values()])
+        yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(keys)], names=["_hash", "_key"])
 
 
 def neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,13 +121,14 @@ def without_lines(texts: pd.Series, removed: pd.Series) -> pd.Series:
 
 def near_repeats(distinct: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     """Hashes of the lines that are near to an earlier, different line."""
-    keys = distinct.select("_hash", F.explode("_thirds").alias("_key"))
+    # Cheaper computed twice than stored.
+    keys = docs.select(F.col(text).cast("binary")).mapInArrow(thirds_of, "`_hash` bigint, `_key` bigint")
     shared = (keys.groupBy("_key").agg(F.min("_hash").alias("a"), F.max("_hash").alias("b"))
               .where("a <> b").select("_key"))
     paired = keys.join(store(shared), "_key").select("_hash").distinct()
     places = (distinct.select("_hash", "_first").join(paired, "_hash")
               .groupBy(F.col("_first.row").alias("_row")).agg(F.collect_list("_first.no").alias("_chosen")))
-    chosen = join_small(docs.select("_row", F.col(text).cast("binary").alias("_text")), places, "_row", "inner")
+    chosen = docs.select("_row", F.col(text).cast("binary").alias("_text")).join(places, "_row")
     lines = store(chosen.select("_chosen", "_text").mapInArrow(
         neighbourhoods, "`_hash` bigint, `_line` binary, `_variants` array<bigint>")
         .join(distinct.select("_hash", "_first"), "_hash"))
@@ -137,7 +147,8 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     Lines are compared by their words, upper and lower case apart.  The
     earliest occurrence by key (NULL last), row and position stays; a later one
-    goes if it equals an earlier line or, from five words on, is near to one.
+    goes if it equals an earlier line or differs from one by a word that is at
+    most a fifth of it.
     Lines without words always stay, as do NULL and empty texts.  Repeated rows
     are separate documents: the first keeps its lines.
     """
@@ -146,15 +157,14 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
                         F.col(text).cast("binary").alias("_text"))
     lines = store(found.mapInArrow(lines_of, LINE_FIELDS))
     place = F.struct(F.col("_id").alias("id"), F.col("_row").alias("row"), F.col("_no").alias("no"))
-    distinct = store(lines.groupBy("_hash").agg(F.min(place).alias("_first"), F.count("*").alias("_n"),
-                                                F.min("_thirds").alias("_thirds")))
+    distinct = store(lines.groupBy("_hash").agg(F.min(place).alias("_first"), F.count("*").alias("_n")))
     near_lines = near_repeats(distinct, docs, text).withColumn("_near", F.lit(True))
     repeated = (distinct.select("_hash", "_first", "_n").join(near_lines, "_hash", "left")
                 .where(F.col("_near") | (F.col("_n") > 1)).drop("_n"))
-    removed = (join_small(lines.drop("_thirds"), repeated, "_hash", "inner")
+    removed = (join_small(lines, repeated, "_hash", "inner")
                .where(F.col("_near").isNotNull() | (F.col("_first") != place))
                .groupBy("_row").agg(F.collect_list("_no").alias("_removed")))
-    return (join_small(docs, removed, "_row", "left")
+    return (docs.join(removed, "_row", "left")
             .withColumn(text, without_lines(text, "_removed"))
             .withColumn("lines_removed", F.coalesce(F.size("_removed"), F.lit(0)))
             .drop("_row", "_removed"))

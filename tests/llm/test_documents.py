@@ -63,6 +63,15 @@ def test_encoding_equals_the_tokenizers_library():
         assert decoder.decode(encoder.encode(text)) == known.decode(ids, skip_special_tokens=False)
 
 
+def test_tokens_of_odd_documents(spark, docs):
+    known = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rows = bpe.tokenize(docs.withColumnRenamed("label", "ids"), "text", bpe.read_definition()).collect()
+    expected = [known.encode(t or "", add_special_tokens=False).ids for _, t, _, _ in odd_documents()]
+    assert sorted(memoryview(r.ids).cast("I").tolist() for r in rows) == sorted(expected)
+    assert sorted(r.decoded for r in rows) == sorted(known.decode(ids, skip_special_tokens=False) for ids in expected)
+    assert bpe.tokenize(documents(spark, []), "text", bpe.read_definition()).count() == 0
+
+
 def test_packing_keeps_every_token_once(docs):
     rows = packing.packed_documents(docs).collect()
     assert sum(r.start == 0 for r in rows) == len(odd_documents())
