@@ -20,8 +20,8 @@ WIDTHS = (2, 3, 4)
 EMBEDDING, FILTERS = 8, 16
 BLOCK = 128
 UNKNOWN = "und"
-# Bounds of the training sample: languages, texts for each, and slices of each text.
-MAX_LANGUAGES, TEXTS_PER_LANGUAGE, SLICES = 200, 600, 4
+# Bounds of the training sample: texts of each language, texts in all, and slices of each text.
+TEXTS_PER_LANGUAGE, TEXTS, SLICES = 600, 60_000, 4
 
 
 class Network:
@@ -129,21 +129,23 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang",
         texts_per_language: int = TEXTS_PER_LANGUAGE) -> Network | None:
     """A network trained on a bounded sample of the labelled texts; None without any.
 
-    At most ``MAX_LANGUAGES`` languages (the most frequent), about
-    ``texts_per_language`` different texts of each and ``SLICES`` slices of
-    each text reach the driver.
+    Every language is learned, from about ``texts_per_language`` different texts
+    (fewer where very many languages would pass ``TEXTS`` in all); copies of a
+    text count once.  ``SLICES`` slices from anywhere in each text reach the
+    driver.
     """
     rows = labelled.where(F.col(lang).isNotNull() & has_letter(text)).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    counts = rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("texts")).orderBy("lang").collect()
     if not counts:
         return None
-    share = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], texts_per_language / r["count"])])
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
+    wanted = max(1, min(texts_per_language, TEXTS // len(counts)))
+    share = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], wanted / max(1, r["texts"]))])
+    draw = lambda *more: F.pmod(F.xxhash64("text", *map(F.lit, more)), F.lit(1 << 20)) / float(1 << 20)
     size = 2 * WINDOW
-    slices = F.concat(*[F.substring(F.col("text"), (F.greatest(F.lit(0), F.length("text") - size) * k / (SLICES - 1) + 1)
-                                    .cast("int"), F.lit(size)) for k in range(SLICES)])
-    sample = (rows.where(place < F.get(F.array(share[F.col("lang")]), F.lit(0))).select("lang", slices.alias("text"))
-              .distinct().limit(2 * texts_per_language * len(counts)).collect())
+    slices = F.concat(*[F.substring(F.col("text"), (F.greatest(F.lit(0), F.length("text") - size) * draw(k) + 1).cast("int"),
+                                    F.lit(size)) for k in range(SLICES)])
+    sample = (rows.where(draw() < F.element_at(share, F.col("lang"))).select("lang", slices.alias("text"))
+              .distinct().collect())
     sample = sorted((r["lang"], r["text"].encode()) for r in sample)
     languages = sorted({x for x, _ in sample})
     if not languages:

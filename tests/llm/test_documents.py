@@ -145,6 +145,13 @@ def test_language_of_held_out_texts(spark):
     assert all(got[r[0]] == ("und", 0.0) for r in odd)
 
 
+def test_every_labelled_language_is_learned(spark):
+    # Made-up languages: 250 with one text each, and one whose only text comes 3,000 times.
+    rows = [(i, prose(i, 20), f"l{i}", "s") for i in range(250)] + [(1000 + i, prose(999), "copies", "s") for i in range(3000)]
+    network = language.fit(documents(spark, rows), texts_per_language=5)
+    assert network.languages == sorted({r[2] for r in rows})
+
+
 def test_copy_groups_and_likeness(spark):
     text = prose(5, 200)
     rows = [(1, text, None, None), (2, text, None, None), (3, text + " more", None, None), (4, prose(6), None, None),
