@@ -118,7 +118,7 @@ def near_repeats(distinct: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     paired = keys.join(store(shared), "_key").select("_hash").distinct()
     places = (distinct.select("_hash", "_first").join(paired, "_hash")
               .groupBy(F.col("_first.row").alias("_row")).agg(F.collect_list("_first.no").alias("_chosen")))
-    chosen = docs.select("_row", F.col(text).cast("binary").alias("_text")).join(places, "_row")
+    chosen = docs.select("_row", F.col(text).cast("binary").alias("_text")).join(store(places), "_row")
     lines = store(chosen.select("_chosen", "_text").mapInArrow(
         neighbourhoods, "`_hash` bigint, `_line` binary, `_variants` array<bigint>")
         .join(distinct.select("_hash", "_first"), "_hash"))
@@ -155,7 +155,8 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     removed = (join_small(lines.drop("_thirds"), repeated, "_hash", "inner")
                .where(F.col("_near").isNotNull() | (F.col("_first") != place))
                .groupBy("_row").agg(F.collect_list("_no").alias("_removed")))
-    return (docs.join(removed, "_row", "left")
+    # Stored first, so that the shuffles behind them are freed before the texts are joined.
+    return (docs.join(store(removed), "_row", "left")
             .withColumn(text, without_lines(text, "_removed"))
             .withColumn("lines_removed", F.coalesce(F.size("_removed"), F.lit(0)))
             .drop("_row", "_removed"))
