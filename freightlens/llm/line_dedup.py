@@ -24,6 +24,7 @@ from freightlens.llm.sizes import join_small, store
 
 # The word that may differ is at most a fifth of its line; shorter lines must be equal.
 MIN_WORDS = 5
+CLASS = 4
 LINE_FIELDS = "`_id` bigint, `_row` bigint, `_no` int, `_hash` bigint, `_thirds` array<bigint>"
 
 
@@ -35,18 +36,20 @@ def digest(words: list[bytes], mark: bytes = b"") -> int:
 def thirds(words: list[bytes]) -> list[int]:
     """Keys of which two near lines share one.
 
-    Lines of ``n`` and ``n`` or ``n + 1`` words compare their first and last
-    ``n // 3`` words, so a line gives these for its own length and for one less.
-    If both ends differ, one line lacks a word of the first third and the other
-    one of the last, and what lies between is shifted by one word.
+    Lines are compared within classes of about ``CLASS`` lengths, which overlap
+    so that a line and one a word longer always share a class: there, near lines
+    have the same first or last words, up to a third of the class's shortest line.
+    If both ends differ, the lines are equally long, one lacks a word of the first
+    third and the other one of the last, and what lies between is shifted by one word.
     """
-    if len(words) < MIN_WORDS:
-        return []
-    keys = []
-    for n in (len(words), len(words) - 1):
-        keys += [digest(words[:n // 3], b"first%d " % n), digest(words[-(n // 3):], b"last%d " % n)]
     n, third = len(words), len(words) // 3
-    return keys + [digest(words[third - shift:n - third - shift], b"middle%d " % n) for shift in (0, 1)]
+    if n < MIN_WORDS:
+        return []
+    keys = [digest(words[third - shift:n - third - shift], b"middle%d " % n) for shift in (0, 1)]
+    for same in {n // CLASS, (n + 1) // CLASS}:
+        size = max(1, (same * CLASS - 1) // 3)
+        keys += [digest(words[:size], b"first%d " % same), digest(words[-size:], b"last%d " % same)]
+    return keys
 
 
 def lines_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ def store(df: DataFrame) -> DataFrame:
     Later steps read the files, so a lost executor costs no recomputation.
     """
     folder = new_run_dir(df.sparkSession, "corpus")
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

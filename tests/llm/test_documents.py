@@ -124,7 +124,7 @@ def test_near_lines_with_shifted_words(spark):
 
 
 def test_near_lines_share_a_key():
-    for n in range(5, 14):
+    for n in range(5, 30):
         line = [b"%d" % i for i in range(n)]
         for i in range(n):
             left = line[:i] + line[i + 1:]
