@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType
 
-from freightlens.llm.sizes import join_small, store
+from freightlens.llm.sizes import join_small, store, store_by
 
 # The word that may differ is at most a fifth of its line; shorter lines must be equal.
 MIN_WORDS = 5
@@ -145,7 +145,7 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     Lines without words always stay, as do NULL and empty texts.  Repeated rows
     are separate documents: the first keeps its lines.
     """
-    docs = store(docs.withColumn("_row", F.monotonically_increasing_id()))
+    docs = store_by(docs.withColumn("_row", F.monotonically_increasing_id()), "_row")
     found = docs.select(F.coalesce(F.col(key).cast("bigint"), F.lit((1 << 63) - 1)).alias("_id"), "_row",
                         F.col(text).cast("binary").alias("_text"))
     lines = store(found.mapInArrow(lines_of, LINE_FIELDS))
