@@ -55,13 +55,16 @@ def near_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
     fingerprints into every list; it is therefore kept on every choice of that
     many positions, where only pairs reaching the guaranteed count can meet.
     A list holds at most ``256 ** max_distance`` fingerprints.
+
+    The index is many times longer than the stored fingerprints, from whose
+    size Spark would take it for small enough to broadcast: it is sorted instead.
     """
     shared = 8 - max_distance
     masks = [sum(0xFF << 8 * p for p in choice) for choice in combinations(range(8), shared)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     index = prints.select("fingerprint", F.posexplode(F.array(*map(F.lit, signed))).alias("positions", "mask"))
     index = index.select("positions", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bytes"), "fingerprint")
-    a, b = index.alias("a"), index.alias("b")
+    a, b = index.alias("a"), index.hint("merge").alias("b")
     differing = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint")))
     return (a.join(b, (F.col("a.positions") == F.col("b.positions")) & (F.col("a.bytes") == F.col("b.bytes"))
                    & (F.col("a.fingerprint") < F.col("b.fingerprint")) & (differing <= max_distance))

@@ -107,6 +107,14 @@ def test_simhash_groups(spark, docs):
         assert sum(r.first for r in members) == 1
 
 
+def test_fingerprint_index_is_not_broadcast(spark, scratch_dir):
+    prints = [0, 1, 7, 1 << 40, -1]
+    spark.createDataFrame([(p,) for p in prints], "fingerprint bigint").write.parquet(f"{scratch_dir}/prints")
+    pairs = simhash.near_fingerprints(spark.read.parquet(f"{scratch_dir}/prints"), 2)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert {(r.a, r.b) for r in pairs.collect()} == {(0, 1), (1, 7), (0, 1 << 40), (1, 1 << 40)}
+
+
 def test_line_dedup(spark):
     a, b = "one two three four five six", "one two three four FIVE six"
     rows = [(1, f"{a}\n\nshort line", None, None), (2, f"{b}\nshort line\nshort text", None, None),
