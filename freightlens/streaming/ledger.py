@@ -67,18 +67,21 @@ def apply_in_order(spark: SparkSession, requests: DataFrame, state: str, done: s
     Files may arrive out of ``seq`` order, so micro-batches are only kept at
     first.  At the end of the log a batch of all that is waiting is fixed and
     given to ``apply`` with its number; ``apply`` writes its ``seq`` values to
-    that epoch of the folder ``done`` last.  A batch that was interrupted is
+    that epoch of the folder ``done`` last.  The batch is stored without copies
+    first, as ``apply`` reads it many times.  A batch that was interrupted is
     finished first, with the same requests.  A request that arrives after a
     batch with higher ``seq`` values was applied comes after that batch.
     """
-    arrived, batches = f"{state}/arrived", f"{state}/batches"
+    arrived, batches, stored = f"{state}/arrived", f"{state}/batches", f"{state}/requests"
 
     def finish() -> None:
         fixed, finished = completed_epochs(spark, batches), set(completed_epochs(spark, done))
         for before, last in zip([-1, *fixed], fixed):
             if last not in finished:
-                rows = spark.read.parquet(arrived).where((F.col("epoch") > before) & (F.col("epoch") <= last))
-                apply(not_yet_applied(spark, rows.drop("epoch"), done), last)
+                if last not in completed_epochs(spark, stored):
+                    rows = spark.read.parquet(arrived).where((F.col("epoch") > before) & (F.col("epoch") <= last))
+                    write_epoch(not_yet_applied(spark, rows.drop("epoch"), done), stored, last)
+                apply(spark.read.schema(requests.schema).parquet(f"{stored}/epoch={last}"), last)
 
     finish()
     query = (requests.writeStream.foreachBatch(lambda df, epoch: write_epoch(df, arrived, epoch))

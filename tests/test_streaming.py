@@ -9,6 +9,7 @@ from freightlens.plans import shipment_changes
 from freightlens.sources.snapshots import current_tables, snapshot_tables
 from freightlens.sources.tables import Tables
 from freightlens.streaming import change_log, intake
+from freightlens.streaming.ledger import apply_in_order, write_epoch
 from tests.batches import log as made_up_log
 
 
@@ -59,3 +60,18 @@ def test_late_file_does_not_override_a_later_request(spark, data_dir, scratch_di
     manifest = change_log.run_change_log(spark, root, state, source=source, max_files=1)
     assert [r.status for r in snapshot_tables(spark, manifest).shipments.where(F.col("id") == target).collect()] == ["entregado"]
     assert change_log.run_change_log(spark, root, state, source=source, max_files=1) == manifest
+
+
+def test_waiting_requests_are_stored_before_they_are_applied(spark, scratch_dir):
+    # A made-up log with a request that came twice.
+    log = made_up_log(spark, [(seq, "shipment", "set_status", 1, {"status": "entregado"}) for seq in (1, 2, 2, 3)])
+    log.write.parquet(f"{scratch_dir}/log")
+    done, seen = f"{scratch_dir}/state/applied", []
+
+    def apply(batch, epoch):
+        seen.append((batch._jdf.queryExecution().executedPlan().toString(), sorted(r.seq for r in batch.collect())))
+        write_epoch(batch.select("seq"), done, epoch)
+
+    apply_in_order(spark, intake.request_stream(spark, f"{scratch_dir}/log"), f"{scratch_dir}/state", done, apply)
+    ((plan, seqs),) = seen
+    assert seqs == [1, 2, 3] and "Exchange" not in plan
