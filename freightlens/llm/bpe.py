@@ -20,7 +20,6 @@ from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
@@ -211,11 +210,12 @@ def encoder(spark, definition: str):
     """A function from a text column to its packed token ids; NULL and empty texts have none."""
     shared = spark.sparkContext.broadcast(definition)
 
-    @F.pandas_udf("binary")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = built(Encoder, shared.value)
         for texts in batches:
-            yield pd.Series([codec.encode(x) for x in texts], dtype=object)
+            # One text at a time leaves the Arrow buffer.
+            yield pa.array([codec.encode(x.as_py()) for x in texts], pa.binary())
 
     return run
 

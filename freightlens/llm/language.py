@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +19,7 @@ WINDOW = 256
 WIDTHS = (2, 3, 4)
 EMBEDDING, FILTERS = 8, 16
 BLOCK = 128
+ROWS = 200  # texts whose windows are held at a time
 UNKNOWN = "und"
 # Bounds of the training sample: texts of each language, texts in all, and slices of each text.
 TEXTS_PER_LANGUAGE, TEXTS, SLICES = 600, 60_000, 4
@@ -164,12 +165,16 @@ def identify(docs: DataFrame, network: Network | None, text: str = "text") -> Da
     if network is None:
         return docs.withColumn("lang_pred", F.lit(UNKNOWN)).withColumn("score", F.lit(0.0))
 
-    @F.pandas_udf("lang string, score double")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        names = np.array(network.languages, dtype=object)
+    @F.arrow_udf("lang string, score double")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        names = pa.array(network.languages, pa.string())
         for texts in batches:
-            best, score = network.predict([t or b"" for t in texts]) if len(texts) else ([], [])
-            yield pd.DataFrame({"lang": names[best], "score": np.asarray(score, dtype=float)})
+            langs, scores = [names.slice(0, 0)], [np.empty(0)]
+            for at in range(0, len(texts), ROWS):
+                best, score = network.predict([t or b"" for t in texts.slice(at, ROWS).to_pylist()])
+                langs.append(names.take(pa.array(best)))
+                scores.append(score.astype(float))
+            yield pa.StructArray.from_arrays([pa.concat_arrays(langs), pa.array(np.concatenate(scores))], ["lang", "score"])
 
     found = docs.withColumn("_found", run(F.col(text).cast("binary")))
     found = found.withColumn("_found", F.when(has_letter(text), F.col("_found")).otherwise(unknown))

@@ -25,6 +25,8 @@ from freightlens.llm.sizes import join_small, store, store_by
 # The word that may differ is at most a fifth of its line; shorter lines must be equal.
 MIN_WORDS = 5
 CLASS = 4
+# Texts whose lines are held in Python at a time.
+ROWS = 200
 LINE_FIELDS = "`_id` bigint, `_row` bigint, `_no` int, `_hash` bigint, `_thirds` array<bigint>"
 
 
@@ -52,9 +54,16 @@ def thirds(words: list[bytes]) -> list[int]:
     return keys
 
 
+def few_at_a_time(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that little of what is made from them is held at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS):
+            yield batch.slice(at, ROWS)
+
+
 def lines_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each line that has a word."""
-    for batch in batches:
+    for batch in few_at_a_time(batches):
         ids, rows, numbers, hashes, keys = [], [], [], [], []
         for key, row, text in zip(batch[0].to_pylist(), batch[1].to_pylist(), batch[2]):
             for no, line in enumerate((text.as_py() or b"").split(b"\n")):
@@ -69,7 +78,7 @@ def lines_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The chosen lines of each text with the hashes of their deletion variants."""
-    for batch in batches:
+    for batch in few_at_a_time(batches):
         hashes, texts, variants = [], [], []
         for chosen, text in zip(batch[0].to_pylist(), batch[1]):
             lines = text.as_py().split(b"\n")
@@ -102,15 +111,17 @@ def near(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([is_near(x, y) for x, y in zip(a, b)], dtype=bool)
 
 
-@F.pandas_udf(StringType())
-def without_lines(texts: pd.Series, removed: pd.Series) -> pd.Series:
-    out = []
-    for text, numbers in zip(texts, removed):
-        if text is not None and numbers is not None:
-            gone = set(numbers.tolist())
-            text = "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone)
-        out.append(text)
-    return pd.Series(out, dtype=object)
+@F.arrow_udf(StringType())
+def without_lines(texts: pa.Array, removed: pa.Array) -> pa.Array:
+    parts = []
+    for at in range(0, len(texts), ROWS):
+        out = texts.slice(at, ROWS).to_pylist()
+        for row, numbers in enumerate(removed.slice(at, ROWS).to_pylist()):
+            if out[row] is not None and numbers is not None:
+                gone = set(numbers)
+                out[row] = "\n".join(x for i, x in enumerate(out[row].split("\n")) if i not in gone)
+        parts.append(pa.array(out, pa.string()))
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
 
 def near_repeats(distinct: DataFrame, docs: DataFrame, text: str) -> DataFrame:
@@ -121,7 +132,7 @@ def near_repeats(distinct: DataFrame, docs: DataFrame, text: str) -> DataFrame:
     paired = keys.join(store(shared), "_key").select("_hash").distinct()
     places = (distinct.select("_hash", "_first").join(paired, "_hash")
               .groupBy(F.col("_first.row").alias("_row")).agg(F.collect_list("_first.no").alias("_chosen")))
-    chosen = docs.select("_row", F.col(text).cast("binary").alias("_text")).join(store(places), "_row")
+    chosen = join_small(docs.select("_row", F.col(text).cast("binary").alias("_text")), places, "_row", "inner")
     lines = store(chosen.select("_chosen", "_text").mapInArrow(
         neighbourhoods, "`_hash` bigint, `_line` binary, `_variants` array<bigint>")
         .join(distinct.select("_hash", "_first"), "_hash"))
@@ -159,7 +170,7 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
                .where(F.col("_near").isNotNull() | (F.col("_first") != place))
                .groupBy("_row").agg(F.collect_list("_no").alias("_removed")))
     # Stored first, so that the shuffles behind them are freed before the texts are joined.
-    return (docs.join(store(removed), "_row", "left")
+    return (join_small(docs, removed, "_row", "left")
             .withColumn(text, without_lines(text, "_removed"))
             .withColumn("lines_removed", F.coalesce(F.size("_removed"), F.lit(0)))
             .drop("_row", "_removed"))

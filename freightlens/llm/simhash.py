@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from itertools import combinations, repeat
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,10 +39,11 @@ def simhash(text: bytes | None, size: int) -> int:
 
 def fingerprint(text: str, shingle_words: int) -> Column:
     """The SimHash of a text column, as a bigint of the same 64 bits."""
-    @F.pandas_udf("bigint")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("bigint")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pd.Series([simhash(x, shingle_words) for x in texts], dtype="int64")
+            # One text at a time leaves the Arrow buffer.
+            yield pa.array(np.fromiter((simhash(x.as_py(), shingle_words) for x in texts), np.int64, len(texts)))
 
     return run(F.col(text).cast("binary"))
 

@@ -46,11 +46,11 @@ def store_by(df: DataFrame, column: str) -> DataFrame:
 
 
 def join_small(left: DataFrame, right: DataFrame, on: Column | str | list[str], how: str) -> DataFrame:
-    """Join that broadcasts ``right`` after counting it, and shuffles if it is too long.
+    """Join that broadcasts ``right`` after counting it, and sorts both sides if it is too long.
 
-    ``right`` is stored first, so that it is computed once.
+    ``right`` is stored first, so that it is computed once.  The choice is not
+    left to Spark, which goes by the size of the compressed files.
     """
     right = store(right)
-    if right.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
-        right = F.broadcast(right)
-    return left.join(right, on, how)
+    short = right.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    return left.join(right.hint("broadcast" if short else "merge"), on, how)

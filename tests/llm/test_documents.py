@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -124,6 +125,12 @@ def test_line_dedup(spark):
     assert line_dedup.is_near(b"a b c d", b"b c d a") and not line_dedup.is_near(b"a b c d", b"a x c y")
 
 
+def test_lines_are_made_from_few_texts_at_a_time():
+    texts = pa.RecordBatch.from_pydict({"id": range(1000), "row": range(1000), "text": [b"one line\n\nand another"] * 1000})
+    made = list(line_dedup.lines_of(iter([texts])))
+    assert sum(b.num_rows for b in made) == 2000 and max(b.num_rows for b in made) <= 2 * line_dedup.ROWS
+
+
 def test_near_lines_with_shifted_words(spark):
     # Made-up lines: one lacks a word early, the other one late.
     rows = [(1, "the report was sent to all members", None, None), (2, "report was sent to all members today", None, None)]
