@@ -169,9 +169,12 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     removed = (join_small(lines.drop("_thirds"), repeated, "_hash", "inner")
                .where(F.col("_near").isNotNull() | (F.col("_first") != place))
                .groupBy("_row").agg(F.collect_list("_no").alias("_removed")))
+    # Spark would copy a deterministic function into every later filter on the text: a second
+    # Python process for each task, and all texts sent twice.
+    shortened = without_lines.asNondeterministic()(text, "_removed")
     # Stored first, so that the shuffles behind them are freed before the texts are joined.
     return (join_small(docs, removed, "_row", "left")
-            .withColumn(text, without_lines(text, "_removed"))
+            .withColumn(text, shortened)
             .withColumn("lines_removed", F.coalesce(F.size("_removed"), F.lit(0)))
             .drop("_row", "_removed"))
 

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from freightlens.llm import bpe, language, line_dedup, minhash, packing, quality_rules, sharding, simhash
@@ -116,6 +117,13 @@ def test_fingerprint_index_is_not_broadcast(spark, scratch_dir):
     assert {(r.a, r.b) for r in pairs.collect()} == {(0, 1), (1, 7), (0, 1 << 40), (1, 1 << 40)}
 
 
+def test_shortened_texts_are_made_once_if_filtered(spark):
+    left = line_dedup.remove_repeated_lines(documents(spark, [(1, "a\nb", None, None), (2, "a", None, None), (3, "a\nc", None, None)]))
+    kept = left.where("lines_removed = 0 OR text <> ''").withColumn("size", F.length("text"))
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert {(r.doc_id, r.text, r.size) for r in kept.collect()} == {(1, "a\nb", 3), (3, "c", 1)}
+
+
 def test_line_dedup(spark):
     a, b = "one two three four five six", "one two three four FIVE six"
     rows = [(1, f"{a}\n\nshort line", None, None), (2, f"{b}\nshort line\nshort text", None, None),
